@@ -283,16 +283,11 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "orders": built["orders"],
         "order_items": p["_resolved"].where(F.col("order_id").isNotNull()),
     }
-    parts = []
+    rows = []
     for t in LOAD_ORDER:
-        parts.append(prepared[t].agg(F.count(F.lit(1)).alias("prepared")).crossJoin(
-            p[t].agg(F.count(F.lit(1)).alias("new_rows"))).select(
-            F.lit(t).alias("table_name"), "prepared", "new_rows",
-            (F.col("prepared") - F.col("new_rows")).alias("skipped")))
-    out = parts[0]
-    for x in parts[1:]:
-        out = out.unionByName(x)
-    return out
+        n_prepared, n_new = prepared[t].count(), p[t].count()
+        rows.append((t, n_prepared, n_new, n_prepared - n_new))
+    return spark.createDataFrame(rows, "table_name string, prepared bigint, new_rows bigint, skipped bigint")
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,3 +366,240 @@ def resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_plan.ingest(raw, single, LOAD_TS)
     rows = [(t, resumed.read(t).count(), single.read(t).count()) for t in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, stored_rows bigint, expected_rows bigint")
+
+
+# -- history and marts -----------------------------------------------------------
+
+SNAPSHOT = "2023-06-30"
+TRAIN_SNAPSHOT = "2022-12-31"
+BASELINE_SNAPSHOT = "2022-12-31"
+HISTORY_FIRST_MONTH_END = "2022-01-31"
+HISTORY_LAST_MONTH_END = "2023-11-30"
+BACKFILL_CUTOFF = "2023-06-30 00:00:00"
+MODEL_NAME = "churn_model"
+THRESHOLD = 0.5
+
+
+class MartInputs:
+    """Cleaned lines, order history and dated customer orders for the mart jobs.
+
+    With ``materialize`` the cleaned lines and the history are written once to the
+    run folder and read back, so jobs that use them many times (several
+    snapshots, model training) do not recompute the cleaning.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False, label: str = "marts"):
+        from tillroll.operators.features import customer_orders
+        from tillroll.operators.history import order_history
+
+        self.spark = spark
+        self.stored = stored_tables(spark, data_dir)
+        self.run_dir = new_run_dir(spark, label) if materialize else None
+        if materialize:
+            prep = ingest_plan.prepare(raw_as_stored(spark, data_dir), f"{self.run_dir}/clean")
+            self.kept, self.rejected, built = prep.kept, prep.rejected, prep.built
+        else:
+            raw = raw_lines(spark, data_dir)
+            self.kept, self.rejected = cleaning.clean(raw)
+            built = normalize.normalize(self.kept)
+        history = order_history(self.stored["orders"], self.stored["order_items"], built["orders"],
+                                built["order_items"], self.kept)
+        if materialize:
+            history.write.parquet(f"{self.run_dir}/history")
+            history = spark.read.parquet(f"{self.run_dir}/history")
+        self.history = history
+        self.orders = customer_orders(history)
+
+    def snapshot(self, snapshot: str) -> DataFrame:
+        from tillroll.operators.features import snapshot_features
+
+        return snapshot_features(self.history, self.orders, self.rejected, snapshot)
+
+    def target(self, snapshot: str) -> DataFrame:
+        from tillroll.operators.features import churn_target, rfm_features
+
+        return churn_target(self.orders, rfm_features(self.orders, snapshot), snapshot)
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All order lines, stored and new, with rounded prices and line totals."""
+    from tillroll.operators.history import HISTORY_COLUMNS
+
+    return MartInputs(spark, data_dir).history.select(*HISTORY_COLUMNS)
+
+
+def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.history import order_totals as totals
+
+    return totals(MartInputs(spark, data_dir).history)
+
+
+def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.features import rfm_features as rfm
+
+    return rfm(MartInputs(spark, data_dir).orders, SNAPSHOT)
+
+
+def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import features
+
+    m = MartInputs(spark, data_dir)
+    return features.activity_features(m.history, features.rfm_features(m.orders, SNAPSHOT), SNAPSHOT)
+
+
+def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators import features
+
+    m = MartInputs(spark, data_dir)
+    return features.return_rate(m.rejected, features.rfm_features(m.orders, SNAPSHOT), SNAPSHOT)
+
+
+def churn_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MartInputs(spark, data_dir).target(TRAIN_SNAPSHOT)
+
+
+def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.churn import training_set
+
+    m = MartInputs(spark, data_dir)
+    return training_set(m.snapshot(TRAIN_SNAPSHOT), m.target(TRAIN_SNAPSHOT))
+
+
+def _trained(m: MartInputs):
+    from tillroll.operators.churn import train, training_set
+
+    rows = training_set(m.snapshot(TRAIN_SNAPSHOT), m.target(TRAIN_SNAPSHOT))
+    return train(rows)
+
+
+def _scores(m: MartInputs) -> DataFrame:
+    from tillroll.operators.churn import score
+
+    scored = score(_trained(m), m.snapshot(SNAPSHOT), SNAPSHOT, THRESHOLD)
+    scored.write.parquet(f"{m.run_dir}/scores")
+    return m.spark.read.parquet(f"{m.run_dir}/scores")
+
+
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability at the current snapshot from a model trained on the earlier one."""
+    m = MartInputs(spark, data_dir, materialize=True, label="churn")
+    return _scores(m).drop("_p")
+
+
+def _parameters() -> dict:
+    return {"threshold": THRESHOLD, "train_snapshot": TRAIN_SNAPSHOT, "score_snapshot": SNAPSHOT,
+            "features": ["recency_days", "frequency", "monetary_value", "avg_order_value", "days_active",
+                         "return_rate"], "model": "logistic_regression"}
+
+
+def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision and recall of the scores, appended as a model run."""
+    from tillroll.operators import churn
+
+    m = MartInputs(spark, data_dir, materialize=True, label="evaluation")
+    scored = _scores(m)
+    metrics = churn.metrics_dict(churn.evaluation_metrics(scored, m.target(SNAPSHOT)).first())
+    row = churn.run_row(spark, metrics, _parameters(), MODEL_NAME)
+    wh = Warehouse(spark, f"{m.run_dir}/warehouse")
+    wh.append(row, "model_runs")
+    return wh.read("model_runs")
+
+
+def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, score, evaluate (with AUC), record the run and store the scored snapshot."""
+    from tillroll.operators import churn
+
+    m = MartInputs(spark, data_dir, materialize=True, label="train")
+    scored = _scores(m)
+    target = m.target(SNAPSHOT)
+    metrics = churn.metrics_dict(churn.evaluation_metrics(scored, target).first())
+    metrics["auc"] = churn.auc(scored, target)
+    wh = stored_warehouse(spark, f"{m.run_dir}/warehouse", data_dir)
+    features = m.snapshot(SNAPSHOT).join(scored.drop("snapshot_date", "_p"), "customer_id")
+    wh.upsert(features, "customer_features", ["customer_id", "snapshot_date"])
+    wh.append(churn.run_row(spark, metrics, _parameters(), MODEL_NAME), "model_runs")
+    return wh.read("model_runs")
+
+
+def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert one snapshot of features and churn scores into customer_features."""
+    m = MartInputs(spark, data_dir, materialize=True, label="features")
+    scored = _scores(m)
+    features = m.snapshot(SNAPSHOT).join(scored.drop("snapshot_date", "_p"), "customer_id", "left")
+    wh = stored_warehouse(spark, f"{m.run_dir}/warehouse", data_dir)
+    wh.upsert(features, "customer_features", ["customer_id", "snapshot_date"])
+    return wh.read("customer_features")
+
+
+def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.features import feature_history
+
+    m = MartInputs(spark, data_dir)
+    return feature_history(m.history, m.orders, HISTORY_FIRST_MONTH_END, HISTORY_LAST_MONTH_END)
+
+
+def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.demand import weekly_demand as weekly
+
+    return weekly(MartInputs(spark, data_dir).history)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.demand import demand_forecast as forecast
+    from tillroll.operators.demand import weekly_demand as weekly
+
+    return forecast(weekly(MartInputs(spark, data_dir).history))
+
+
+def refresh_demand_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert weekly units, revenue and forecasts into demand_weekly."""
+    from tillroll.operators.demand import demand_forecast as forecast
+    from tillroll.operators.demand import weekly_demand as weekly
+
+    m = MartInputs(spark, data_dir, materialize=True, label="demand")
+    wh = stored_warehouse(spark, f"{m.run_dir}/warehouse", data_dir)
+    wh.upsert(forecast(weekly(m.history)), "demand_weekly", ["stock_code", "week_start"])
+    return wh.read("demand_weekly")
+
+
+def backfill_late_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed weeks changed by late-arriving lines, recomputed and upserted."""
+    from tillroll.operators.demand import backfill_weeks
+
+    m = MartInputs(spark, data_dir, materialize=True, label="backfill")
+    rows = backfill_weeks(m.history, BACKFILL_CUTOFF)
+    rows.write.parquet(f"{m.run_dir}/backfill")
+    rows = spark.read.parquet(f"{m.run_dir}/backfill")
+    wh = stored_warehouse(spark, f"{m.run_dir}/warehouse", data_dir)
+    keys = ["stock_code", "week_start"]
+    forecasts = wh.read("demand_weekly").select(*keys, "forecast_units", "forecast_lower", "forecast_upper")
+    wh.upsert(rows.join(forecasts, keys, "left"), "demand_weekly", keys)
+    return rows
+
+
+def _drift(spark: SparkSession, data_dir: str, label: str):
+    from tillroll.operators import drift
+    from tillroll.operators.features import rfm_features as rfm
+
+    m = MartInputs(spark, data_dir, materialize=True, label=label)
+    report = drift.psi_report(rfm(m.orders, BASELINE_SNAPSHOT), rfm(m.orders, SNAPSHOT), "monetary_value")
+    return m, drift.drift_row(spark, report, MODEL_NAME, SNAPSHOT)
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _drift(spark, data_dir, "drift")[1]
+
+
+def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the spending drift report to drift_reports with a new report id."""
+    m, row = _drift(spark, data_dir, "monitor")
+    wh = Warehouse(spark, f"{m.run_dir}/warehouse")
+    next_id = max_or_zero(wh.read("drift_reports"), "report_id") + 1
+    wh.append(row.withColumn("report_id", F.lit(next_id).cast("bigint")), "drift_reports")
+    return wh.read("drift_reports").where(F.col("report_id") == next_id)
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tillroll.operators.arrivals import late_line_report as late
+
+    return late(raw_lines(spark, data_dir))

@@ -52,7 +52,11 @@ class Warehouse:
 
     def _conform(self, df: DataFrame, table: str) -> DataFrame:
         schema = self.schema(table)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema.fields])
+        have = set(df.columns)
+        return df.select(*[
+            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name, metadata=f.metadata)
+            for f in schema.fields
+        ])
 
     def read(self, table: str) -> DataFrame:
         """The table as currently published."""
