@@ -107,7 +107,7 @@ def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept lines; kept and rejected lines (with reason) are both written."""
     out = new_run_dir(spark, "clean")
-    prep = ingest_plan.prepare(raw_as_stored(spark, data_dir), out, f"{out}/rejected")
+    prep = ingest_plan.prepare(raw_as_stored(spark, data_dir), out)
     return prep.kept
 
 

@@ -61,17 +61,24 @@ class Prepared:
     built: dict
 
 
-def prepare(raw: DataFrame, work_dir: str, quarantine_dir: str | None = None) -> Prepared:
-    """Validate and clean once; write kept and rejected lines; plan the four tables."""
-    quarantine_dir = quarantine_dir or f"{work_dir}/rejected"
+def prepare(raw: DataFrame, work_dir: str) -> Prepared:
+    """Validate and clean once; write kept and rejected lines; plan the four tables.
+
+    Kept and rejected lines are written by one query into one dataset partitioned
+    by outcome, so the repeat check's shuffle is computed once and shared by both
+    outputs; each output is then read back by partition pruning.
+    """
     validate_columns(raw)
     typed = typed_lines(raw)
     kept, rejected = clean(typed)
     spark = raw.sparkSession
-    kept.write.mode("errorifexists").parquet(f"{work_dir}/kept")
-    rejected.write.mode("errorifexists").parquet(quarantine_dir)
-    kept = spark.read.parquet(f"{work_dir}/kept")
-    rejected = spark.read.parquet(quarantine_dir)
+    path = f"{work_dir}/lines"
+    both = kept.withColumn("outcome", F.lit("kept")).unionByName(
+        rejected.withColumnRenamed("reject_reason", "outcome"))
+    both.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    lines = spark.read.parquet(path)
+    kept = lines.where(F.col("outcome") == "kept").drop("outcome")
+    rejected = lines.where(F.col("outcome") != "kept").withColumnRenamed("outcome", "reject_reason")
     return Prepared(kept, rejected, normalize(kept))
 
 
@@ -135,7 +142,7 @@ def ingest(raw: DataFrame, wh: Warehouse, load_ts: str = DEFAULT_LOAD_TS, stop_a
            replay_safe: bool = True) -> list[TableLoad]:
     """Validate, clean, normalize and load raw lines into the warehouse."""
     run = uuid.uuid4().hex[:12]
-    prep = prepare(raw, f"{wh.root}/_work/run-{run}", f"{wh.root}/quarantine/run-{run}")
+    prep = prepare(raw, f"{wh.root}/quarantine/run-{run}")
     return load_tables(wh, prep, load_ts, stop_after, replay_safe)
 
 
