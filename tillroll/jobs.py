@@ -603,3 +603,22 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from tillroll.operators.arrivals import late_line_report as late
 
     return late(raw_lines(spark, data_dir))
+
+
+# -- daily batches ---------------------------------------------------------------
+
+def replay_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each arrival day's lines in date order on top of the stored tables.
+
+    Returns the stored customers afterwards with the arrival date of the batch
+    that inserted each one (null for customers stored before).
+    """
+    from tillroll.plans import replay as replay_plan
+
+    pin_utc(spark)
+    wh = stored_warehouse(spark, new_run_dir(spark, "replay"), data_dir)
+    result = replay_plan.replay(replay_plan.batch_lines(raw_lines(spark, data_dir)), wh, LOAD_TS)
+    firsts = result.customers.select("customer_id", "first_batch_date")
+    replay_plan.load_replay(result, wh)
+    return wh.read("customers").join(firsts, "customer_id", "left").select(
+        "customer_id", "country", "first_purchase", "first_batch_date")
