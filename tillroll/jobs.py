@@ -259,6 +259,9 @@ def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pending_loads(spark, data_dir)
     orphans = loading.orphan_items(p["_resolved"]).select(
         "row_no", "sheet_no", "invoice_no", "stock_code", "quantity", "unit_price")
+    n = orphans.count()
+    if n:
+        ingest_plan.log.warning("%d cleaned lines have no order and are not loaded", n)
     return orphans
 
 

@@ -11,6 +11,7 @@ against what is stored.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from tillroll.sources.warehouse import Warehouse
 
 DEFAULT_LOAD_TS = "2024-03-01 00:00:00"
 
+log = logging.getLogger("tillroll.ingest")
+
 
 @dataclass
 class TableLoad:
@@ -132,7 +135,11 @@ def load_tables(wh: Warehouse, prep: Prepared, load_ts: str = DEFAULT_LOAD_TS, s
 
     imap = loading.invoice_map(stored_orders, staged_orders)
     resolved = loading.resolve_order_ids(built["order_items"], imap)
-    offered = resolved.where(F.col("order_id").isNotNull()).count()
+    counts = resolved.agg(F.count("order_id").alias("matched"), F.count_if(F.col("order_id").isNull()).alias("orphans"))
+    counts = counts.first()
+    offered, orphans = int(counts["matched"]), int(counts["orphans"])
+    if orphans:
+        log.warning("%d cleaned lines have no order and are not loaded", orphans)
     new = loading.new_order_items(resolved, stored_items, built["products"], stored_products, replay_safe)
     results["order_items"], _ = _load(wh, "order_items", new, offered, load_ts)
     return list(results.values())

@@ -22,6 +22,7 @@ orders for lines, as in the one-day-at-a-time job.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,15 +87,27 @@ class ReplayResult:
     failed_days: dict
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate once and read it back, cutting its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def replay(lines: DataFrame, wh: Warehouse, load_ts: str) -> ReplayResult:
-    """New rows of every table after loading each ``batch_day`` in order."""
-    kept = daily_kept_lines(lines)
+    """New rows of every table after loading each ``batch_day`` in order.
+
+    Intermediates that the fixpoints read repeatedly are written once under the
+    warehouse's work folder.
+    """
+    work = f"{wh.root}/_work/replay-{uuid.uuid4().hex[:12]}"
+    kept = _written(daily_kept_lines(lines), f"{work}/kept")
     stored = {t: wh.read(t) for t in ["customers", "products", "orders", "order_items"]}
     ts = F.lit(load_ts).cast("timestamp")
 
     # customers
     c_rows = kept.groupBy("customer_id", DAY).agg(
         first_non_null("country").alias("country"), F.to_date(F.min("invoice_date")).alias("first_purchase"))
+    c_rows = _written(c_rows, f"{work}/customer_rows")
     c_new = c_rows.join(stored["customers"].select("customer_id"), "customer_id", "left_anti").withColumn(
         "_bad", _too_long("customers", "customer_id", "country"))
     c_fail, c_ins = _fixpoint(c_new, ["customer_id"], set())
@@ -147,9 +160,12 @@ def replay(lines: DataFrame, wh: Warehouse, load_ts: str) -> ReplayResult:
     stored_n = stored["order_items"].groupBy(g.alias("_g")).agg(F.count(F.lit(1)).alias("_stored"))
     known_codes = stored["products"].select("stock_code").unionByName(p_rows.select("stock_code")).distinct() \
         .withColumn("_known", F.lit(True))
-    cand = cand.join(known_codes, "stock_code", "left").withColumn(
+    cand = _written(cand.join(known_codes, "stock_code", "left").withColumn(
         "_bad", F.col("quantity").isNull() | F.col("source_price").isNull() | _too_long("order_items", "stock_code")
-        | (F.col("stock_code").isNotNull() & F.col("_known").isNull()) | F.col("unit_price").isNull())
+        | (F.col("stock_code").isNotNull() & F.col("_known").isNull()) | F.col("unit_price").isNull()),
+        f"{work}/line_candidates")
+    per_day = _written(per_day, f"{work}/line_counts")
+    stored_n = _written(stored_n, f"{work}/stored_line_counts")
 
     def new_lines(failing: set) -> DataFrame:
         before = Window.partitionBy("_g").orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
