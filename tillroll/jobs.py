@@ -204,9 +204,14 @@ def approx_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- loads -----------------------------------------------------------------------
 
 def pending_loads(spark: SparkSession, data_dir: str, replay_safe: bool = True) -> dict[str, DataFrame]:
-    """New rows of each table (with violations) against the stored tables; nothing written."""
+    """New rows of each table (with violations) against the stored tables; nothing loaded.
+
+    The cleaned lines are written once to a run folder, since every table and
+    check reads them.
+    """
     stored = stored_tables(spark, data_dir)
-    built = normalize.normalize(kept_lines(spark, data_dir))
+    prep = ingest_plan.prepare(raw_as_stored(spark, data_dir), new_run_dir(spark, "pending"))
+    built = prep.built
     customers = loading.new_customers(built["customers"], stored["customers"])
     products = loading.new_products(built["products"], stored["products"])
     orders = loading.new_orders(built["orders"], stored["orders"], built["customers"], stored["customers"])

@@ -61,18 +61,20 @@ def new_products(built: DataFrame, stored: DataFrame) -> DataFrame:
 # -- orders ----------------------------------------------------------------------
 
 def new_orders(built_orders: DataFrame, stored_orders: DataFrame, built_customers: DataFrame,
-               stored_customers: DataFrame) -> DataFrame:
+               stored_customers: DataFrame, with_ids: bool = True) -> DataFrame:
     """Built orders whose invoice is not stored, with dense ids in invoice order.
 
     Ids continue after the largest stored order id, ranked by invoice number in
-    binary string order.
+    binary string order. Without ``with_ids`` the id is null (for counts and checks).
     """
     new = built_orders.join(stored_orders.select("invoice_no"), "invoice_no", "left_anti")
     known = stored_customers.select("customer_id").unionByName(built_customers.select("customer_id")).distinct()
     flagged = new.join(known.withColumn("_known", F.lit(True)), "customer_id", "left")
-    base = max_or_zero(stored_orders, "order_id")
-    with_ids = assign_dense_ids(flagged, ["invoice_no"], "order_id", base)
-    return with_ids.select(
+    if with_ids:
+        numbered = assign_dense_ids(flagged, ["invoice_no"], "order_id", max_or_zero(stored_orders, "order_id"))
+    else:
+        numbered = flagged.withColumn("order_id", F.lit(None).cast("bigint"))
+    return numbered.select(
         "order_id",
         "invoice_no",
         "customer_id",
@@ -125,7 +127,7 @@ def skip_replays(cand: DataFrame, stored_items: DataFrame) -> DataFrame:
 
 
 def new_order_items(resolved: DataFrame, stored_items: DataFrame, built_products: DataFrame,
-                    stored_products: DataFrame, replay_safe: bool = True) -> DataFrame:
+                    stored_products: DataFrame, replay_safe: bool = True, with_ids: bool = True) -> DataFrame:
     """Lines to insert: ids after the stored maximum, cents, totals and violations."""
     cand = resolved.where(F.col("order_id").isNotNull()).withColumn("source_price", F.col("unit_price")).withColumn(
         "unit_price", try_decimal("source_price", 10, 2)
@@ -134,10 +136,12 @@ def new_order_items(resolved: DataFrame, stored_items: DataFrame, built_products
         cand = skip_replays(cand, stored_items)
     known = stored_products.select("stock_code").unionByName(built_products.select("stock_code")).distinct()
     flagged = cand.join(known.withColumn("_known", F.lit(True)), "stock_code", "left")
-    base = max_or_zero(stored_items, "item_id")
-    with_ids = assign_dense_ids(flagged, ["sheet_no", "row_no"], "item_id", base)
+    if with_ids:
+        numbered = assign_dense_ids(flagged, ["sheet_no", "row_no"], "item_id", max_or_zero(stored_items, "item_id"))
+    else:
+        numbered = flagged.withColumn("item_id", F.lit(None).cast("bigint"))
     total = (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).try_cast("decimal(12,2)")
-    return with_ids.select(
+    return numbered.select(
         "item_id",
         "order_id",
         "stock_code",

@@ -8,6 +8,7 @@ references for tests, not part of any job.
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -20,16 +21,26 @@ def _whitespace_sql() -> str:
     return "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
 
 
+_PLACEHOLDER = re.compile(r"\{(\w+)\}")
+
+
 @cache
 def statement(name: str, **params: str) -> str:
-    """A statement with its building blocks expanded."""
+    """A statement with its building blocks (other statements) and parameters expanded."""
     text = (_SQL_DIR / f"{name}.sql").read_text()
     text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
-    parts = {"ws": _whitespace_sql(), **params}
-    for block in ["raw_typed", "rule_reason", "lines_with_outcome", "stripped_kept_lines"]:
-        if "{" + block + "}" in text:
-            parts[block] = statement(block)
-    return text.format(**parts)
+
+    def expand(m: re.Match) -> str:
+        key = m.group(1)
+        if key == "ws":
+            return _whitespace_sql()
+        if key in params:
+            return params[key]
+        if (_SQL_DIR / f"{key}.sql").exists():
+            return statement(key, **params)
+        return m.group(0)
+
+    return _PLACEHOLDER.sub(expand, text)
 
 
 _RULE_PREDICATES = {
@@ -62,5 +73,23 @@ def oracle_queries() -> dict[str, str]:
         "sample_distinct": statement("first_distinct_values"),
         "late_line_report": statement("late_lines_per_day"),
         "order_key_scan": statement("stored_order_keys"),
+        "title_case": statement("distinct_titles"),
+        "clean_invoice_lines": statement("kept_lines_tidied"),
+        "build_products": statement("products_from_kept"),
+        "order_history": statement("order_history"),
+        "order_totals": statement("order_totals"),
+        "rfm_features": statement("rfm_at_snapshot", snapshot="2023-06-30"),
+        "activity_features": statement("activity_at_snapshot", snapshot="2023-06-30"),
+        "return_rate": statement("return_rate_at_snapshot", snapshot="2023-06-30"),
+        "churn_target": statement("churn_target_at_snapshot", snapshot="2022-12-31"),
+        "weekly_demand": statement("weekly_demand"),
+        "demand_forecast": statement("demand_forecast"),
+        "customer_feature_history": statement("customer_feature_history"),
+        "line_total": statement("item_line_totals"),
+        "load_customers": statement("new_customers"),
+        "load_products": statement("new_products"),
+        "load_orders": statement("new_orders"),
+        "load_order_items": statement("new_order_items"),
+        "stored_integrity_report": statement("stored_integrity"),
     })
     return out
