@@ -91,5 +91,14 @@ def oracle_queries() -> dict[str, str]:
         "load_orders": statement("new_orders"),
         "load_order_items": statement("new_order_items"),
         "stored_integrity_report": statement("stored_integrity"),
+        "resolve_order_ids": statement("resolved_lines"),
+        "orphan_items": statement("orphan_lines"),
+        "assign_surrogate_keys": statement("new_surrogate_keys"),
+        "load_summary": statement("load_counts"),
+        "normalize_invoices": statement("normalized_counts"),
+        "profile_columns": statement("raw_columns"),
+        "profile_raw_invoices": statement("raw_column_profile"),
+        "apply_defaults": statement("new_product_defaults"),
+        "backfill_late_weeks": statement("backfill_weeks"),
     })
     return out
