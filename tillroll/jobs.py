@@ -203,22 +203,25 @@ def approx_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- loads -----------------------------------------------------------------------
 
-def pending_loads(spark: SparkSession, data_dir: str, replay_safe: bool = True) -> dict[str, DataFrame]:
+def pending_loads(spark: SparkSession, data_dir: str, replay_safe: bool = True,
+                  with_ids: bool = True) -> dict[str, DataFrame]:
     """New rows of each table (with violations) against the stored tables; nothing loaded.
 
     The cleaned lines are written once to a run folder, since every table and
-    check reads them.
+    check reads them. Without ``with_ids`` new orders and lines carry no final
+    ids (provisional order ids only), for counts that do not need them.
     """
     stored = stored_tables(spark, data_dir)
     prep = ingest_plan.prepare(raw_as_stored(spark, data_dir), new_run_dir(spark, "pending"))
     built = prep.built
     customers = loading.new_customers(built["customers"], stored["customers"])
     products = loading.new_products(built["products"], stored["products"])
-    orders = loading.new_orders(built["orders"], stored["orders"], built["customers"], stored["customers"])
+    orders = loading.new_orders(built["orders"], stored["orders"], built["customers"], stored["customers"],
+                                with_ids=with_ids)
     imap = loading.invoice_map(stored["orders"], orders)
     resolved = loading.resolve_order_ids(built["order_items"], imap)
     items = loading.new_order_items(resolved, stored["order_items"], built["products"], stored["products"],
-                                    replay_safe)
+                                    replay_safe, with_ids=with_ids)
     return {"customers": customers, "products": products, "orders": orders, "order_items": items,
             "_built": built, "_resolved": resolved, "_stored": stored}
 
@@ -283,7 +286,7 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared, new and skipped rows per table, independent of the write outcome."""
-    p = pending_loads(spark, data_dir)
+    p = pending_loads(spark, data_dir, with_ids=False)
     built = p["_built"]
     prepared = {
         "customers": built["customers"],
@@ -317,7 +320,7 @@ def _row_keys():
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pending_loads(spark, data_dir)
+    p = pending_loads(spark, data_dir, with_ids=False)
     stored = p["_stored"]
     built = p["_built"]
     new = dict(p)
@@ -326,7 +329,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pending_loads(spark, data_dir)
+    p = pending_loads(spark, data_dir, with_ids=False)
     new = dict(p)
     new["order_items"] = p["order_items"].withColumn("unit_price", F.col("source_price"))
     return quality.check_not_null(new, _row_keys())
@@ -338,7 +341,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = pending_loads(spark, data_dir)
+    p = pending_loads(spark, data_dir, with_ids=False)
     return quality.check_foreign_keys(p["_stored"], p)
 
 

@@ -45,7 +45,7 @@ def train(train_rows: DataFrame, reg: float = 0.01) -> PipelineModel:
     data = _model_inputs(train_rows).withColumn("label", F.col("churned").cast("double"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=_INPUTS, outputCol="_x", handleInvalid="keep"),
-        LogisticRegression(featuresCol="_x", labelCol="label", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="_x", labelCol="label", regParam=reg, maxIter=20),
     ])
     return pipe.fit(data)
 

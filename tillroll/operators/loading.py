@@ -65,7 +65,10 @@ def new_orders(built_orders: DataFrame, stored_orders: DataFrame, built_customer
     """Built orders whose invoice is not stored, with dense ids in invoice order.
 
     Ids continue after the largest stored order id, ranked by invoice number in
-    binary string order. Without ``with_ids`` the id is null (for counts and checks).
+    binary string order. Without ``with_ids`` each new order gets a provisional
+    negative id derived from its invoice number instead: stored ids are positive,
+    so lines of new orders still never match stored lines, and counts of new rows
+    come out exact without the numbering pass.
     """
     new = built_orders.join(stored_orders.select("invoice_no"), "invoice_no", "left_anti")
     known = stored_customers.select("customer_id").unionByName(built_customers.select("customer_id")).distinct()
@@ -73,7 +76,8 @@ def new_orders(built_orders: DataFrame, stored_orders: DataFrame, built_customer
     if with_ids:
         numbered = assign_dense_ids(flagged, ["invoice_no"], "order_id", max_or_zero(stored_orders, "order_id"))
     else:
-        numbered = flagged.withColumn("order_id", F.lit(None).cast("bigint"))
+        provisional = F.lit(-1) - F.xxhash64("invoice_no").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+        numbered = flagged.withColumn("order_id", provisional)
     return numbered.select(
         "order_id",
         "invoice_no",
