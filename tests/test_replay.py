@@ -21,10 +21,11 @@ TABLE_COLUMNS = {
 
 @pytest.fixture(scope="module")
 def few_days(spark, data_root):
-    """The lines of the first arrival days of the smallest table set."""
+    """Six arrival days of the smallest table set: one re-delivered day, then five new ones."""
     path = os.path.join(data_root, "sf0.001")
     raw = typed_scan(spark, f"{path}/invoice_lines.parquet")
-    days = [r[0] for r in raw.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").limit(6).collect()]
+    ordered = [r[0] for r in raw.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").limit(30).collect()]
+    days = [ordered[0]] + ordered[-5:]
     return path, raw.where(F.to_date("received_at").isin(days)), days
 
 
