@@ -421,10 +421,10 @@ class MartInputs:
         self.history = history
         self.orders = customer_orders(history)
 
-    def snapshot(self, snapshot: str) -> DataFrame:
+    def snapshot(self, snapshot: str, missing_return_rate: float | None = 0.0) -> DataFrame:
         from tillroll.operators.features import snapshot_features
 
-        return snapshot_features(self.history, self.orders, self.rejected, snapshot)
+        return snapshot_features(self.history, self.orders, self.rejected, snapshot, missing_return_rate)
 
     def target(self, snapshot: str) -> DataFrame:
         from tillroll.operators.features import churn_target, rfm_features
@@ -536,7 +536,8 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert one snapshot of features and churn scores into customer_features."""
     m = MartInputs(spark, data_dir, materialize=True, label="features")
     scored = _scores(m)
-    features = m.snapshot(SNAPSHOT).join(scored.drop("snapshot_date", "_p"), "customer_id", "left")
+    features = m.snapshot(SNAPSHOT, missing_return_rate=None).join(scored.drop("snapshot_date", "_p"), "customer_id",
+                                                                   "left")
     wh = stored_warehouse(spark, f"{m.run_dir}/warehouse", data_dir)
     wh.upsert(features, "customer_features", ["customer_id", "snapshot_date"])
     return wh.read("customer_features")

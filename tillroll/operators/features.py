@@ -101,13 +101,20 @@ def churn_target(orders: DataFrame, rfm: DataFrame, snapshot, horizon_days: int
     )
 
 
-def snapshot_features(history: DataFrame, orders: DataFrame, rejected: DataFrame, snapshot) -> DataFrame:
-    """RFM, activity and return rate (0 when absent) of every customer at the snapshot."""
+def snapshot_features(history: DataFrame, orders: DataFrame, rejected: DataFrame, snapshot,
+                      missing_return_rate: float | None = 0.0) -> DataFrame:
+    """RFM, activity and return rate of every customer at the snapshot.
+
+    A customer with no return-rate row gets ``missing_return_rate`` (0 for model
+    inputs, None to keep it null in the stored features).
+    """
     rfm = rfm_features(orders, snapshot)
     act = activity_features(history, rfm, snapshot)
     rr = return_rate(rejected, rfm, snapshot).select("customer_id", "return_rate")
-    return rfm.join(act.drop("snapshot_date"), "customer_id").join(rr, "customer_id", "left").withColumn(
-        "return_rate", F.coalesce(F.col("return_rate"), F.lit(0).cast("decimal(5,4)")))
+    out = rfm.join(act.drop("snapshot_date"), "customer_id").join(rr, "customer_id", "left")
+    if missing_return_rate is None:
+        return out
+    return out.withColumn("return_rate", F.coalesce(F.col("return_rate"), F.lit(missing_return_rate).cast("decimal(5,4)")))
 
 
 def month_ends(first: str, last: str) -> list[dt.date]:

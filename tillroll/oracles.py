@@ -100,5 +100,8 @@ def oracle_queries() -> dict[str, str]:
         "profile_raw_invoices": statement("raw_column_profile"),
         "apply_defaults": statement("new_product_defaults"),
         "backfill_late_weeks": statement("backfill_weeks"),
+        "check_unique": statement("duplicate_keys"),
+        "check_foreign_keys": statement("dangling_references"),
+        "check_not_null": statement("missing_required_values"),
     })
     return out
