@@ -83,3 +83,21 @@ def test_staging_is_hidden_from_readers(spark):
     assert wh.read("customers").count() == 0
     wh.publish_append(staged, "customers")
     assert wh.read("customers").count() == 1
+
+
+def test_upsert_rewrites_only_touched_partitions(spark):
+    root = new_run_dir(spark, "test-partitions")
+    wh = Warehouse(spark, root)
+    rows = spark.createDataFrame(
+        [("A", "2024-01-01", 1), ("B", "2024-01-01", 2), ("A", "2024-01-08", 3)], "stock_code string, d string, u int")
+    df = rows.select("stock_code", F.to_date("d").alias("week_start"), F.col("u").alias("units_sold"))
+    keys = ["stock_code", "week_start"]
+    wh.upsert(df, "demand_weekly", keys)
+    change = df.where("stock_code = 'A' AND week_start = DATE'2024-01-08'").withColumn("units_sold", F.lit(9))
+    wh.upsert(change, "demand_weekly", keys)
+    got = sorted((r.stock_code, str(r.week_start), r.units_sold) for r in wh.read("demand_weekly").collect())
+    assert got == [("A", "2024-01-01", 1), ("A", "2024-01-08", 9), ("B", "2024-01-01", 2)]
+    gens = {p: sorted(os.listdir(os.path.join(root, "demand_weekly", p)))
+            for p in os.listdir(os.path.join(root, "demand_weekly")) if p.startswith("p=")}
+    assert gens["p=2024-01-01"] == ["gen-000001"]
+    assert gens["p=2024-01-08"] == ["gen-000001", "gen-000002"]

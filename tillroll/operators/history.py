@@ -20,7 +20,8 @@ def order_history(stored_orders: DataFrame, stored_items: DataFrame, built_order
     lines are kept lines whose invoice is not stored, with quantity and price,
     joined to their built order; their times are read as UTC. Besides the
     listed columns the rows carry ``order_id`` (stored only) and ``received_at``
-    (new only, when ``kept`` is given) for downstream jobs.
+    (new only, when the kept lines themselves are given as ``kept``, which then
+    stand in for ``built_items``) for downstream jobs.
     """
     stored = stored_items.join(stored_orders.select("order_id", "invoice_no", "customer_id", "invoice_date"),
                                "order_id", "inner").select(
@@ -28,13 +29,14 @@ def order_history(stored_orders: DataFrame, stored_items: DataFrame, built_order
         "quantity", F.col("unit_price").cast("decimal(10,2)").alias("unit_price"),
         line_total("quantity", F.col("unit_price").cast("decimal(10,2)")).alias("line_total"),
         F.lit("stored").alias("source"), "order_id", F.lit(None).cast("timestamp_ntz").alias("received_at"))
+    if kept is not None:
+        built_items = kept.select("row_no", "sheet_no", "invoice_no", "stock_code", "quantity", "unit_price",
+                                  "received_at")
+    else:
+        built_items = built_items.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     items = built_items.where(
         F.col("invoice_no").isNotNull() & F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
     ).join(stored_orders.select("invoice_no"), "invoice_no", "left_anti")
-    if kept is not None:
-        items = items.join(kept.select("row_no", "received_at"), "row_no", "left")
-    else:
-        items = items.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     new = items.join(built_orders.select("invoice_no", "customer_id", F.col("invoice_date").alias("_order_date")),
                      "invoice_no", "inner").select(
         "invoice_no", "customer_id", as_utc("_order_date").alias("invoice_date"), "stock_code", "quantity",

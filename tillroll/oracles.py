@@ -24,13 +24,11 @@ def _whitespace_sql() -> str:
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
-@cache
-def statement(name: str, **params: str) -> str:
-    """A statement with its building blocks (other statements) and parameters expanded."""
-    text = (_SQL_DIR / f"{name}.sql").read_text()
+def expand(text: str, **params: str) -> str:
+    """Expand the building blocks and parameters of a statement's text."""
     text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
 
-    def expand(m: re.Match) -> str:
+    def sub(m: re.Match) -> str:
         key = m.group(1)
         if key == "ws":
             return _whitespace_sql()
@@ -40,7 +38,13 @@ def statement(name: str, **params: str) -> str:
             return statement(key, **params)
         return m.group(0)
 
-    return _PLACEHOLDER.sub(expand, text)
+    return _PLACEHOLDER.sub(sub, text)
+
+
+@cache
+def statement(name: str, **params: str) -> str:
+    """A statement with its building blocks (other statements) and parameters expanded."""
+    return expand((_SQL_DIR / f"{name}.sql").read_text(), **params)
 
 
 _RULE_PREDICATES = {

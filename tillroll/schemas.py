@@ -143,6 +143,13 @@ TABLE_COMMENTS = {
 LOAD_ORDER = ["customers", "products", "orders", "order_items"]
 ALL_TABLES = LOAD_ORDER + ["customer_features", "demand_weekly", "model_runs", "drift_reports"]
 
+# Tables stored per partition value, so that an upsert rewrites only the
+# partitions it touches (one feature snapshot, or the weeks recomputed).
+PARTITION_COLUMNS = {
+    "customer_features": "snapshot_date",
+    "demand_weekly": "week_start",
+}
+
 # Natural or surrogate keys of the warehouse tables.
 TABLE_KEYS = {
     "customers": ["customer_id"],

@@ -6,7 +6,9 @@ staging folder (readers skip names starting with ``_``), checks them there, and
 publishes them with one rename, so a table is either fully loaded or untouched.
 Replacing rows (upsert, reset) writes a whole new generation the same way.
 An existing stored table can serve as a table's first generation (its seed);
-seeds are only read, never changed. One writer per warehouse is assumed.
+seeds are only read, never changed. Tables with a partition column keep
+generations per partition value, so an upsert rewrites only the partitions it
+touches. One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
@@ -16,10 +18,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import ALL_TABLES, TABLE_COMMENTS, WAREHOUSE_SCHEMAS
+from tillroll.schemas import ALL_TABLES, PARTITION_COLUMNS, TABLE_COMMENTS, WAREHOUSE_SCHEMAS
 
 
 class Warehouse:
+    # Upserts cluster each partition's rows into at most this many files, so a
+    # large partition is still written by several tasks.
+    FILES_PER_PARTITION = 8
+
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -58,8 +64,28 @@ class Warehouse:
             for f in schema.fields
         ])
 
+    def _partition_dirs(self, table: str) -> dict[str, str]:
+        """Partition folder name to the folder of its newest generation."""
+        out = {}
+        for name in self._list(self._path(table)):
+            if name.startswith("p="):
+                gens = [n for n in self._list(self._path(table, name)) if n.startswith("gen-")]
+                if gens:
+                    out[name] = self._path(table, name, max(gens))
+        return out
+
+    def _read_partitioned(self, table: str) -> DataFrame:
+        paths = []
+        for gen_dir in self._partition_dirs(table).values():
+            paths += [f"{gen_dir}/{s}" for s in self._list(gen_dir) if s.startswith("seg-")]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema(table))
+        return self._conform(self.spark.read.schema(self.schema(table)).parquet(*paths), table)
+
     def read(self, table: str) -> DataFrame:
         """The table as currently published."""
+        if table in PARTITION_COLUMNS:
+            return self._read_partitioned(table)
         gen = self._generation(table)
         gen_dir = self._gen_dir(table, gen)
         segments = [n for n in self._list(gen_dir) if n.startswith("seg-")]
@@ -120,6 +146,8 @@ class Warehouse:
 
     def append(self, df: DataFrame, table: str) -> int:
         """Append rows atomically; returns the number of rows written."""
+        if table in PARTITION_COLUMNS:
+            raise ValueError(f"{table} is written by upsert")
         staged = self.stage(self._conform(df, table), table)
         n = self.read_staged(staged).count()
         self.publish_append(staged, table)
@@ -127,11 +155,48 @@ class Warehouse:
 
     def reset(self, table: str) -> None:
         """Empty the table (a new empty generation); earlier generations stay on disk."""
+        if table in PARTITION_COLUMNS:
+            for part, gen_dir in self._partition_dirs(table).items():
+                gen = int(gen_dir.rsplit("gen-", 1)[1]) + 1
+                self._fs.mkdirs(self._Path(self._path(table, part, f"gen-{gen:06d}")))
+            return
         self.publish_generation(None, table)
 
+    def _upsert_partitions(self, new: DataFrame, table: str, keys: list[str]) -> None:
+        """Rewrite only the partitions holding new rows, each as its own new generation.
+
+        The touched partitions are written by one Spark job into a staging folder
+        split by partition value; each value's folder is then published as the
+        next generation of that partition with one rename.
+        """
+        pcol = PARTITION_COLUMNS[table]
+        touched = new.select(pcol).distinct()
+        old = self.read(table).join(touched, pcol, "left_semi").join(new.select(*keys), keys, "left_anti")
+        staging = self._path(table, f"_staging-{uuid.uuid4().hex}")
+        rows = old.unionByName(new).withColumn("_p", F.col(pcol).cast("string"))
+        spread = F.abs(F.xxhash64(*[F.col(k) for k in keys])) % self.FILES_PER_PARTITION
+        rows.repartition(F.col("_p"), spread).write.partitionBy("_p").parquet(staging)
+        current = self._partition_dirs(table)
+        for name in self._list(staging):
+            if not name.startswith("_p="):
+                continue
+            part = "p=" + name[3:]
+            gen = int(current[part].rsplit("gen-", 1)[1]) + 1 if part in current else 1
+            target = self._path(table, part)
+            self._fs.mkdirs(self._Path(target))
+            holder = f"{target}/_gen-{uuid.uuid4().hex}"
+            self._fs.mkdirs(self._Path(holder))
+            if not self._fs.rename(self._Path(f"{staging}/{name}"), self._Path(f"{holder}/seg-000000")):
+                raise OSError(f"could not stage partition {part} of {table}")
+            if not self._fs.rename(self._Path(holder), self._Path(f"{target}/gen-{gen:06d}")):
+                raise OSError(f"could not publish partition {part} of {table}")
+
     def upsert(self, df: DataFrame, table: str, keys: list[str]) -> int:
         """Replace rows with the same key and add the rest; one row per key afterwards."""
         new = self._conform(df, table)
+        if table in PARTITION_COLUMNS:
+            self._upsert_partitions(new, table, keys)
+            return self.read(table).count()
         kept = self.read(table).join(new.select(*keys).distinct(), keys, "left_anti")
         staged = self.stage(kept.unionByName(new), table)
         self.publish_generation(staged, table)

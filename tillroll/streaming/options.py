@@ -1,0 +1,27 @@
+"""Start options shared by the streaming jobs."""
+
+from __future__ import annotations
+
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stream with ``n`` state partitions (None keeps the session setting).
+
+    A stream fixes its number of state partitions at its first start and keeps it
+    in the checkpoint; it reads the setting from the session only while starting,
+    so the session's own value is restored right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if n is None:
+        yield
+        return
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -19,6 +19,7 @@ from tillroll.functions.text import strip_ws
 from tillroll.functions.time import week_start
 from tillroll.operators.cleaning import DUPLICATE_KEY, passes_row_rules
 from tillroll.schemas import RAW_SCHEMA
+from tillroll.streaming.options import state_partitions
 from tillroll.streaming.sink import BatchLog
 
 # Spark treats a row at or before the watermark as late; one extra millisecond
@@ -56,7 +57,8 @@ def counted_lines(lines: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
     return timed.dropDuplicates(DUPLICATE_KEY + ["_event"])
 
 
-def run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> int:
+def run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
+        partitions: int | None = None) -> int:
     """Process every file that has arrived, from the checkpoint on; returns lines dropped as late.
 
     Files are taken oldest first, ``files_per_trigger`` per micro-batch (one
@@ -70,9 +72,10 @@ def run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
     counter = _LateCounter(name)
     spark.streams.addListener(counter)
     try:
-        q = (rows.writeStream.queryName(name).format("parquet").outputMode("append")
-             .option("path", f"{out_dir}/counted").option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+        with state_partitions(spark, partitions):
+            q = (rows.writeStream.queryName(name).format("parquet").outputMode("append")
+                 .option("path", f"{out_dir}/counted").option("checkpointLocation", checkpoint_dir)
+                 .trigger(availableNow=True).start())
         q.awaitTermination()
     finally:
         spark.streams.removeListener(counter)
