@@ -118,10 +118,6 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def discard(self, path: str) -> None:
-        """Remove a staging folder this writer made."""
-        self._fs.delete(self._Path(path), True)
-
     def publish_append(self, staged: str, table: str) -> str:
         """Make staged rows part of the current generation with one rename; returns their new path."""
         gen = self._generation(table)
