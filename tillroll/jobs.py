@@ -188,8 +188,8 @@ def approx_distinct_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per country over kept lines (HyperLogLog++)."""
-    return kept_lines(spark, data_dir).groupBy("country").agg(
-        profiling.approx_distinct(F.col("customer_id")).alias("approx_customers"))
+    return profiling.approx_distinct_per_group(kept_lines(spark, data_dir), "country", "customer_id",
+                                               "approx_customers")
 
 
 def approx_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
