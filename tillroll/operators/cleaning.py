@@ -66,9 +66,20 @@ RULES = {
 }
 
 
+# The same rules as conditions for keeping a line, written as "null or passes"
+# so that Parquet can evaluate them against row-group statistics.
+KEEPS = {
+    "cancellation": lambda: F.col("invoice_no").isNull() | ~F.col("invoice_no").startswith("C"),
+    "missing_customer": lambda: F.col("customer_id").isNotNull(),
+    "bad_quantity": lambda: F.col("quantity").isNull() | (F.col("quantity") > 0),
+    "bad_price": lambda: F.col("unit_price").isNull() | (F.col("unit_price") > 0),
+    "non_product": lambda: F.col("stock_code").isNull() | ~F.col("stock_code").isin(list(NON_PRODUCT_CODES)),
+}
+
+
 def drop_rule(df: DataFrame, rule: str) -> DataFrame:
     """Apply one rule alone: keep every line it does not reject."""
-    return df.where(~RULES[rule]())
+    return df.where(KEEPS[rule]())
 
 
 def row_reason() -> Column:
@@ -81,9 +92,9 @@ def row_reason() -> Column:
 
 
 def passes_row_rules() -> Column:
-    cond = F.lit(True)
-    for name in ROW_RULES:
-        cond = cond & ~RULES[name]()
+    cond = KEEPS[ROW_RULES[0]]()
+    for name in ROW_RULES[1:]:
+        cond = cond & KEEPS[name]()
     return cond
 
 
