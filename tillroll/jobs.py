@@ -36,16 +36,19 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines exactly as stored (NaN prices kept), after the column check."""
     pin_utc(spark)
     return raw_source.read_raw(spark, _path(data_dir, "invoice_lines")).select(*RAW_COLUMNS)
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored warehouse tables before a load."""
     pin_utc(spark)
     return {t: spark.read.parquet(_path(data_dir, f"loaded_{t}")) for t in LOAD_ORDER}
 
 
 def kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept lines of the cleaning, text tidied (planned, not written)."""
     return cleaning.kept_lines(raw_lines(spark, data_dir))
 
 
@@ -97,10 +100,12 @@ def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line with ids, code, country and description stripped of outer whitespace."""
     return cleaning.strip_text(raw_lines(spark, data_dir))
 
 
 def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw description with its title-cased form."""
     return cleaning.distinct_titles(raw_lines(spark, data_dir))
 
 
@@ -119,12 +124,14 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in, removed per rule, kept, and the share removed."""
     return cleaning.cleaning_audit(raw_lines(spark, data_dir))
 
 
 # -- normalized tables -----------------------------------------------------------
 
 def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer of the kept lines: first country, first purchase date."""
     return normalize.build_customers(kept_lines(spark, data_dir))
 
 
@@ -134,14 +141,17 @@ def first_purchase_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product of the kept lines: latest description, median line price."""
     return normalize.build_products(kept_lines(spark, data_dir))
 
 
 def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per invoice of the kept lines: first customer, time and country in source order."""
     return normalize.build_orders(kept_lines(spark, data_dir))
 
 
 def build_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per kept line: invoice, stock code, quantity and unrounded price."""
     return normalize.build_order_items(kept_lines(spark, data_dir))
 
 
@@ -159,30 +169,37 @@ def normalize_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- profiles --------------------------------------------------------------------
 
 def profile_raw_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: type, row, filled and null counts, and the range of quantity and price."""
     return profiling.profile(raw_as_stored(spark, data_dir))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: position, type and filled count, with the row count."""
     return profiling.profile_columns(raw_as_stored(spark, data_dir))
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: the number of missing values (NaN prices count)."""
     return profiling.profile_nulls(raw_as_stored(spark, data_dir))
 
 
 def profile_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest raw quantity and price."""
     return profiling.profile_ranges(raw_as_stored(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten raw lines in source order."""
     return profiling.preview_rows(raw_as_stored(spark, data_dir))
 
 
 def sample_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 distinct invoice numbers and stock codes by first appearance."""
     return profiling.sample_distinct(raw_as_stored(spark, data_dir))
 
 
 def approx_distinct_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values per raw column; small counts exact."""
     return profiling.approx_distinct_by_column(raw_as_stored(spark, data_dir))
 
 
@@ -230,34 +247,38 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers with violations; appended to the stored customers when clean."""
     wh = stored_warehouse(spark, new_run_dir(spark, "load-customers"), data_dir)
     built = normalize.build_customers(kept_lines(spark, data_dir))
-    res, staged = ingest_plan._load(wh, "customers", loading.new_customers(built, wh.read("customers")),
+    res, staged = ingest_plan.load_table(wh, "customers", loading.new_customers(built, wh.read("customers")),
                                     0, LOAD_TS)
     return staged.select("customer_id", "country", "first_purchase", "violation")
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New products with rounded price and violations; appended when clean."""
     wh = stored_warehouse(spark, new_run_dir(spark, "load-products"), data_dir)
     built = normalize.build_products(kept_lines(spark, data_dir))
-    res, staged = ingest_plan._load(wh, "products", loading.new_products(built, wh.read("products")), 0, LOAD_TS)
+    res, staged = ingest_plan.load_table(wh, "products", loading.new_products(built, wh.read("products")), 0, LOAD_TS)
     return staged.select("stock_code", "description", "unit_price", "is_active", "violation")
 
 
 def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New orders with their ids and violations; appended when clean."""
     wh = stored_warehouse(spark, new_run_dir(spark, "load-orders"), data_dir)
     built = normalize.normalize(kept_lines(spark, data_dir))
     new = loading.new_orders(built["orders"], wh.read("orders"), built["customers"], wh.read("customers"))
-    res, staged = ingest_plan._load(wh, "orders", new, 0, LOAD_TS)
+    res, staged = ingest_plan.load_table(wh, "orders", new, 0, LOAD_TS)
     return staged.select("order_id", "invoice_no", "customer_id", "invoice_date", "country", "violation")
 
 
 def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New order lines (replays skipped) with ids, totals and violations; appended when clean."""
     wh = stored_warehouse(spark, new_run_dir(spark, "load-items"), data_dir)
     p = pending_loads(spark, data_dir)
-    res, staged = ingest_plan._load(wh, "order_items", p["order_items"], 0, LOAD_TS)
+    res, staged = ingest_plan.load_table(wh, "order_items", p["order_items"], 0, LOAD_TS)
     return staged.select("item_id", "order_id", "stock_code", "quantity", "unit_price", "line_total", "violation")
 
 
 def resolve_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each built line with the order id of its invoice (null when none)."""
     p = pending_loads(spark, data_dir)
     return p["_resolved"].select("row_no", "order_id", "stock_code", "quantity", "unit_price")
 
@@ -274,10 +295,12 @@ def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per built line: price rounded to cents and quantity times it."""
     return loading.item_line_totals(normalize.build_order_items(kept_lines(spark, data_dir)))
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New products with the load time and the active flag."""
     stored = stored_tables(spark, data_dir)
     built = normalize.build_products(kept_lines(spark, data_dir))
     new = loading.new_products(built, stored["products"])
@@ -302,6 +325,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids given to new orders (invoice order) and new lines (source order)."""
     p = pending_loads(spark, data_dir)
     o = p["orders"].select(F.lit("orders").alias("table_name"), F.col("invoice_no").alias("source_key"),
                            F.col("order_id").alias("new_id"))
@@ -320,6 +344,7 @@ def _row_keys():
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of new rows that would not fit their declared type."""
     p = pending_loads(spark, data_dir, with_ids=False)
     stored = p["_stored"]
     built = p["_built"]
@@ -329,6 +354,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New rows missing a required value."""
     p = pending_loads(spark, data_dir, with_ids=False)
     new = dict(p)
     new["order_items"] = p["order_items"].withColumn("unit_price", F.col("source_price"))
@@ -336,16 +362,19 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values that would repeat over stored and new rows."""
     p = pending_loads(spark, data_dir)
     return quality.check_unique(p["_stored"], p)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dangling references over stored and new rows."""
     p = pending_loads(spark, data_dir, with_ids=False)
     return quality.check_foreign_keys(p["_stored"], p)
 
 
 def stored_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not-null, unique and reference checks of the stored tables."""
     return quality.stored_integrity(stored_tables(spark, data_dir))
 
 
@@ -360,6 +389,7 @@ def ingest_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty all eight tables and load the four from the raw lines alone."""
     pin_utc(spark)
     wh = Warehouse(spark, new_run_dir(spark, "rebuild"))
     rows = ingest_plan.rebuild(raw_as_stored(spark, data_dir), wh, LOAD_TS)
@@ -440,18 +470,21 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice of the order history: lines, units and value."""
     from tillroll.operators.history import order_totals as totals
 
     return totals(MartInputs(spark, data_dir).history)
 
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend per customer at the current snapshot."""
     from tillroll.operators.features import rfm_features as rfm
 
     return rfm(MartInputs(spark, data_dir).orders, SNAPSHOT)
 
 
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average order value and active days per customer at the current snapshot."""
     from tillroll.operators import features
 
     m = MartInputs(spark, data_dir)
@@ -459,6 +492,7 @@ def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cancelled invoices per customer at the current snapshot."""
     from tillroll.operators import features
 
     m = MartInputs(spark, data_dir)
@@ -466,10 +500,12 @@ def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each customer orders nothing in the 90 days after the training snapshot."""
     return MartInputs(spark, data_dir).target(TRAIN_SNAPSHOT)
 
 
 def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows: features and known churn target at the training snapshot."""
     from tillroll.operators.churn import training_set
 
     m = MartInputs(spark, data_dir)
@@ -544,6 +580,7 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features at every month end of the data span."""
     from tillroll.operators.features import feature_history
 
     m = MartInputs(spark, data_dir)
@@ -551,12 +588,14 @@ def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue per product and Monday week."""
     from tillroll.operators.demand import weekly_demand as weekly
 
     return weekly(MartInputs(spark, data_dir).history)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product week: units and the 8-week moving-average forecast with its band."""
     from tillroll.operators.demand import demand_forecast as forecast
     from tillroll.operators.demand import weekly_demand as weekly
 
@@ -599,6 +638,7 @@ def _drift(spark: SparkSession, data_dir: str, label: str):
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of customer spending between two snapshots."""
     return _drift(spark, data_dir, "drift")[1]
 
 
@@ -612,6 +652,7 @@ def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival date: lines received more than two days after their invoice time."""
     from tillroll.operators.arrivals import late_line_report as late
 
     return late(raw_lines(spark, data_dir))

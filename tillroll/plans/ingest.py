@@ -85,7 +85,7 @@ def prepare(raw: DataFrame, work_dir: str) -> Prepared:
     return Prepared(kept, rejected, normalize(kept))
 
 
-def _load(wh: Warehouse, table: str, new_rows: DataFrame, offered: int, load_ts: str) -> tuple[TableLoad, DataFrame]:
+def load_table(wh: Warehouse, table: str, new_rows: DataFrame, offered: int, load_ts: str) -> tuple[TableLoad, DataFrame]:
     rows = loading.apply_defaults(new_rows, load_ts, table)
     staged = wh.stage(rows, table)
     staged_df = wh.read_staged(staged)
@@ -119,17 +119,17 @@ def load_tables(wh: Warehouse, prep: Prepared, load_ts: str = DEFAULT_LOAD_TS, s
         return results[t].status != "loaded" or stop_after == t
 
     new = loading.new_customers(built["customers"], stored_customers)
-    results["customers"], _ = _load(wh, "customers", new, built["customers"].count(), load_ts)
+    results["customers"], _ = load_table(wh, "customers", new, built["customers"].count(), load_ts)
     if done("customers"):
         return list(results.values())
 
     new = loading.new_products(built["products"], stored_products)
-    results["products"], _ = _load(wh, "products", new, built["products"].count(), load_ts)
+    results["products"], _ = load_table(wh, "products", new, built["products"].count(), load_ts)
     if done("products"):
         return list(results.values())
 
     new = loading.new_orders(built["orders"], stored_orders, built["customers"], stored_customers)
-    results["orders"], staged_orders = _load(wh, "orders", new, built["orders"].count(), load_ts)
+    results["orders"], staged_orders = load_table(wh, "orders", new, built["orders"].count(), load_ts)
     if done("orders"):
         return list(results.values())
 
@@ -141,7 +141,7 @@ def load_tables(wh: Warehouse, prep: Prepared, load_ts: str = DEFAULT_LOAD_TS, s
     if orphans:
         log.warning("%d cleaned lines have no order and are not loaded", orphans)
     new = loading.new_order_items(resolved, stored_items, built["products"], stored_products, replay_safe)
-    results["order_items"], _ = _load(wh, "order_items", new, offered, load_ts)
+    results["order_items"], _ = load_table(wh, "order_items", new, offered, load_ts)
     return list(results.values())
 
 
