@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, loading, normalize, profiling, quality
-from tillroll.operators.keys import assign_dense_ids, max_or_zero
+from tillroll.operators.keys import max_or_zero
 from tillroll.plans import ingest as ingest_plan
 from tillroll.schemas import LOAD_ORDER, RAW_COLUMNS
 from tillroll.session import new_run_dir, pin_utc
