@@ -169,8 +169,22 @@ def normalize_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- profiles --------------------------------------------------------------------
 
 def profile_raw_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw column: type, row, filled and null counts, and the range of quantity and price."""
-    return profiling.profile(raw_as_stored(spark, data_dir))
+    """Per raw column: type, row, filled and null counts, and the range of quantity and price.
+
+    The preview rows and first distinct values come from the same read: the scan
+    is kept in memory (spilling to disk) while the three reports are written.
+    """
+    from pyspark import StorageLevel
+
+    out = new_run_dir(spark, "profile")
+    raw = raw_as_stored(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        profiling.profile(raw).write.parquet(f"{out}/profile")
+        profiling.preview_rows(raw).write.parquet(f"{out}/preview")
+        profiling.sample_distinct(raw).write.parquet(f"{out}/sample_distinct")
+    finally:
+        raw.unpersist()
+    return spark.read.parquet(f"{out}/profile")
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,11 +275,18 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New orders with their ids and violations; appended when clean."""
-    wh = stored_warehouse(spark, new_run_dir(spark, "load-orders"), data_dir)
+    """New orders with their ids and violations; appended when clean.
+
+    The map of every stored and new invoice number to its order id is written
+    beside the warehouse for the order-line load.
+    """
+    root = new_run_dir(spark, "load-orders")
+    wh = stored_warehouse(spark, root, data_dir)
     built = normalize.normalize(kept_lines(spark, data_dir))
-    new = loading.new_orders(built["orders"], wh.read("orders"), built["customers"], wh.read("customers"))
+    stored_orders = wh.read("orders")
+    new = loading.new_orders(built["orders"], stored_orders, built["customers"], wh.read("customers"))
     res, staged = ingest_plan.load_table(wh, "orders", new, 0, LOAD_TS)
+    loading.invoice_map(stored_orders, staged).write.parquet(f"{root}/_work/invoice_map")
     return staged.select("order_id", "invoice_no", "customer_id", "invoice_date", "country", "violation")
 
 
