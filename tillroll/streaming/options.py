@@ -1,4 +1,9 @@
-"""Start options shared by the streaming jobs."""
+"""Start settings shared by the streaming jobs.
+
+A stream copies the session's settings when it starts and keeps some of them
+(such as its number of state partitions) in its checkpoint, so these settings
+are applied only while starting and the session's own values are restored.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +11,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# With a single stateful operator, rows are late when older than the watermark
+# left by the previous batch (Spark otherwise lags one batch further so that
+# chained stateful operators stay consistent).
+LATE_BY_PREVIOUS_BATCH = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None):
-    """Start a stream with ``n`` state partitions (None keeps the session setting).
-
-    A stream fixes its number of state partitions at its first start and keeps it
-    in the checkpoint; it reads the setting from the session only while starting,
-    so the session's own value is restored right after.
-    """
-    key = "spark.sql.shuffle.partitions"
-    if n is None:
-        yield
-        return
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+def start_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def state_partitions(spark: SparkSession, n: int | None, extra: dict[str, str] | None = None):
+    """Start a stream with ``n`` state partitions (None keeps the session setting)."""
+    settings = dict(extra or {})
+    if n is not None:
+        settings[SHUFFLE_PARTITIONS] = str(n)
+    return start_settings(spark, settings)

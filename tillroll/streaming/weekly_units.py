@@ -2,8 +2,9 @@
 
 Lines that pass the row rules and carry a time and a stock code count toward
 their product and Monday week. Spark's event-time watermark trails the latest
-invoice time seen by 14 days; a line older than the watermark of the previous
-micro-batch is dropped as late, and repeated lines count once. The repeat state
+invoice time seen by 14 days; a line older than the watermark left by the
+previous micro-batch is dropped as late (the stream has one stateful operator,
+so Spark is told not to lag a further batch), and repeated lines count once. The repeat state
 is keyed by the invoice time, so Spark evicts it as the watermark passes and the
 state stays bounded however long the stream runs.
 """
@@ -19,7 +20,7 @@ from tillroll.functions.text import strip_ws
 from tillroll.functions.time import week_start
 from tillroll.operators.cleaning import DUPLICATE_KEY, passes_row_rules
 from tillroll.schemas import RAW_SCHEMA
-from tillroll.streaming.options import state_partitions
+from tillroll.streaming.options import LATE_BY_PREVIOUS_BATCH, state_partitions
 from tillroll.streaming.sink import BatchLog
 
 # Spark treats a row at or before the watermark as late; one extra millisecond
@@ -72,7 +73,7 @@ def run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
     counter = _LateCounter(name)
     spark.streams.addListener(counter)
     try:
-        with state_partitions(spark, partitions):
+        with state_partitions(spark, partitions, LATE_BY_PREVIOUS_BATCH):
             q = (rows.writeStream.queryName(name).format("parquet").outputMode("append")
                  .option("path", f"{out_dir}/counted").option("checkpointLocation", checkpoint_dir)
                  .trigger(availableNow=True).start())
