@@ -107,5 +107,6 @@ def oracle_queries() -> dict[str, str]:
         "check_unique": statement("duplicate_keys"),
         "check_foreign_keys": statement("dangling_references"),
         "check_not_null": statement("missing_required_values"),
+        "churn_training_set": statement("churn_training_rows", snapshot="2022-12-31"),
     })
     return out
