@@ -249,7 +249,7 @@ def pending_loads(spark: SparkSession, data_dir: str, replay_safe: bool = True,
     products = loading.new_products(built["products"], stored["products"])
     orders = loading.new_orders(built["orders"], stored["orders"], built["customers"], stored["customers"],
                                 with_ids=with_ids)
-    imap = loading.invoice_map(stored["orders"], orders)
+    imap = loading.invoice_map(stored["orders"], orders, built["order_items"])
     resolved = loading.resolve_order_ids(built["order_items"], imap)
     items = loading.new_order_items(resolved, stored["order_items"], built["products"], stored["products"],
                                     replay_safe, with_ids=with_ids)

@@ -24,6 +24,17 @@ def _too_long(table: str, *cols: str) -> Column:
     return cond
 
 
+def stored_keys_in(stored: DataFrame, batch: DataFrame, cols: list[str]) -> DataFrame:
+    """The stored rows whose key occurs in the batch.
+
+    Loads compare a batch with stored tables that keep growing; restricting the
+    stored side first (a semi join, which Spark broadcasts when the batch's key
+    set is under its size threshold and runs as a shuffle join otherwise) keeps
+    the cost of a load in proportion to the batch rather than to the store.
+    """
+    return stored.join(batch.select(*cols).distinct(), cols, "left_semi")
+
+
 def _first_violation(*pairs: tuple[Column, str]) -> Column:
     expr = None
     for cond, name in pairs:
@@ -35,7 +46,8 @@ def _first_violation(*pairs: tuple[Column, str]) -> Column:
 
 def new_customers(built: DataFrame, stored: DataFrame) -> DataFrame:
     """Built customers whose id is not stored, with a violation column."""
-    new = built.join(stored.select("customer_id"), "customer_id", "left_anti")
+    stored_ids = stored_keys_in(stored.select("customer_id"), built, ["customer_id"])
+    new = built.join(stored_ids, "customer_id", "left_anti")
     return new.withColumn("violation", _first_violation((_too_long("customers", "customer_id", "country"), "too_long")))
 
 
@@ -43,7 +55,7 @@ def new_customers(built: DataFrame, stored: DataFrame) -> DataFrame:
 
 def new_products(built: DataFrame, stored: DataFrame) -> DataFrame:
     """Built products whose code is not stored; price rounded to cents, active."""
-    new = built.join(stored.select("stock_code"), "stock_code", "left_anti")
+    new = built.join(stored_keys_in(stored.select("stock_code"), built, ["stock_code"]), "stock_code", "left_anti")
     fits = try_decimal("unit_price", 10, 2)
     return new.select(
         "stock_code",
@@ -70,7 +82,8 @@ def new_orders(built_orders: DataFrame, stored_orders: DataFrame, built_customer
     so lines of new orders still never match stored lines, and counts of new rows
     come out exact without the numbering pass.
     """
-    new = built_orders.join(stored_orders.select("invoice_no"), "invoice_no", "left_anti")
+    stored_invoices = stored_keys_in(stored_orders.select("invoice_no"), built_orders, ["invoice_no"])
+    new = built_orders.join(stored_invoices, "invoice_no", "left_anti")
     known = stored_customers.select("customer_id").unionByName(built_customers.select("customer_id")).distinct()
     flagged = new.join(known.withColumn("_known", F.lit(True)), "customer_id", "left")
     if with_ids:
@@ -92,9 +105,15 @@ def new_orders(built_orders: DataFrame, stored_orders: DataFrame, built_customer
     )
 
 
-def invoice_map(stored_orders: DataFrame, new_order_rows: DataFrame) -> DataFrame:
-    """Invoice number to order id over stored and new orders; smallest id wins."""
-    both = stored_orders.select("invoice_no", "order_id").unionByName(new_order_rows.select("invoice_no", "order_id"))
+def invoice_map(stored_orders: DataFrame, new_order_rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Invoice number to order id over stored and new orders; smallest id wins.
+
+    With ``wanted`` (rows with an ``invoice_no`` column) only those invoices are mapped.
+    """
+    stored = stored_orders.select("invoice_no", "order_id")
+    if wanted is not None:
+        stored = stored_keys_in(stored, wanted, ["invoice_no"])
+    both = stored.unionByName(new_order_rows.select("invoice_no", "order_id"))
     return both.groupBy("invoice_no").agg(F.min("order_id").alias("order_id"))
 
 
@@ -121,7 +140,8 @@ def skip_replays(cand: DataFrame, stored_items: DataFrame) -> DataFrame:
     window runs over replays alone and fresh lines pass straight through.
     """
     key = F.struct(*[F.col(c) for c in ITEM_GROUP])
-    stored_n = stored_items.groupBy(key.alias("_g")).agg(F.count(F.lit(1)).alias("_stored"))
+    stored_lines = stored_keys_in(stored_items, cand, ["order_id"])
+    stored_n = stored_lines.groupBy(key.alias("_g")).agg(F.count(F.lit(1)).alias("_stored"))
     keyed = cand.withColumn("_g", key)
     matched = keyed.join(stored_n, "_g", "inner")
     fresh = keyed.join(stored_n, "_g", "left_anti")

@@ -133,7 +133,7 @@ def load_tables(wh: Warehouse, prep: Prepared, load_ts: str = DEFAULT_LOAD_TS, s
     if done("orders"):
         return list(results.values())
 
-    imap = loading.invoice_map(stored_orders, staged_orders)
+    imap = loading.invoice_map(stored_orders, staged_orders, built["order_items"])
     resolved = loading.resolve_order_ids(built["order_items"], imap)
     counts = resolved.agg(F.count("order_id").alias("matched"), F.count_if(F.col("order_id").isNull()).alias("orphans"))
     counts = counts.first()

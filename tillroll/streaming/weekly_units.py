@@ -11,6 +11,8 @@ state stays bounded however long the stream runs.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
@@ -31,9 +33,12 @@ COUNTED_SCHEMA = "stock_code string, week_start date, quantity int"
 
 
 class _LateCounter(StreamingQueryListener):
+    """Sums rows dropped by the watermark over the progress events of one query."""
+
     def __init__(self, query_name: str):
         self.query_name = query_name
         self.dropped = 0
+        self.last_batch = -1
 
     def onQueryStarted(self, event):
         pass
@@ -42,6 +47,15 @@ class _LateCounter(StreamingQueryListener):
         p = event.progress
         if p.name == self.query_name:
             self.dropped += sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+            self.last_batch = max(self.last_batch, p.batchId)
+
+    def wait_for(self, batch_id: int, seconds: float = 60.0) -> None:
+        """Progress events arrive asynchronously; wait until the last batch's has."""
+        deadline = time.monotonic() + seconds
+        while self.last_batch < batch_id and time.monotonic() < deadline:
+            time.sleep(0.05)
+        if self.last_batch < batch_id:
+            raise TimeoutError("progress of the last batch did not arrive")
 
     def onQueryIdle(self, event):
         pass
@@ -78,6 +92,8 @@ def run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                  .option("path", f"{out_dir}/counted").option("checkpointLocation", checkpoint_dir)
                  .trigger(availableNow=True).start())
         q.awaitTermination()
+        if q.lastProgress is not None:
+            counter.wait_for(q.lastProgress.batchId)
     finally:
         spark.streams.removeListener(counter)
     BatchLog(spark, out_dir).write(spark.createDataFrame([(counter.dropped,)], "dropped_late bigint"),
@@ -86,8 +102,6 @@ def run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
 
 
 def _run_id() -> int:
-    import time
-
     return int(time.time() * 1000)
 
 
