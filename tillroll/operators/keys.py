@@ -3,8 +3,8 @@
 A global ``row_number()`` would pull every row into one task. Instead the rows are
 range-partitioned and sorted by the id order, then written to the reliable
 checkpoint folder so that sampled range bounds cannot change on recomputation or
-after a lost executor. Each partition is counted (one small row per partition),
-running offsets come from those counts, and every row gets
+after a lost executor. Each partition is counted (the driver receives one number
+per partition), running offsets come from those counts, and every row gets
 ``base + offset of its partition + its index within the partition``.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
@@ -33,10 +33,15 @@ def assign_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: st
     indexed = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
-    counts = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    out = indexed.join(F.broadcast(offsets), "_pid")
+    # One count per partition: as many rows as the ordered data has partitions.
+    per_partition = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()
+    counts = sorted((r["_pid"], r["_n"]) for r in per_partition)
+    running, offsets = 0, []
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    table = spark.createDataFrame(offsets, "_pid int, _offset bigint")
+    out = indexed.join(F.broadcast(table), "_pid")
     base_col = base if isinstance(base, Column) else F.lit(base)
     return out.withColumn(id_col, (base_col + F.col("_offset") + F.col("_local") + 1).cast("bigint")).drop(
         "_pid", "_local", "_offset"
