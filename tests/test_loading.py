@@ -101,3 +101,14 @@ def test_upsert_rewrites_only_touched_partitions(spark):
             for p in os.listdir(os.path.join(root, "demand_weekly")) if p.startswith("p=")}
     assert gens["p=2024-01-01"] == ["gen-000001"]
     assert gens["p=2024-01-08"] == ["gen-000001", "gen-000002"]
+
+
+def test_too_long_customer_fails_its_load_and_stops_the_run(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "test-too-long"))
+    # A made-up account number longer than the stored limit of 50 characters.
+    raw = six_rows(spark).withColumn("customer_id", F.lit("9" * 51))
+    loads = {r.table_name: r for r in ingest_plan.ingest(raw, wh)}
+    assert loads["customers"].status == "failed" and loads["customers"].violations == 1
+    assert loads["customers"].inserted == 0 and wh.read("customers").count() == 0
+    assert [loads[t].status for t in ["products", "orders", "order_items"]] == ["not_run"] * 3
+    assert all(loads[t].skipped is None and loads[t].violations is None for t in ["products", "orders", "order_items"])
