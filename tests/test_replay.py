@@ -49,3 +49,37 @@ def test_first_batch_date_is_first_successful_day(spark, few_days):
     result = replay_plan.replay(replay_plan.batch_lines(lines), wh, ingest_plan.DEFAULT_LOAD_TS)
     firsts = dict(result.customers.select("customer_id", "first_batch_date").collect())
     assert firsts and set(firsts.values()) <= set(days)
+
+
+def test_failing_day_delays_inserts_like_day_by_day(spark):
+    import datetime as dt
+
+    from tillroll.schemas import RAW_SCHEMA
+    from tillroll.sources.warehouse import Warehouse
+
+    def line(row_no, invoice, code, cust, country, day):
+        ts = dt.datetime(2023, 5, day, 9, 0)
+        return (row_no, 0, invoice, code, "MUG", 2, ts, 1.5, cust, country, ts + dt.timedelta(hours=20))
+
+    # Made-up lines: day 2 has a country longer than the stored limit.
+    rows = [
+        line(1, "900", "A1", "1", "UK", 1),
+        line(2, "901", "A1", "2", "X" * 101, 2),
+        line(3, "902", "B2", "3", "France", 2),
+        line(4, "903", "B2", "2", "Spain", 3),
+        line(5, "904", "C3", "3", "Italy", 3),
+    ]
+    lines = spark.createDataFrame(rows, RAW_SCHEMA)
+    one_by_one = Warehouse(spark, new_run_dir(spark, "test-fail-daily"))
+    for d in sorted({r[10].date() for r in rows}):
+        ingest_plan.ingest(lines.where(F.to_date("received_at") == F.lit(d)), one_by_one)
+    together = Warehouse(spark, new_run_dir(spark, "test-fail-replay"))
+    result = replay_plan.replay(replay_plan.batch_lines(lines), together, ingest_plan.DEFAULT_LOAD_TS)
+    replay_plan.load_replay(result, together)
+    assert result.failed_days["customers"] == {dt.date(2023, 5, 3)}  # lines of 2 May arrive on 3 May
+    for table, cols in TABLE_COLUMNS.items():
+        a = sorted(one_by_one.read(table).select(cols).collect())
+        b = sorted(together.read(table).select(cols).collect())
+        assert a == b, table
+    countries = dict(together.read("customers").select("customer_id", "country").collect())
+    assert countries == {"1": "UK", "2": "Spain", "3": "Italy"}
