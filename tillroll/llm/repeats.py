@@ -6,12 +6,11 @@ in Spark would shuffle many times the corpus, so positions are decided in three
 1. *Anchors.* In every ``window`` neighbouring short runs of ``short`` units the one with
    the smallest fingerprint is an anchor. A long run contains an anchor that depends on
    its own units alone, so equal long runs have equal anchors. Spark counts the anchors.
-2. *Paths.* If an anchor is unique, no long run around it repeats. If it repeats and all
-   its occurrences have the same surroundings (it lies on a path without branches), every
-   long run around it repeats in just the same documents. Both are decided without
-   looking at the long runs.
-3. *Branches.* Only long runs around anchors with differing surroundings are fingerprinted
-   and grouped one by one.
+2. *Paths.* If an anchor is unique, no long run around it repeats. If its surroundings, wide
+   enough for every long run around it, occur elsewhere as a whole, all of these runs repeat.
+   Both are decided without looking at the long runs.
+3. *Branches.* Only where an anchor occurs in differing surroundings, the long runs around it are
+   fingerprinted and grouped one by one, once for each kind of surroundings.
 
 Groups are counted with partial aggregation and joined back, so a run that a third of all
 documents share never meets in one task. Equality is equality of 64-bit fingerprints at two
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import written
-from tillroll.llm.textarrays import byte_arrays, run_ranks, sliding
+from tillroll.llm.textarrays import byte_arrays, run_ranks, sliding_all, sliding_least
 
 #: Documents whose results are sent to Spark together.
 _BATCH = 500
@@ -74,6 +73,16 @@ def _column(parts: list[np.ndarray], kind) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, kind)
 
 
+def _anchors(rule: RunRule, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of a text's anchors and of their surroundings; which anchor each window has."""
+    ranks = run_ranks(units, rule.short)
+    least = sliding_least(ranks, rule.window)
+    new = np.concatenate(([True], least[1:] != least[:-1]))
+    chosen = least[new]
+    padded = np.concatenate((np.zeros(rule.left, np.uint64), units, np.zeros(rule.right, np.uint64)))
+    return ranks[chosen], run_ranks(padded, rule.left + rule.right)[chosen], np.cumsum(new) - 1
+
+
 def anchors(docs: DataFrame, rule: RunRule) -> DataFrame:
     """(anchor, around, doc_id): each anchor's fingerprint and that of its surroundings."""
 
@@ -84,16 +93,11 @@ def anchors(docs: DataFrame, rule: RunRule) -> DataFrame:
                 keys, around, ids = [], [], []
                 for doc, text in zip(batch.column(0).to_pylist(), byte_arrays(batch.column(1)), strict=True):
                     units = rule.units(text)
-                    if len(units) < rule.length:
-                        continue
-                    ranks = run_ranks(units, rule.short)
-                    least = sliding(ranks, rule.window)
-                    edge = np.zeros(rule.window - 1, np.uint64)
-                    chosen = np.flatnonzero(sliding(np.concatenate((edge, least, edge)), rule.window, np.maximum) == ranks)
-                    padded = np.concatenate((np.zeros(rule.left, np.uint64), units, np.zeros(rule.right, np.uint64)))
-                    keys.append(ranks[chosen])
-                    around.append(run_ranks(padded, rule.left + rule.right)[chosen])
-                    ids.append(np.full(len(chosen), doc, np.int64))
+                    if len(units) >= rule.length:
+                        key, near, _ = _anchors(rule, units)
+                        keys.append(key)
+                        around.append(near)
+                        ids.append(np.full(len(key), doc, np.int64))
                 yield pa.record_batch(
                     [pa.array(_signed(_column(keys, np.uint64))), pa.array(_signed(_column(around, np.uint64))), pa.array(_column(ids, np.int64))],
                     names=["anchor", "around", "doc_id"],
@@ -103,35 +107,27 @@ def anchors(docs: DataFrame, rule: RunRule) -> DataFrame:
 
 
 def repeated_anchors(found: DataFrame, rule: RunRule) -> DataFrame:
-    """(anchor, first_doc): anchors that repeat; first_doc is null where surroundings differ."""
-    counted = found.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("doc_id").alias("first_doc"),
-        F.max("doc_id").alias("last_doc"),
-        F.min("around").alias("around"),
-        F.max("around").alias("other"),
-    )
-    kept = counted.where("first_doc < last_doc" if rule.earlier else "n > 1")
-    return kept.select("anchor", F.expr("if(around = other, first_doc, null)").alias("first_doc"))
+    """(around, n, first_doc, branching): each kind of surroundings of anchors that repeat."""
+    kinds = found.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    kinds = written(kinds, "surroundings")
+    repeated = kinds.groupBy("anchor").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds"), F.min("first_doc").alias("low"), F.max("last_doc").alias("high"))
+    repeated = repeated.where("low < high" if rule.earlier else "all > 1").select("anchor", (F.col("kinds") > 1).alias("branching"))
+    return kinds.join(repeated, "anchor").select("around", "n", "first_doc", "branching")
 
 
-def _judge(rule: RunRule, doc: int, units: np.ndarray, known: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _judge(rule: RunRule, units: np.ndarray, known: np.ndarray, sure: np.ndarray, open_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each long run of a document: does it repeat for sure, and must it be looked at?
 
-    known: the document's repeated anchors, sorted; first: their first document, -1 at branches.
+    known: surroundings of the document's repeated anchors, sorted; sure, open_: the same of the
+    runs within them.
     """
     n = len(units) - rule.length + 1
-    least = sliding(run_ranks(units, rule.short), rule.window)
-    change = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    at = np.minimum(np.searchsorted(known, least[change]), len(known) - 1)
-    repeats = known[at] == least[change]
-    straight = repeats & (first[at] >= 0)
-    sure = straight & ((first[at] < doc) if rule.earlier else True)
-    sizes = np.diff(np.append(change, len(least)))
-    repeats, straight, sure = (np.repeat(x, sizes) for x in (repeats, straight, sure))
-    possible = sliding(repeats, len(least) - n + 1)
-    middle = slice(rule.lead, rule.lead + n)
-    return possible & sure[middle], possible & ~straight[middle]
+    _, around, of = _anchors(rule, units)
+    at = np.minimum(np.searchsorted(known, around), len(known) - 1)
+    repeats = known[at] == around
+    possible = sliding_all(repeats[of], len(of) - n + 1)
+    middle = of[rule.lead : rule.lead + n]
+    return possible & sure[at][middle], possible & open_[at][middle]
 
 
 def repeated_runs(docs: DataFrame, rule: RunRule) -> DataFrame:
@@ -142,29 +138,33 @@ def repeated_runs(docs: DataFrame, rule: RunRule) -> DataFrame:
     """
     found = written(anchors(docs, rule), "anchors")
     repeated = written(repeated_anchors(found, rule), "repeated-anchors")
+    sure = F.col("first_doc") < F.col("doc_id") if rule.earlier else F.col("n") > 1
+    open_ = F.col("branching") & (F.col("first_doc") == F.col("doc_id"))
     known = (
-        found.select("anchor", "doc_id")
-        .join(repeated, "anchor")
+        found.select("around", "doc_id")
+        .join(repeated, "around")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("anchor", F.coalesce("first_doc", F.lit(-1)).alias("first_doc"))).alias("known"))
+        .agg(F.collect_set(F.struct("around", sure.alias("sure"), open_.alias("open"))).alias("known"))
     )
-    texts = docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "known.anchor", "known.first_doc")
+    texts = docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "known.around", "known.sure", "known.open")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, _BATCH):
                 batch = whole.slice(start, _BATCH)
                 ids, keys, places, sure = [], [], [], []
-                rows = zip(batch.column(0).to_pylist(), byte_arrays(batch.column(1)), batch.column(2), batch.column(3), strict=True)
-                for doc, text, anchor, first in rows:
-                    anchor = anchor.values.to_numpy().view(np.uint64)
-                    order = np.argsort(anchor)
+                rows = zip(batch.column(0).to_pylist(), byte_arrays(batch.column(1)), batch.column(2), batch.column(3), batch.column(4), strict=True)
+                for doc, text, around, certain, undecided in rows:
+                    around = around.values.to_numpy().view(np.uint64)
+                    order = np.argsort(around)
                     units = rule.units(text)
-                    yes, open_ = _judge(rule, doc, units, anchor[order], first.values.to_numpy()[order])
+                    yes, open_ = _judge(rule, units, around[order], *(x.values.to_numpy(zero_copy_only=False)[order] for x in (certain, undecided)))
                     yes, open_ = spread(np.flatnonzero(yes), rule.length), np.flatnonzero(open_)
                     ranks = run_ranks(units, rule.length)[open_] if len(open_) else np.empty(0, np.uint64)
+                    clear = np.append([0], np.cumsum(~covered(len(units), yes, rule.length)))
+                    asks = clear[open_ + rule.length] > clear[open_]
                     ids.append(np.full(len(yes) + len(open_), doc, np.int64))
-                    places += [yes, open_]
+                    places += [yes, np.where(asks, open_, -1)]
                     keys += [np.zeros(len(yes), np.uint64), ranks]
                     sure += [np.ones(len(yes), bool), np.zeros(len(open_), bool)]
                 yield pa.record_batch(
@@ -172,11 +172,12 @@ def repeated_runs(docs: DataFrame, rule: RunRule) -> DataFrame:
                     names=["doc_id", "start", "run", "sure"],
                 )
 
+    # Open runs whose units are all covered already have start -1: they only count for others.
     judged = written(texts.mapInArrow(judge, "doc_id long, start int, run long, sure boolean"), "judged-runs")
     open_runs = judged.where("not sure").select("doc_id", "start", "run")
     groups = open_runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     groups = written(groups.where("first_doc < last_doc" if rule.earlier else "n > 1").select("run", "first_doc"), "repeated-runs")
-    hits = open_runs.join(groups, "run")
+    hits = open_runs.where("start >= 0").join(groups, "run")
     if rule.earlier:
         hits = hits.where("first_doc < doc_id")
     starts = judged.where("sure").select("doc_id", "start").unionByName(hits.select("doc_id", "start"))

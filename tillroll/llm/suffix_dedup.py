@@ -32,8 +32,8 @@ def _byte_units(text: np.ndarray) -> np.ndarray:
 
 def repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """(doc_id, starts): where strings of ``min_bytes`` bytes begin that also begin elsewhere."""
-    short = min_bytes // 4
-    return repeated_runs(docs, RunRule(_byte_units, min_bytes, short, max(1, short), earlier=False))
+    rule = RunRule(_byte_units, min_bytes, short=min_bytes // 4, window=min_bytes * 3 // 8, earlier=False)
+    return repeated_runs(docs, rule)
 
 
 def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, carry: Sequence[str] = ()) -> DataFrame:

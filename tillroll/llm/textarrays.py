@@ -57,14 +57,26 @@ def run_ranks(values: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
-def sliding(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
-    """Smallest (or by ``pick``, largest) of each ``width`` neighbouring values."""
-    out, size = values, 1
+def sliding_all(flags: np.ndarray, width: int) -> np.ndarray:
+    """Whether all of each ``width`` neighbouring flags are set."""
+    size = 1
     while size < width:
         step = min(size, width - size)
-        out = pick(out[:-step], out[step:])
+        flags = flags[:-step] & flags[step:]
         size += step
-    return out
+    return flags
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Position of the first smallest of each ``width`` neighbouring values."""
+    at, size = np.arange(len(values), dtype=np.int32), 1
+    while size < width:
+        step = min(size, width - size)
+        later = values[step:] < values[:-step]
+        values = np.where(later, values[step:], values[:-step])
+        at = np.where(later, at[step:], at[:-step])
+        size += step
+    return at
 
 
 def byte_arrays(column: pa.Array) -> Iterator[np.ndarray]:
