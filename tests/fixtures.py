@@ -13,17 +13,16 @@ def _line(row_no, invoice, code, desc, qty, ts, price, cust, country, sheet=0, r
     return (row_no, sheet, invoice, code, desc, qty, ts, price, cust, country, received)
 
 
-def six_rows(spark):
-    """Six lines: one kept, one each for cancellation, price, admin code, quantity, repeat."""
-    d = dt.datetime(2010, 12, 1, 0, 0)
-    desc = "CREAM HANGING HEART T-LIGHT HOLDER"
+def one_per_rule(spark):
+    """One kept line, and for each row rule a line that fails it alone; the last repeats the first."""
+    t = dt.datetime
     rows = [
-        _line(1, "536365", "85123A", desc, 6, d, 2.55, "17850", "UK"),
-        _line(2, "C536379", "85123A", desc, 6, d, 2.55, "17850", "UK"),
-        _line(3, "536366", "85124A", desc, 6, d, 0.0, "17851", "UK"),
-        _line(4, "536367", "POST", desc, 1, d, 4.50, "17852", "UK"),
-        _line(5, "536368", "85125A", desc, -1, d, 2.55, "17853", "UK"),
-        _line(6, "536365", "85123A", desc, 6, d, 2.55, "17850", "UK"),
+        _line(1, "700101", "44210", "blue enamel jug", 3, t(2011, 1, 4, 11, 15), 7.25, "21500", "Norway"),
+        _line(2, "C700102", "44211", "tin tray", 2, t(2011, 1, 4, 12, 0), 3.1, "21501", "Norway"),
+        _line(3, "700103", "44212", "paper lantern", 10, t(2011, 1, 5, 9, 30), -0.4, "21502", "Malta"),
+        _line(4, "700104", "DOT", "delivery", 1, t(2011, 1, 5, 9, 45), 12.0, "21503", "Malta"),
+        _line(5, "700105", "44213", "cork mat", 0, t(2011, 1, 6, 16, 20), 1.95, "21504", "Japan"),
+        _line(6, "700101", "44210", "blue enamel jug", 3, t(2011, 1, 4, 11, 15), 7.25, "21500", "Norway"),
     ]
     return spark.createDataFrame(rows, RAW_SCHEMA)
 

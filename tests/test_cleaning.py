@@ -3,37 +3,37 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import edge_rows, six_rows
+from tests.fixtures import edge_rows, one_per_rule
 from tillroll.operators import cleaning, normalize
 from tillroll.sources.raw import MissingColumnsError, typed_lines, validate_columns
 
 
 def test_valid_schema_passes_unchanged(spark):
-    df = six_rows(spark)
+    df = one_per_rule(spark)
     assert validate_columns(df).count() == 6
 
 
 def test_missing_column_names_it(spark):
-    df = six_rows(spark).drop("customer_id")
+    df = one_per_rule(spark).drop("customer_id")
     with pytest.raises(MissingColumnsError, match="missing expected columns") as err:
         validate_columns(df)
     assert "customer_id" in str(err.value)
 
 
-def test_six_rows_keep_one(spark):
-    kept, rejected = cleaning.clean(six_rows(spark))
+def test_each_rule_rejects_its_line(spark):
+    kept, rejected = cleaning.clean(one_per_rule(spark))
     rows = kept.collect()
     assert len(rows) == 1
     assert rows[0]["row_no"] == 1
-    assert rows[0]["description"] == "Cream Hanging Heart T-Light Holder"
+    assert rows[0]["description"] == "Blue Enamel Jug"
     reasons = dict(rejected.select("row_no", "reject_reason").collect())
     assert reasons == {2: "cancellation", 3: "bad_price", 4: "non_product", 5: "bad_quantity", 6: "duplicate"}
 
 
 def test_invariants_on_kept_lines(spark):
-    kept = cleaning.kept_lines(six_rows(spark))
+    kept = cleaning.kept_lines(one_per_rule(spark))
     assert kept.where(F.col("invoice_no").startswith("C")).count() == 0
-    assert kept.where(F.col("stock_code") == "POST").count() == 0
+    assert kept.where(F.col("stock_code") == "DOT").count() == 0
     assert kept.where(F.col("quantity") <= 0).count() == 0
     assert kept.where(F.col("unit_price") <= 0).count() == 0
     key = cleaning.DUPLICATE_KEY
@@ -41,7 +41,7 @@ def test_invariants_on_kept_lines(spark):
 
 
 def test_audit_adds_up(spark):
-    audit = {r["step"]: r for r in cleaning.cleaning_audit(six_rows(spark)).collect()}
+    audit = {r["step"]: r for r in cleaning.cleaning_audit(one_per_rule(spark)).collect()}
     assert audit["input"]["rows"] == 6
     assert audit["kept"]["rows"] == 1
     assert audit["kept"]["pct_removed"] == 83.3
@@ -51,7 +51,7 @@ def test_audit_adds_up(spark):
 
 
 def test_audit_of_empty_input(spark):
-    empty = six_rows(spark).where(F.lit(False))
+    empty = one_per_rule(spark).where(F.lit(False))
     audit = {r["step"]: r for r in cleaning.cleaning_audit(empty).collect()}
     assert audit["input"]["rows"] == 0 and audit["kept"]["pct_removed"] is None
 
@@ -85,7 +85,7 @@ def test_edge_tables(spark):
 
 
 def test_nan_price_is_null_after_scan(spark):
-    df = six_rows(spark).withColumn("unit_price", F.when(F.col("row_no") == 1, F.lit(float("nan"))).otherwise(
+    df = one_per_rule(spark).withColumn("unit_price", F.when(F.col("row_no") == 1, F.lit(float("nan"))).otherwise(
         F.col("unit_price")))
     typed = typed_lines(df)
     assert typed.where(F.col("unit_price").isNull()).count() == 1

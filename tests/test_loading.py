@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tests.fixtures import edge_rows, six_rows
+from tests.fixtures import edge_rows, one_per_rule
 from tillroll.operators.keys import assign_dense_ids
 from tillroll.plans import ingest as ingest_plan
 from tillroll.session import new_run_dir
@@ -43,12 +43,12 @@ def test_failed_items_write_nothing_and_report(spark):
 
 def test_rerun_inserts_nothing(spark):
     wh = Warehouse(spark, new_run_dir(spark, "test-rerun"))
-    first = ingest_plan.ingest(six_rows(spark), wh)
+    first = ingest_plan.ingest(one_per_rule(spark), wh)
     assert [r.inserted for r in first] == [1, 1, 1, 1]
-    second = ingest_plan.ingest(six_rows(spark), wh)
+    second = ingest_plan.ingest(one_per_rule(spark), wh)
     assert [r.inserted for r in second] == [0, 0, 0, 0]
     assert all(r.status == "loaded" and r.skipped == r.offered for r in second)
-    assert str(wh.read("order_items").first().unit_price) == "2.55"
+    assert str(wh.read("order_items").first().unit_price) == "7.25"
 
 
 def test_interrupted_run_resumes_with_same_ids(spark):
@@ -106,7 +106,7 @@ def test_upsert_rewrites_only_touched_partitions(spark):
 def test_too_long_customer_fails_its_load_and_stops_the_run(spark):
     wh = Warehouse(spark, new_run_dir(spark, "test-too-long"))
     # A made-up account number longer than the stored limit of 50 characters.
-    raw = six_rows(spark).withColumn("customer_id", F.lit("9" * 51))
+    raw = one_per_rule(spark).withColumn("customer_id", F.lit("9" * 51))
     loads = {r.table_name: r for r in ingest_plan.ingest(raw, wh)}
     assert loads["customers"].status == "failed" and loads["customers"].violations == 1
     assert loads["customers"].inserted == 0 and wh.read("customers").count() == 0

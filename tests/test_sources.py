@@ -4,12 +4,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.fixtures import six_rows
+from tests.fixtures import one_per_rule
 from tillroll.sources.raw import MissingColumnsError, read_raw, split_sheets, typed_lines, union_sheets
 
 
 def test_union_keeps_lines_and_pads_missing_columns(spark):
-    rows = six_rows(spark)
+    rows = one_per_rule(spark)
     first = rows.where("row_no <= 3")
     second = rows.where("row_no > 3").drop("country").withColumn("sheet_no", F.lit(1))
     both = union_sheets([first, second])
@@ -19,7 +19,7 @@ def test_union_keeps_lines_and_pads_missing_columns(spark):
 
 
 def test_split_then_union_round_trip(spark):
-    rows = six_rows(spark).withColumn("sheet_no", (F.col("row_no") % 2).cast("int"))
+    rows = one_per_rule(spark).withColumn("sheet_no", (F.col("row_no") % 2).cast("int"))
     again = union_sheets(split_sheets(rows, [0, 1]))
     assert sorted(again.collect()) == sorted(rows.collect())
 
@@ -27,7 +27,7 @@ def test_split_then_union_round_trip(spark):
 def test_missing_column_fails_before_reading_rows(spark):
     folder = tempfile.mkdtemp(prefix="raw-")
     path = os.path.join(folder, "lines.parquet")
-    six_rows(spark).drop("invoice_date", "country").write.parquet(path)
+    one_per_rule(spark).drop("invoice_date", "country").write.parquet(path)
     with pytest.raises(MissingColumnsError) as err:
         read_raw(spark, path)
     assert "invoice_date" in str(err.value) and "country" in str(err.value)

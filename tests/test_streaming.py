@@ -5,6 +5,8 @@ import os
 import tempfile
 import time
 
+import pytest
+
 from tillroll.schemas import RAW_SCHEMA
 from tillroll.streaming import clean_lines, weekly_units
 
@@ -52,7 +54,8 @@ def test_clean_stream_retracts_a_later_kept_copy(spark):
     assert clean_lines.kept_lines(spark, out).count() == 2
 
 
-def test_weekly_stream_drops_late_lines(spark):
+@pytest.mark.parametrize("files_per_trigger", [1, 64])
+def test_weekly_stream_drops_late_lines(spark, files_per_trigger):
     d = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(d, "landing")
     os.makedirs(landing)
@@ -63,9 +66,11 @@ def test_weekly_stream_drops_late_lines(spark):
             _line(4, "200", "A1", 3, dt.datetime(2023, 3, 1, 9), 1.0, "7", dt.datetime(2023, 3, 3)),
             _line(5, "203", " A1 ", 1, dt.datetime(2023, 2, 16, 9), 1.0, "7", dt.datetime(2023, 3, 3))]
     out, ck = os.path.join(d, "out"), os.path.join(d, "ck")
-    _deliver(spark, landing, "day1", day1, 1)
-    _deliver(spark, landing, "day2", day2, 2)
-    dropped = weekly_units.run(spark, landing, out, ck, files_per_trigger=1, partitions=2)
+    for order, (name, rows) in enumerate([("day2a", day2[:2]), ("day1a", day1[:1]), ("day1b", day1[1:]), ("day2b", day2[2:])]):
+        _deliver(spark, landing, name, rows, order)
+        if order == 2:
+            weekly_units.run(spark, landing, out, ck, files_per_trigger)
+    weekly_units.run(spark, landing, out, ck, files_per_trigger)
     got = {(r.stock_code, str(r.week_start)): r.units_sold for r in weekly_units.weekly_units(spark, out).collect()}
-    assert dropped == 1
+    assert weekly_units.dropped_late(spark, out) == 1
     assert got == {("A1", "2023-02-27"): 3, ("A1", "2023-02-06"): 4, ("A1", "2023-02-13"): 1}

@@ -36,9 +36,8 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines exactly as stored (NaN prices kept), after the column check."""
-    pin_utc(spark)
-    return raw_source.read_raw(spark, _path(data_dir, "invoice_lines")).select(*RAW_COLUMNS)
+    """The raw columns exactly as stored (NaN prices kept), after the column check."""
+    return validate_columns(spark, data_dir).select(*RAW_COLUMNS)
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -60,15 +59,14 @@ def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines unchanged, after failing fast if a required column is missing."""
-    return raw_as_stored(spark, data_dir)
+    """The raw lines unchanged with all their columns, after failing fast if a required one is missing."""
+    pin_utc(spark)
+    return raw_source.read_raw(spark, _path(data_dir, "invoice_lines"))
 
 
 def union_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sheets combined by column name, each line once with its sheet and row."""
-    raw = raw_as_stored(spark, data_dir)
-    sheets = [r[0] for r in raw.select("sheet_no").distinct().orderBy("sheet_no").collect()]
-    return raw_source.union_sheets(raw_source.split_sheets(raw, sheets))
+    return raw_source.union_sheets([raw_as_stored(spark, data_dir)])  # all sheets are in one table: one scan
 
 
 def order_key_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +78,8 @@ def order_key_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drop(rule: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return cleaning.drop_rule(raw_lines(spark, data_dir), rule)
+        lines = raw_lines if rule == "bad_price" else raw_as_stored
+        return cleaning.drop_rule(lines(spark, data_dir), rule)
 
     job.__name__ = f"drop_{rule}"
     job.__doc__ = f"Raw lines with the '{rule}' rule applied alone."
@@ -101,7 +100,7 @@ def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with ids, code, country and description stripped of outer whitespace."""
-    return cleaning.strip_text(raw_lines(spark, data_dir))
+    return cleaning.strip_text(raw_as_stored(spark, data_dir))
 
 
 def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +212,7 @@ def sample_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values per raw column; small counts exact."""
+    """Estimated distinct values per raw column."""
     return profiling.approx_distinct_by_column(raw_as_stored(spark, data_dir))
 
 
@@ -480,7 +479,7 @@ class MartInputs:
     def target(self, snapshot: str) -> DataFrame:
         from tillroll.operators.features import churn_target, rfm_features
 
-        return churn_target(self.orders, rfm_features(self.orders, snapshot), snapshot)
+        return churn_target(self.history, self.orders, rfm_features(self.orders, snapshot), snapshot)
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:

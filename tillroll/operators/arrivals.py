@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.time import week_start
 
-LATE_SECONDS = 2 * 24 * 3600
+LATE_DAYS = 2
 
 
-def late_line_report(raw: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
-    """Per arrival date: lines received more than ``late_seconds`` after their invoice time."""
+def late_line_report(raw: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Per arrival date: lines received more than ``late_days`` days after their invoice time."""
     delay = F.timestamp_diff("SECOND", F.col("invoice_date"), F.col("received_at"))
-    late = raw.where(F.col("invoice_date").isNotNull() & (delay > late_seconds)).withColumn("_delay", delay)
+    due = F.col("invoice_date") + F.make_dt_interval(days=F.lit(late_days))
+    late = raw.where(F.col("received_at") > due).withColumn("_delay", delay)
     return late.groupBy(F.to_date("received_at").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("late_lines"),
         F.count_distinct("invoice_no").alias("late_invoices"),

@@ -83,16 +83,17 @@ def return_rate(rejected: DataFrame, rfm: DataFrame, snapshot) -> DataFrame:
     )
 
 
-def churn_target(orders: DataFrame, rfm: DataFrame, snapshot, horizon_days: int = 90) -> DataFrame:
+def churn_target(history: DataFrame, orders: DataFrame, rfm: DataFrame, snapshot, horizon_days: int = 90) -> DataFrame:
     """True when the customer orders nothing in the horizon after the snapshot.
 
-    Null when the history ends before the horizon does.
+    Null when the history, guest orders included, ends before the horizon does.
     """
     s = _date(snapshot)
     end = F.date_add(s, horizon_days)
     ahead = orders.where((F.col("order_date") > s) & (F.col("order_date") <= end)).select(
         "customer_id").distinct().withColumn("_ordered", F.lit(True))
-    data_end = orders.agg(F.max("order_date")).first()[0]
+    placed = history.groupBy("invoice_no").agg(F.to_date(F.min("invoice_date")).alias("order_date"))
+    data_end = placed.agg(F.max("order_date")).first()[0]
     known = F.lit(data_end is not None) & (F.lit(data_end).cast("date") >= end)
     return rfm.select("customer_id", "snapshot_date").join(ahead, "customer_id", "left").select(
         "customer_id",

@@ -150,6 +150,11 @@ def skip_replays(cand: DataFrame, stored_items: DataFrame) -> DataFrame:
     return fresh.drop("_g").unionByName(survivors.drop("_g", "_k", "_stored"))
 
 
+def stored_total() -> Column:
+    """Quantity times the rounded price as stored; null where it doesn't fit."""
+    return (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).try_cast("decimal(12,2)")
+
+
 def new_order_items(resolved: DataFrame, stored_items: DataFrame, built_products: DataFrame,
                     stored_products: DataFrame, replay_safe: bool = True, with_ids: bool = True) -> DataFrame:
     """Lines to insert: ids after the stored maximum, cents, totals and violations."""
@@ -164,7 +169,7 @@ def new_order_items(resolved: DataFrame, stored_items: DataFrame, built_products
         numbered = assign_dense_ids(flagged, ["sheet_no", "row_no"], "item_id", max_or_zero(stored_items, "item_id"))
     else:
         numbered = flagged.withColumn("item_id", F.lit(None).cast("bigint"))
-    total = (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).try_cast("decimal(12,2)")
+    total = stored_total()
     return numbered.select(
         "item_id",
         "order_id",

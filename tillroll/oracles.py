@@ -58,7 +58,9 @@ _RULE_PREDICATES = {
 
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL for the jobs whose result SQL can state exactly."""
-    out = {name: statement("drop_one_rule", predicate=pred) for name, pred in _RULE_PREDICATES.items()}
+    out = {name: statement("drop_one_rule", predicate=pred, lines="invoice_lines") for name, pred in _RULE_PREDICATES.items()}
+    out["drop_nonpositive_price"] = statement(
+        "drop_one_rule", predicate=_RULE_PREDICATES["drop_nonpositive_price"], lines=f"({statement('raw_typed')})")
     out.update({
         "typed_scan": statement("raw_typed"),
         "validate_columns": "SELECT * FROM invoice_lines",

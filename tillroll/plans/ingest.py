@@ -68,8 +68,7 @@ def prepare(raw: DataFrame, work_dir: str) -> Prepared:
     """Validate and clean once; write kept and rejected lines; plan the four tables.
 
     Kept and rejected lines are written by one query into one dataset partitioned
-    by outcome, so the repeat check's shuffle is computed once and shared by both
-    outputs; each output is then read back by partition pruning.
+    by outcome; each output is then read back by partition pruning.
     """
     validate_columns(raw)
     typed = typed_lines(raw)
@@ -79,7 +78,7 @@ def prepare(raw: DataFrame, work_dir: str) -> Prepared:
     both = kept.withColumn("outcome", F.lit("kept")).unionByName(
         rejected.withColumnRenamed("reject_reason", "outcome"))
     both.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    lines = spark.read.parquet(path)
+    lines = spark.read.schema(both.schema).parquet(path)  # without rows there is no file to take it from
     kept = lines.where(F.col("outcome") == "kept").drop("outcome")
     rejected = lines.where(F.col("outcome") != "kept").withColumnRenamed("outcome", "reject_reason")
     return Prepared(kept, rejected, normalize(kept))
@@ -109,7 +108,9 @@ def load_tables(wh: Warehouse, prep: Prepared, load_ts: str = DEFAULT_LOAD_TS, s
     interrupted job would.
     """
     built = prep.built
-    results: dict[str, TableLoad] = {t: TableLoad(t) for t in LOAD_ORDER}
+    offered = {t: built[t].count() for t in ["customers", "products", "orders"]}
+    offered["order_items"] = built["order_items"].where(F.col("invoice_no").isNotNull()).count()
+    results: dict[str, TableLoad] = {t: TableLoad(t, offered[t]) for t in LOAD_ORDER}
     stored_customers = wh.read("customers")
     stored_products = wh.read("products")
     stored_orders = wh.read("orders")
@@ -119,17 +120,17 @@ def load_tables(wh: Warehouse, prep: Prepared, load_ts: str = DEFAULT_LOAD_TS, s
         return results[t].status != "loaded" or stop_after == t
 
     new = loading.new_customers(built["customers"], stored_customers)
-    results["customers"], _ = load_table(wh, "customers", new, built["customers"].count(), load_ts)
+    results["customers"], _ = load_table(wh, "customers", new, offered["customers"], load_ts)
     if done("customers"):
         return list(results.values())
 
     new = loading.new_products(built["products"], stored_products)
-    results["products"], _ = load_table(wh, "products", new, built["products"].count(), load_ts)
+    results["products"], _ = load_table(wh, "products", new, offered["products"], load_ts)
     if done("products"):
         return list(results.values())
 
     new = loading.new_orders(built["orders"], stored_orders, built["customers"], stored_customers)
-    results["orders"], staged_orders = load_table(wh, "orders", new, built["orders"].count(), load_ts)
+    results["orders"], staged_orders = load_table(wh, "orders", new, offered["orders"], load_ts)
     if done("orders"):
         return list(results.values())
 
@@ -137,11 +138,11 @@ def load_tables(wh: Warehouse, prep: Prepared, load_ts: str = DEFAULT_LOAD_TS, s
     resolved = loading.resolve_order_ids(built["order_items"], imap)
     counts = resolved.agg(F.count("order_id").alias("matched"), F.count_if(F.col("order_id").isNull()).alias("orphans"))
     counts = counts.first()
-    offered, orphans = int(counts["matched"]), int(counts["orphans"])
+    matched, orphans = int(counts["matched"]), int(counts["orphans"])
     if orphans:
         log.warning("%d cleaned lines have no order and are not loaded", orphans)
     new = loading.new_order_items(resolved, stored_items, built["products"], stored_products, replay_safe)
-    results["order_items"], _ = load_table(wh, "order_items", new, offered, load_ts)
+    results["order_items"], _ = load_table(wh, "order_items", new, matched, load_ts)
     return list(results.values())
 
 

@@ -33,7 +33,7 @@ from tillroll.functions.ordering import first_non_null, latest_non_null
 from tillroll.functions.time import as_utc
 from tillroll.operators.cleaning import DUPLICATE_KEY, passes_row_rules, tidy_text
 from tillroll.operators.keys import assign_dense_ids, max_or_zero
-from tillroll.operators.loading import ITEM_GROUP
+from tillroll.operators.loading import ITEM_GROUP, stored_total
 from tillroll.schemas import TEXT_LIMITS
 from tillroll.sources.warehouse import Warehouse
 
@@ -162,7 +162,8 @@ def replay(lines: DataFrame, wh: Warehouse, load_ts: str) -> ReplayResult:
         .withColumn("_known", F.lit(True))
     cand = _written(cand.join(known_codes, "stock_code", "left").withColumn(
         "_bad", F.col("quantity").isNull() | F.col("source_price").isNull() | _too_long("order_items", "stock_code")
-        | (F.col("stock_code").isNotNull() & F.col("_known").isNull()) | F.col("unit_price").isNull()),
+        | (F.col("stock_code").isNotNull() & F.col("_known").isNull()) | F.col("unit_price").isNull()
+        | stored_total().isNull()),
         f"{work}/line_candidates")
     per_day = _written(per_day, f"{work}/line_counts")
     stored_n = _written(stored_n, f"{work}/stored_line_counts")

@@ -22,10 +22,6 @@ from tillroll.schemas import ALL_TABLES, PARTITION_COLUMNS, TABLE_COMMENTS, WARE
 
 
 class Warehouse:
-    # Upserts cluster each partition's rows into at most this many files, so a
-    # large partition is still written by several tasks.
-    FILES_PER_PARTITION = 8
-
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -150,13 +146,22 @@ class Warehouse:
         return n
 
     def reset(self, table: str) -> None:
-        """Empty the table (a new empty generation); earlier generations stay on disk."""
+        """Empty the table; earlier generations stay on disk.
+
+        The new generation holds a file without rows that declares the table's columns,
+        types and column comments.
+        """
+        declared = self.stage(self.spark.createDataFrame([], self.schema(table)).coalesce(1), table)
         if table in PARTITION_COLUMNS:
             for part, gen_dir in self._partition_dirs(table).items():
                 gen = int(gen_dir.rsplit("gen-", 1)[1]) + 1
                 self._fs.mkdirs(self._Path(self._path(table, part, f"gen-{gen:06d}")))
+            holder = self._path(table, "p=declared", "gen-000000")
+            self._fs.mkdirs(self._Path(holder))
+            if not self._fs.rename(self._Path(declared), self._Path(f"{holder}/seg-{uuid.uuid4().hex[:8]}")):
+                raise OSError(f"could not declare {table}")
             return
-        self.publish_generation(None, table)
+        self.publish_generation(declared, table)
 
     def _upsert_partitions(self, new: DataFrame, table: str, keys: list[str]) -> None:
         """Rewrite only the partitions holding new rows, each as its own new generation.
@@ -170,8 +175,8 @@ class Warehouse:
         old = self.read(table).join(touched, pcol, "left_semi").join(new.select(*keys), keys, "left_anti")
         staging = self._path(table, f"_staging-{uuid.uuid4().hex}")
         rows = old.unionByName(new).withColumn("_p", F.col(pcol).cast("string"))
-        spread = F.abs(F.xxhash64(*[F.col(k) for k in keys])) % self.FILES_PER_PARTITION
-        rows.repartition(F.col("_p"), spread).write.partitionBy("_p").parquet(staging)
+        # Rebalancing splits a large partition over as many tasks as its size asks for.
+        rows.hint("rebalance", "_p").write.partitionBy("_p").parquet(staging)
         current = self._partition_dirs(table)
         for name in self._list(staging):
             if not name.startswith("_p="):

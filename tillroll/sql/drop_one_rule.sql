@@ -1,2 +1,2 @@
 -- Raw lines with one rule applied alone; {predicate} is the rejecting condition.
-SELECT * FROM ({raw_typed}) WHERE NOT coalesce({predicate}, false)
+SELECT * FROM {lines} WHERE NOT coalesce({predicate}, false)

@@ -1,6 +1,7 @@
 """Continuous loading of arriving invoice files into the warehouse tables.
 
-Each micro-batch holds the files that arrived since the last one; its lines are
+Each micro-batch holds all files that arrived since the last one, however many, so
+that a day's files stay together; run it once a day's delivery is complete. Lines are
 grouped by arrival day and loaded day after day, in date order, with the same
 rules as a daily batch job (tillroll.plans.replay). A micro-batch replayed after
 a stop inserts nothing twice, because every table load only adds rows that are
@@ -22,11 +23,11 @@ from tillroll.streaming.sink import BatchLog
 FIRST_BATCH_SCHEMA = "customer_id string, first_batch_date date"
 
 
-def run(spark: SparkSession, source_dir: str, wh: Warehouse, out_dir: str, checkpoint_dir: str, load_ts: str,
-        files_per_trigger: int = 64) -> None:
+def run(spark: SparkSession, source_dir: str, wh: Warehouse, out_dir: str, checkpoint_dir: str,
+        load_ts: str) -> None:
     """Load every file that has arrived, resuming from the checkpoint."""
     log = BatchLog(spark, out_dir)
-    source = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    source = spark.readStream.schema(RAW_SCHEMA).parquet(source_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = replay_plan.batch_lines(batch.withColumn("unit_price", nan_to_null("unit_price")))

@@ -13,11 +13,6 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# With a single stateful operator, rows are late when older than the watermark
-# left by the previous batch (Spark otherwise lags one batch further so that
-# chained stateful operators stay consistent).
-LATE_BY_PREVIOUS_BATCH = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
 
 @contextmanager
 def start_settings(spark: SparkSession, settings: dict[str, str]):
@@ -34,9 +29,6 @@ def start_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def state_partitions(spark: SparkSession, n: int | None, extra: dict[str, str] | None = None):
+def state_partitions(spark: SparkSession, n: int | None):
     """Start a stream with ``n`` state partitions (None keeps the session setting)."""
-    settings = dict(extra or {})
-    if n is not None:
-        settings[SHUFFLE_PARTITIONS] = str(n)
-    return start_settings(spark, settings)
+    return start_settings(spark, {} if n is None else {SHUFFLE_PARTITIONS: str(n)})

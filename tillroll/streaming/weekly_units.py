@@ -1,116 +1,60 @@
 """Running weekly units per product from arriving invoice lines.
 
 Lines that pass the row rules and carry a time and a stock code count toward
-their product and Monday week. Spark's event-time watermark trails the latest
-invoice time seen by 14 days; a line older than the watermark left by the
-previous micro-batch is dropped as late (the stream has one stateful operator,
-so Spark is told not to lag a further batch), and repeated lines count once. The repeat state
-is keyed by the invoice time, so Spark evicts it as the watermark passes and the
-state stays bounded however long the stream runs.
+their product and Monday week. A line is late when its invoice time is more than
+14 days before the latest one of all earlier arrival days; late lines are
+dropped, and repeated lines count once. Spark's own watermark moves with each
+micro-batch, so what it drops depends on how files fall into batches. Here the
+stream only logs the passing lines, exactly once, and lateness follows from the
+arrival days: a running maximum over one row per day.
 """
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
 
 from tillroll.functions.numeric import nan_to_null
 from tillroll.functions.text import strip_ws
 from tillroll.functions.time import week_start
 from tillroll.operators.cleaning import DUPLICATE_KEY, passes_row_rules
 from tillroll.schemas import RAW_SCHEMA
-from tillroll.streaming.options import LATE_BY_PREVIOUS_BATCH, state_partitions
-from tillroll.streaming.sink import BatchLog
-
-# Spark treats a row at or before the watermark as late; one extra millisecond
-# makes "late" mean strictly older than 14 days before the latest time seen.
-LATE_AFTER = "14 days 1 millisecond"
-
-COUNTED_SCHEMA = "stock_code string, week_start date, quantity int"
-
-
-class _LateCounter(StreamingQueryListener):
-    """Sums rows dropped by the watermark over the progress events of one query."""
-
-    def __init__(self, query_name: str):
-        self.query_name = query_name
-        self.dropped = 0
-        self.last_batch = -1
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
-        if p.name == self.query_name:
-            self.dropped += sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
-            self.last_batch = max(self.last_batch, p.batchId)
-
-    def wait_for(self, batch_id: int, seconds: float = 60.0) -> None:
-        """Progress events arrive asynchronously; wait until the last batch's has."""
-        deadline = time.monotonic() + seconds
-        while self.last_batch < batch_id and time.monotonic() < deadline:
-            time.sleep(0.05)
-        if self.last_batch < batch_id:
-            raise TimeoutError("progress of the last batch did not arrive")
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
 
+LATE_DAYS = 14
 
-def counted_lines(lines: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
-    """Rule-passing, dated lines with a watermark and repeats removed."""
-    typed = lines.withColumn("unit_price", nan_to_null("unit_price"))
-    eligible = typed.where(passes_row_rules() & F.col("invoice_date").isNotNull() & F.col("stock_code").isNotNull())
-    timed = eligible.withColumn("_event", F.col("invoice_date").cast("timestamp")).withWatermark("_event", late_after)
-    return timed.dropDuplicates(DUPLICATE_KEY + ["_event"])
+PASSED_SCHEMA = "arrival_day date, invoice_no string, stock_code string, quantity int, unit_price double, invoice_date timestamp_ntz"
 
 
-def run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1,
-        partitions: int | None = None) -> int:
-    """Process every file that has arrived, from the checkpoint on; returns lines dropped as late.
+def run(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1000) -> None:
+    """Log the passing lines of every file that has arrived, from the checkpoint on.
 
-    Files are taken oldest first, ``files_per_trigger`` per micro-batch (one
-    arrival day per file gives one day per batch). Counted lines go to a Parquet
-    file sink, whose commit log makes each batch's output exactly-once.
+    ``files_per_trigger`` bounds a micro-batch and has no effect on the result.
     """
     source = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-    rows = counted_lines(source).select(
-        strip_ws("stock_code").alias("stock_code"), week_start("invoice_date").alias("week_start"), "quantity")
-    name = f"weekly_units_{abs(hash(checkpoint_dir)) % 10**8}"
-    counter = _LateCounter(name)
-    spark.streams.addListener(counter)
-    try:
-        with state_partitions(spark, partitions, LATE_BY_PREVIOUS_BATCH):
-            q = (rows.writeStream.queryName(name).format("parquet").outputMode("append")
-                 .option("path", f"{out_dir}/counted").option("checkpointLocation", checkpoint_dir)
-                 .trigger(availableNow=True).start())
-        q.awaitTermination()
-        if q.lastProgress is not None:
-            counter.wait_for(q.lastProgress.batchId)
-    finally:
-        spark.streams.removeListener(counter)
-    BatchLog(spark, out_dir).write(spark.createDataFrame([(counter.dropped,)], "dropped_late bigint"),
-                                   _run_id(), "late_counts")
-    return counter.dropped
+    lines = source.withColumn("unit_price", nan_to_null("unit_price"))
+    passed = lines.where(passes_row_rules() & F.col("invoice_date").isNotNull() & F.col("stock_code").isNotNull())
+    q = (passed.select(F.to_date("received_at").alias("arrival_day"), *DUPLICATE_KEY).writeStream.format("parquet")
+         .option("path", f"{out_dir}/passed").option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
-def _run_id() -> int:
-    return int(time.time() * 1000)
+def judged_lines(spark: SparkSession, out_dir: str, late_days: int = LATE_DAYS) -> DataFrame:
+    """All logged lines, with whether each came too late to count."""
+    lines = spark.read.schema(PASSED_SCHEMA).parquet(f"{out_dir}/passed")
+    # One row per arrival day. Late lines are older than the latest time and don't move it.
+    earlier = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
+    latest = lines.groupBy("arrival_day").agg(F.max("invoice_date").alias("latest"))
+    marks = latest.select("arrival_day", (F.max("latest").over(earlier) - F.make_dt_interval(days=F.lit(late_days))).alias("mark"))
+    return lines.join(marks, "arrival_day").withColumn("late", F.coalesce(F.col("invoice_date") < F.col("mark"), F.lit(False))).drop("mark")
 
 
 def weekly_units(spark: SparkSession, out_dir: str) -> DataFrame:
     """Units per (stripped stock code, week) over all counted lines so far."""
-    counted = spark.read.schema(COUNTED_SCHEMA).parquet(f"{out_dir}/counted")
-    return counted.groupBy("stock_code", "week_start").agg(F.sum("quantity").cast("bigint").alias("units_sold"))
+    counted = judged_lines(spark, out_dir).where(~F.col("late")).dropDuplicates(DUPLICATE_KEY)
+    return counted.groupBy(strip_ws("stock_code").alias("stock_code"), week_start("invoice_date").alias("week_start")).agg(
+        F.sum("quantity").cast("bigint").alias("units_sold"))
 
 
-def dropped_late(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchLog(spark, out_dir).read("late_counts", "dropped_late bigint").agg(
-        F.coalesce(F.sum("dropped_late"), F.lit(0)).alias("dropped_late"))
+def dropped_late(spark: SparkSession, out_dir: str) -> int:
+    """How many lines came too late."""
+    return judged_lines(spark, out_dir).where("late").count()
