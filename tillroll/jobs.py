@@ -695,3 +695,57 @@ def replay_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_plan.load_replay(result, wh)
     return wh.read("customers").join(firsts, "customer_id", "left").select(
         "customer_id", "country", "first_purchase", "first_batch_date")
+
+
+# -- reports ---------------------------------------------------------------------
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly median price per product next to its stored price."""
+    from tillroll.operators.demand import price_history
+
+    return price_history(kept_lines(spark, data_dir), stored_tables(spark, data_dir)["products"])
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who still order in later months."""
+    from tillroll.operators.retention import cohort_retention
+
+    return cohort_retention(MartInputs(spark, data_dir, materialize=True, label="retention").history)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs that share at least one order in a thousand, with their lift."""
+    from tillroll.operators.baskets import bought_together
+
+    return bought_together(MartInputs(spark, data_dir, materialize=True, label="baskets").history)
+
+
+def reconcile_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, extra and changed lines of stored orders against the delivered lines."""
+    from tillroll.operators.reconcile import reconcile_orders
+
+    stored = stored_tables(spark, data_dir)
+    return reconcile_orders(normalize.build_order_items(kept_lines(spark, data_dir)), stored["orders"], stored["order_items"])
+
+
+def evaluate_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast errors per product; the overall error is appended as a model run."""
+    from tillroll.operators import churn
+    from tillroll.operators.demand import forecast_errors
+
+    run_dir = new_run_dir(spark, "forecast-errors")
+    demand_forecast(spark, data_dir).write.parquet(f"{run_dir}/forecast")
+    forecast = spark.read.parquet(f"{run_dir}/forecast")
+    overall = forecast_errors(forecast).first()
+    metrics = overall.asDict() if overall else {"weeks": 0}
+    Warehouse(spark, f"{run_dir}/warehouse").append(
+        churn.run_row(spark, metrics, {"window_weeks": 8}, "demand_forecast"), "model_runs")
+    return forecast_errors(forecast, "stock_code")
+
+
+def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines of the delivered workbooks, identifiers as text."""
+    from tillroll.sources.workbook import workbook_lines
+
+    pin_utc(spark)
+    return workbook_lines(spark.read.parquet(_path(data_dir, "workbook_files")))

@@ -62,3 +62,23 @@ def backfill_weeks(history: DataFrame, cutoff: str) -> DataFrame:
     ).select("stock_code", week_start("invoice_date").alias("week_start")).where(
         F.col("week_start") < open_week).distinct()
     return weekly_demand(history).join(touched, ["stock_code", "week_start"], "left_semi")
+
+
+def forecast_errors(forecast: DataFrame, *keys: str) -> DataFrame:
+    """How far forecasts were from the units sold, per ``keys`` (none: over all products)."""
+    error = F.col("forecast_units") - F.col("units_sold")
+    inside = F.col("units_sold").between(F.col("forecast_lower"), F.col("forecast_upper")).cast("double")
+    banded = F.when(F.col("forecast_lower").isNotNull() & F.col("forecast_upper").isNotNull(), inside)
+    return forecast.where(F.col("forecast_units").isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("weeks"), F.avg(F.abs(error)).alias("mean_abs_error"), F.avg(error).alias("mean_error"),
+        F.avg(banded).alias("band_coverage"))
+
+
+def price_history(kept: DataFrame, stored_products: DataFrame) -> DataFrame:
+    """Per product and week the median line price, the stored price, and whether they differ in cents."""
+    lines = kept.where(F.col("stock_code").isNotNull() & F.col("invoice_date").isNotNull() & F.col("unit_price").isNotNull())
+    weekly = lines.groupBy("stock_code", week_start("invoice_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("lines"), F.median("unit_price").alias("median_price"))
+    stored = stored_products.select("stock_code", F.col("unit_price").alias("stored_price"))
+    return weekly.join(stored, "stock_code", "left").withColumn(
+        "repriced", F.round("median_price", 2).cast("decimal(20,2)") != F.col("stored_price"))

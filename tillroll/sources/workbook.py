@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import REQUIRED_COLUMNS
@@ -53,6 +53,7 @@ DECODED_SCHEMA = (
     "quantity string, invoice_date string, unit_price string, customer_id string, country string, "
     "received_at timestamp_ntz"
 )
+_DECODED_COLUMNS = [c.split()[0] for c in DECODED_SCHEMA.split(", ")]
 
 
 def _col_index(ref: str) -> int:
@@ -140,6 +141,11 @@ def sheet_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "name"])
 
 
+def _decoded_frame(rows: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=_DECODED_COLUMNS, dtype=object)
+    return frame.astype({"sheet_index": "int32", "row_no": "int64", "received_at": "datetime64[us]"})
+
+
 def decode_files(batches: Iterator[pd.DataFrame], chunk: int = 50_000) -> Iterator[pd.DataFrame]:
     """Decode binaryFile rows into one output row per non-empty sheet line."""
     for files in batches:
@@ -171,10 +177,10 @@ def decode_files(batches: Iterator[pd.DataFrame], chunk: int = 50_000) -> Iterat
                         rec[target] = v
                     out.append(rec)
                     if len(out) >= chunk:
-                        yield pd.DataFrame(out)
+                        yield _decoded_frame(out)
                         out = []
             if out:
-                yield pd.DataFrame(out)
+                yield _decoded_frame(out)
 
 
 def _timestamp(c):
@@ -201,16 +207,26 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     sheets = decoded.select("path", "sheet_index").distinct().withColumn(
         "sheet_no", (F.dense_rank().over(Window.orderBy("path", "sheet_index")) - 1).cast("int"))
     lines = decoded.join(sheets, ["path", "sheet_index"])
-    return lines.select(
-        F.col("row_no").cast("bigint"),
-        "sheet_no",
-        "invoice_no",
-        "stock_code",
-        "description",
+    return lines.select("row_no", "sheet_no", *_typed_values(), "received_at")
+
+
+def _typed_values() -> list[Column]:
+    return [
+        F.col("invoice_no"), F.col("stock_code"), F.col("description"),
         F.col("quantity").try_cast("double").cast("int").alias("quantity"),
         _timestamp(F.col("invoice_date")).alias("invoice_date"),
         F.col("unit_price").try_cast("double").alias("unit_price"),
-        "customer_id",
-        "country",
-        "received_at",
-    )
+        F.col("customer_id"), F.col("country"),
+    ]
+
+
+def workbook_lines(files: DataFrame) -> DataFrame:
+    """Raw invoice lines of workbooks held in a table (file_id, content).
+
+    Sheets count from 1 in tab order and rows from 1 at the header. A column that a sheet lacks is null.
+    """
+    one_each = files.select(F.col("file_id").cast("string").alias("path"), "content",
+                            F.lit(None).cast("timestamp").alias("modificationTime"))
+    decoded = one_each.repartition("path").mapInPandas(decode_files, DECODED_SCHEMA)
+    return decoded.select(F.col("path").cast("bigint").alias("file_id"), (F.col("sheet_index") + 1).alias("sheet_no"),
+                          (F.col("row_no") + 1).alias("row_no"), *_typed_values())
