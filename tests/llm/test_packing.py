@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -39,6 +40,8 @@ def test_pieces_cover_items_within_all_limits(limits, seed):
 def test_ids_are_those_of_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = {1: None, 2: "", 3: "It's  the\n\n end <|endoftext|> 12345 ", 4: "élan  vital \U0001f600\r\n\t x", 5: "word " * 9000, 6: "a" * 5000, 7: "　 \x1c y 's"}
+    rng = random.Random(6)
+    texts |= {100 + i: "".join(rng.choice([" ", " ", "\n", "\t", "\x1c", "\u00a0", "\u3000", "\x85", "a", "'s", "1", "é", ".", "'"]) for _ in range(60)) for i in range(300)}
     docs = spark.createDataFrame([(d, t, 0) for d, t in texts.items()], "doc_id long, text string, start int").repartition(2)
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True

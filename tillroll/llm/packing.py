@@ -9,14 +9,16 @@ fits well, the next one is cut, so that padding stays small.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from tillroll.llm.tables import read_table
 
@@ -26,8 +28,9 @@ END_ID = 1
 #: Room of at most so many tokens may stay as padding.
 MAX_PADDING = 16
 
-#: How the byte-level tokenizer splits text before it merges bytes.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Where the tokenizer always begins a new piece: at a space before anything but white space.
+_GAP = re.compile(r" (?=\S)")
+_WIDE = re.compile(r" (?:\s|$)")
 
 _OUT = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 _KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
@@ -91,28 +94,34 @@ def pack(tokens: np.ndarray, loss: np.ndarray, limits: tuple[int, int, int], max
 
 
 class CachedEncoder:
-    """Ids of texts; each distinct word is merged once per task."""
+    """Ids of texts; each distinct word, with the punctuation around it, is tokenized once."""
 
     def __init__(self, path: str, max_words: int = 1_000_000):
-        from tokenizers import Tokenizer
-
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.split = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
         self.max_words = max_words
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def __call__(self, text: str) -> np.ndarray:
-        words = self.split(text)
+        first, *words = _GAP.split(text) if _WIDE.search(text) else text.split(" ")
         known = self.known
         new = [w for w in set(words) if w not in known]
         if new:
             if len(known) > self.max_words:
                 known.clear()
                 new = list(set(words))
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[w] = np.array(e.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+            known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
+        return np.frombuffer(b"".join([*self._ids([first]), *map(known.__getitem__, words)]), "<u4")
+
+
+@cache
+def _encoder(path: str) -> CachedEncoder:
+    """One per Python worker, which runs many tasks."""
+    return CachedEncoder(path)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS, max_segments: int = MAX_SEGMENTS, end_id: int = END_ID) -> DataFrame:
@@ -129,7 +138,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUE
     limits = (sequence_tokens, max_segments, sequence_tokens)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = CachedEncoder(tokenizer), np.array([end_id], "<u4")
+        encode, end = _encoder(tokenizer), np.array([end_id], "<u4")
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             ids = [np.concatenate((encode(t or ""), end)) for t in batch.column(1).to_pylist()]
