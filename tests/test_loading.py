@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge_rows, one_per_rule
@@ -97,10 +98,30 @@ def test_upsert_rewrites_only_touched_partitions(spark):
     wh.upsert(change, "demand_weekly", keys)
     got = sorted((r.stock_code, str(r.week_start), r.units_sold) for r in wh.read("demand_weekly").collect())
     assert got == [("A", "2024-01-01", 1), ("A", "2024-01-08", 9), ("B", "2024-01-01", 2)]
-    gens = {p: sorted(os.listdir(os.path.join(root, "demand_weekly", p)))
-            for p in os.listdir(os.path.join(root, "demand_weekly")) if p.startswith("p=")}
-    assert gens["p=2024-01-01"] == ["gen-000001"]
-    assert gens["p=2024-01-08"] == ["gen-000001", "gen-000002"]
+    touched = [n for n in sorted(os.listdir(os.path.join(root, "demand_weekly"))) if n.startswith("data-")]
+    weeks = sorted(sorted(p for p in os.listdir(os.path.join(root, "demand_weekly", n)) if p.startswith("_p=")) for n in touched)
+    assert weeks == [["_p=2024-01-01", "_p=2024-01-08"], ["_p=2024-01-08"]]
+
+
+def test_refused_or_interrupted_upsert_changes_nothing(spark, monkeypatch):
+    wh = Warehouse(spark, new_run_dir(spark, "test-refused"))
+    week = ["DATE'2024-01-01' week_start", "1 units_sold"]
+    old = spark.range(2).selectExpr("cast(id as string) stock_code", *week)
+    keys = ["stock_code", "week_start"]
+    wh.upsert(old, "demand_weekly", keys, references={"stock_code": old})
+    before = sorted(wh.read("demand_weekly").collect())
+    with pytest.raises(ValueError, match="share a key"):
+        wh.upsert(old.unionByName(old), "demand_weekly", keys)
+    with pytest.raises(ValueError, match="does not exist"):
+        wh.upsert(spark.range(3).selectExpr("cast(id as string) stock_code", *week), "demand_weekly", keys, references={"stock_code": old})
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(Warehouse, "_publish_partitions", stop)
+        wh.upsert(old.selectExpr("stock_code", "date_add(week_start, 7 * cast(stock_code as int)) week_start", "7 units_sold"), "demand_weekly", keys)
+    assert sorted(wh.read("demand_weekly").collect()) == before
 
 
 def test_too_long_customer_fails_its_load_and_stops_the_run(spark):

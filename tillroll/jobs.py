@@ -599,6 +599,26 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("customer_features")
 
 
+def apply_churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store delivered batches of churn scores in customer_features, refusing faulty batches whole.
+
+    Returns the stored predictions; the faulty rows of refused batches are written beside them.
+    """
+    from tillroll.operators.predictions import KEY, check_predictions, stored_predictions
+
+    pin_utc(spark)
+    out = new_run_dir(spark, "predictions")
+    wh = stored_warehouse(spark, f"{out}/warehouse", data_dir)
+    customers = wh.read("customers")
+    check_predictions(spark.read.parquet(_path(data_dir, "churn_predictions")), customers).write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.where("violation is not null").write.parquet(f"{out}/violations")
+    stored_predictions(checked).write.parquet(f"{out}/stored")
+    stored = spark.read.parquet(f"{out}/stored")
+    wh.upsert(stored, "customer_features", KEY, references={"customer_id": customers})
+    return stored
+
+
 def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features at every month end of the data span."""
     from tillroll.operators.features import feature_history

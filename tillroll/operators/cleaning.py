@@ -7,16 +7,18 @@ price and time, nulls equal) keep only the first in source order. Kept lines the
 get their text tidied: outer whitespace stripped and descriptions title-cased.
 
 Each rule is one expression, so the five filters fuse into one codegen stage and
-are pushed toward the scan. The repeat check is a ``row_number() == 1`` window,
-which Spark turns into a map-side group limit, so even a group holding a large
-share of all lines is cut to one row per partition before the shuffle.
+are pushed toward the scan. Repeats are found by an aggregate over the key columns
+alone, which combines map-side, so even a group holding a large share of all lines
+is one row per partition before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip_ws, title_case
@@ -98,16 +100,37 @@ def passes_row_rules() -> Column:
     return cond
 
 
+def mark_repeats(df: DataFrame, among: DataFrame, key: Sequence[str] = DUPLICATE_KEY) -> DataFrame:
+    """Add ``_repeat``: an earlier line of ``among``, in (sheet_no, row_no) order, has the same key; nulls equal.
+
+    Only the keys of lines that do have repeats, and the position of the first one, meet the lines again.
+    """
+    position = F.struct("sheet_no", "row_no")
+    firsts = (
+        among.groupBy(*[F.col(c).alias(f"_{c}") for c in key])
+        .agg(F.min(position).alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .where(F.col("_lines") > 1)
+        .drop("_lines")
+    )
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    later = F.coalesce(position > F.col("_first"), F.lit(False))
+    return df.join(firsts, same, "left").select(*df.columns, later.alias("_repeat"))
+
+
 def first_of_repeats(df: DataFrame, key: Sequence[str] = DUPLICATE_KEY) -> DataFrame:
     """Keep the line first in (sheet_no, row_no) order of each repeat group; nulls equal."""
-    w = Window.partitionBy(*key).orderBy("sheet_no", "row_no")
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return mark_repeats(df, df, key).where(~F.col("_repeat")).drop("_repeat")
+
 
+def tidy_text(df: DataFrame, where: Column | None = None) -> DataFrame:
+    """Strip outer whitespace from ids, code, country and description; title-case the description.
 
-def tidy_text(df: DataFrame) -> DataFrame:
-    """Strip outer whitespace from ids, code, country and description; title-case the description."""
+    With ``where``, other lines stay as they are.
+    """
     cols = {c: strip_ws(c) for c in STRIPPED_COLUMNS}
     cols["description"] = title_case(strip_ws("description"))
+    if where is not None:
+        cols = {c: F.when(where, tidy).otherwise(F.col(c)) for c, tidy in cols.items()}
     return df.withColumns(cols)
 
 
@@ -117,18 +140,16 @@ def kept_lines(raw: DataFrame) -> DataFrame:
     return tidy_text(first_of_repeats(survivors))
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
-    """Every line cleaning removes, unchanged, with ``reject_reason``.
+def tag_lines(raw: DataFrame) -> DataFrame:
+    """Every line, unchanged, with its ``reject_reason``; null for the lines that cleaning keeps."""
+    marked = mark_repeats(raw, raw.where(passes_row_rules()))
+    reason = F.coalesce(row_reason(), F.when(F.col("_repeat"), F.lit("duplicate")))
+    return marked.withColumn("reject_reason", reason).drop("_repeat")
 
-    Row-rule rejects come from one narrow filter; repeats are the survivors that
-    are not the first of their group, found by an anti join on the unique row_no.
-    """
-    by_rule = raw.withColumn("reject_reason", row_reason()).where(F.col("reject_reason").isNotNull())
-    survivors = raw.where(passes_row_rules())
-    firsts = first_of_repeats(survivors).select("row_no")
-    repeats = survivors.join(firsts, "row_no", "left_anti").withColumn("reject_reason", F.lit("duplicate"))
-    cols = list(raw.columns) + ["reject_reason"]
-    return by_rule.select(*cols).unionByName(repeats.select(*cols))
+
+def rejected_lines(raw: DataFrame) -> DataFrame:
+    """Every line cleaning removes, unchanged, with ``reject_reason``."""
+    return tag_lines(raw).where(F.col("reject_reason").isNotNull())
 
 
 def clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -109,6 +109,7 @@ def oracle_queries() -> dict[str, str]:
         "check_unique": statement("duplicate_keys"),
         "check_foreign_keys": statement("dangling_references"),
         "check_not_null": statement("missing_required_values"),
+        "apply_churn_predictions": statement("stored_predictions"),
         "churn_training_set": statement("churn_training_rows", snapshot="2022-12-31"),
     })
     return out

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import loading
-from tillroll.operators.cleaning import clean
+from tillroll.operators.cleaning import tag_lines, tidy_text
 from tillroll.operators.normalize import normalize
 from tillroll.schemas import LOAD_ORDER
 from tillroll.sources.raw import typed_lines, validate_columns
@@ -67,16 +67,14 @@ class Prepared:
 def prepare(raw: DataFrame, work_dir: str) -> Prepared:
     """Validate and clean once; write kept and rejected lines; plan the four tables.
 
-    Kept and rejected lines are written by one query into one dataset partitioned
-    by outcome; each output is then read back by partition pruning.
+    Each line is tagged once and written into one dataset partitioned by outcome; each output is then read back by partition pruning.
     """
     validate_columns(raw)
-    typed = typed_lines(raw)
-    kept, rejected = clean(typed)
     spark = raw.sparkSession
     path = f"{work_dir}/lines"
-    both = kept.withColumn("outcome", F.lit("kept")).unionByName(
-        rejected.withColumnRenamed("reject_reason", "outcome"))
+    tagged = tag_lines(typed_lines(raw))
+    both = tidy_text(tagged, F.col("reject_reason").isNull()).withColumn(
+        "outcome", F.coalesce("reject_reason", F.lit("kept"))).drop("reject_reason")
     both.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     lines = spark.read.schema(both.schema).parquet(path)  # without rows there is no file to take it from
     kept = lines.where(F.col("outcome") == "kept").drop("outcome")

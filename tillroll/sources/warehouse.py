@@ -6,13 +6,15 @@ staging folder (readers skip names starting with ``_``), checks them there, and
 publishes them with one rename, so a table is either fully loaded or untouched.
 Replacing rows (upsert, reset) writes a whole new generation the same way.
 An existing stored table can serve as a table's first generation (its seed);
-seeds are only read, never changed. Tables with a partition column keep
-generations per partition value, so an upsert rewrites only the partitions it
-touches. One writer per warehouse is assumed.
+seeds are only read, never changed. A table with a partition column is a list of
+folders, one per partition value: an upsert writes new folders for the partitions
+it touches, then publishes a new list with one rename. One writer per warehouse is
+assumed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,20 +62,35 @@ class Warehouse:
             for f in schema.fields
         ])
 
+    def _versions(self, table: str) -> list[str]:
+        return [n for n in self._list(self._path(table)) if n.startswith("version-")]
+
     def _partition_dirs(self, table: str) -> dict[str, str]:
-        """Partition folder name to the folder of its newest generation."""
-        out = {}
-        for name in self._list(self._path(table)):
-            if name.startswith("p="):
-                gens = [n for n in self._list(self._path(table, name)) if n.startswith("gen-")]
-                if gens:
-                    out[name] = self._path(table, name, max(gens))
-        return out
+        """Partition value to the folder of its rows, below the table's, as last published."""
+        versions = self._versions(table)
+        if not versions:
+            return {}
+        stream = self._fs.open(self._Path(self._path(table, versions[-1])))
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish_partitions(self, table: str, dirs: dict[str, str]) -> None:
+        """Make these folders the table, with one rename."""
+        versions = self._versions(table)
+        version = int(versions[-1].removeprefix("version-")) + 1 if versions else 1
+        draft = self._Path(self._path(table, f"_version-{uuid.uuid4().hex}"))
+        stream = self._fs.create(draft)
+        try:
+            stream.write(json.dumps(dirs).encode())
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, self._Path(self._path(table, f"version-{version:09d}"))):
+            raise OSError(f"could not publish version {version} of {table}")
 
     def _read_partitioned(self, table: str) -> DataFrame:
-        paths = []
-        for gen_dir in self._partition_dirs(table).values():
-            paths += [f"{gen_dir}/{s}" for s in self._list(gen_dir) if s.startswith("seg-")]
+        paths = [self._path(table, d) for d in self._partition_dirs(table).values()]
         if not paths:
             return self.spark.createDataFrame([], self.schema(table))
         return self._conform(self.spark.read.schema(self.schema(table)).parquet(*paths), table)
@@ -153,52 +170,42 @@ class Warehouse:
         """
         declared = self.stage(self.spark.createDataFrame([], self.schema(table)).coalesce(1), table)
         if table in PARTITION_COLUMNS:
-            for part, gen_dir in self._partition_dirs(table).items():
-                gen = int(gen_dir.rsplit("gen-", 1)[1]) + 1
-                self._fs.mkdirs(self._Path(self._path(table, part, f"gen-{gen:06d}")))
-            holder = self._path(table, "p=declared", "gen-000000")
-            self._fs.mkdirs(self._Path(holder))
-            if not self._fs.rename(self._Path(declared), self._Path(f"{holder}/seg-{uuid.uuid4().hex[:8]}")):
+            folder = f"data-{uuid.uuid4().hex}"
+            if not self._fs.rename(self._Path(declared), self._Path(self._path(table, folder))):
                 raise OSError(f"could not declare {table}")
+            self._publish_partitions(table, {"declared": folder})
             return
         self.publish_generation(declared, table)
 
     def _upsert_partitions(self, new: DataFrame, table: str, keys: list[str]) -> None:
-        """Rewrite only the partitions holding new rows, each as its own new generation.
-
-        The touched partitions are written by one Spark job into a staging folder
-        split by partition value; each value's folder is then published as the
-        next generation of that partition with one rename.
-        """
+        """Rewrite only the partitions holding new rows; all of them change at once."""
         pcol = PARTITION_COLUMNS[table]
         touched = new.select(pcol).distinct()
         old = self.read(table).join(touched, pcol, "left_semi").join(new.select(*keys), keys, "left_anti")
-        staging = self._path(table, f"_staging-{uuid.uuid4().hex}")
+        folder = f"data-{uuid.uuid4().hex}"
         rows = old.unionByName(new).withColumn("_p", F.col(pcol).cast("string"))
         # Rebalancing splits a large partition over as many tasks as its size asks for.
-        rows.hint("rebalance", "_p").write.partitionBy("_p").parquet(staging)
-        current = self._partition_dirs(table)
-        for name in self._list(staging):
-            if not name.startswith("_p="):
-                continue
-            part = "p=" + name[3:]
-            gen = int(current[part].rsplit("gen-", 1)[1]) + 1 if part in current else 1
-            target = self._path(table, part)
-            self._fs.mkdirs(self._Path(target))
-            holder = f"{target}/_gen-{uuid.uuid4().hex}"
-            self._fs.mkdirs(self._Path(holder))
-            if not self._fs.rename(self._Path(f"{staging}/{name}"), self._Path(f"{holder}/seg-000000")):
-                raise OSError(f"could not stage partition {part} of {table}")
-            if not self._fs.rename(self._Path(holder), self._Path(f"{target}/gen-{gen:06d}")):
-                raise OSError(f"could not publish partition {part} of {table}")
-
-    def upsert(self, df: DataFrame, table: str, keys: list[str]) -> int:
-        """Replace rows with the same key and add the rest; one row per key afterwards."""
-        new = self._conform(df, table)
+        rows.hint("rebalance", "_p").write.partitionBy("_p").parquet(self._path(table, folder))
+        written = {n.removeprefix("_p="): f"{folder}/{n}" for n in self._list(self._path(table, folder)) if n.startswith("_p=")}
+        self._publish_partitions(table, self._partition_dirs(table) | written)
+
+    def upsert(self, df: DataFrame, table: str, keys: list[str], references: dict[str, DataFrame] | None = None) -> int:
+        """Replace rows with the same key and add the rest; one row per key afterwards.
+
+        Rows with a null in their key never conflict. ``references`` gives, by column, a table
+        with a column of that name that must hold every value which is not null. New rows that
+        share a key or refer to nothing raise ValueError, and the table stays as it was.
+        """
+        new = self.read_staged(self.stage(self._conform(df, table), table), self.schema(table))
+        if not new.dropna(subset=keys).groupBy(*keys).count().where("count > 1").isEmpty():
+            raise ValueError(f"new rows of {table} share a key ({', '.join(keys)})")
+        for column, known in (references or {}).items():
+            if not new.select(column).dropna().distinct().join(known.select(column), column, "left_anti").isEmpty():
+                raise ValueError(f"new rows of {table} have a {column} that does not exist")
         if table in PARTITION_COLUMNS:
             self._upsert_partitions(new, table, keys)
             return self.read(table).count()
-        kept = self.read(table).join(new.select(*keys).distinct(), keys, "left_anti")
+        kept = self.read(table).join(new.select(*keys), keys, "left_anti")
         staged = self.stage(kept.unionByName(new), table)
         self.publish_generation(staged, table)
         return self.read(table).count()
