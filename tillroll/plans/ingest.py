@@ -72,7 +72,8 @@ def prepare(raw: DataFrame, work_dir: str) -> Prepared:
     validate_columns(raw)
     spark = raw.sparkSession
     path = f"{work_dir}/lines"
-    tagged = tag_lines(typed_lines(raw))
+    # An export file that can't be split arrives in one task; the text work and the files are dealt evenly.
+    tagged = tag_lines(typed_lines(raw)).hint("rebalance")
     both = tidy_text(tagged, F.col("reject_reason").isNull()).withColumn(
         "outcome", F.coalesce("reject_reason", F.lit("kept"))).drop("reject_reason")
     both.write.mode("errorifexists").partitionBy("outcome").parquet(path)
