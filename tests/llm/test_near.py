@@ -2,9 +2,9 @@ import random
 
 import numpy as np
 
-from tillroll.llm import embedding_dedup
+from tillroll.llm import embedding_dedup, near_dedup
 from tillroll.llm.embedding_dedup import near_vectors
-from tillroll.llm.near_dedup import Draws, near_duplicates, similarity
+from tillroll.llm.near_dedup import Draws, near_duplicates, similarity, weighted_shingles, word_frequencies
 
 
 def groups(pairs, nodes):
@@ -69,3 +69,20 @@ def test_edited_copies_are_grouped_and_others_left_alone(spark):
     assert {r.doc_id: r.group_id for r in got} == origin
     assert all(r.kept == (r.doc_id == r.group_id) for r in got)
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_TILE_ROWS", 20)
+    rng = random.Random(5)
+    vocab = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7))) for _ in range(2000)]
+    texts = [[rng.choice(vocab) for _ in range(200)] for _ in range(3)]
+    for _ in range(150):  # copies of copies drift away from the first text
+        copy = list(rng.choice(texts))
+        for _ in range(rng.randint(2, 5)):
+            copy[rng.randrange(len(copy))] = rng.choice(vocab)
+        texts.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    known = word_frequencies(docs)
+    own = [weighted_shingles(np.frombuffer(" ".join(t).encode(), np.uint8), known) for t in texts]
+    pairs = [(i, j) for i in range(len(own)) for j in range(i) if similarity(own[i], own[j]) >= 0.8]
+    assert {r.doc_id: r.group_id for r in near_duplicates(docs).collect()} == groups(pairs, range(len(texts)))

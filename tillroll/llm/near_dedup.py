@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,13 @@ RAREST = 1000
 #: Shingles that are hashed at once.
 _CHUNK = 4096
 
+#: Documents of a bucket that are compared in one task; larger buckets are split into tiles of
+#: pairs of parts.
+_TILE_ROWS = 500
+
+#: Sums of weights by which most pairs are told apart without looking at their shingles.
+_FOLDS = 1024
+
 
 class Draws:
     """Random numbers of consistent weighted sampling, by hash function and 16 bits of the shingle."""
@@ -101,13 +109,56 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
+def links_across(members: DataFrame, docs: DataFrame, known: Broadcast, min_similarity: float) -> DataFrame:
+    """Links (a, b) between groups that share a bucket.
+
+    members: band, value, first_id and group_id of each class in each bucket. Buckets of one group
+    have nothing left to find. In the others all members of different groups are compared; groups
+    that get linked count as one from then on.
+    """
+    bucket = ["band", "value"]
+    several = members.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n"), F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
+    several = written(several.select(*bucket, F.ceil(F.col("n") / _TILE_ROWS).cast("int").alias("parts")), "open-buckets")
+    tiles = (
+        members.join(several, bucket)
+        .withColumn("part", F.pmod(F.xxhash64("first_id"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(*bucket, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "first_id", "group_id")
+    )
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        ids, part = table.column("first_id").to_numpy(), table.column("part").to_numpy()
+        group = table.column("group_id").to_numpy().copy()
+        own = [weighted_shingles(t, known.value) for b in table.to_batches() for t in byte_arrays(b.column("text"))]
+        total = np.array([weights.sum() for _, weights in own])
+        folded = np.array([np.bincount((s % np.uint64(_FOLDS)).astype(np.int64), w, _FOLDS) for s, w in own], np.float32)
+        across = key[2] != key[3]
+        found = []
+        for i in range(len(ids)):
+            differ = group[i + 1 :] != group[i]
+            if across:
+                differ &= part[i + 1 :] != part[i]
+            rest = i + 1 + np.flatnonzero(differ)
+            # Sums over shingles share at least as much weight as the shingles do.
+            most = np.minimum(folded[i], folded[rest]).sum(1) * 1.001
+            for j in rest[most * (1 + min_similarity) >= min_similarity * (total[i] + total[rest])]:
+                if group[i] != group[j] and similarity(own[i], own[j]) >= min_similarity:
+                    found.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T), names=["a", "b"])
+
+    texts = tiles.join(docs, F.col("first_id") == F.col("doc_id")).drop("doc_id")
+    return texts.groupBy(*bucket, "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Groups of documents (doc_id, text) that are linked by a similarity of ``min_similarity`` or more.
 
     Documents with the same shingles are one class from the start. In each bucket of a band, all
-    classes are compared with the bucket's smallest class and with two drawn by hash, so that a
-    bucket with very many classes stays linear. Null texts and texts without words are like no
-    other. doc_id is not null and occurs once.
+    classes are compared with the bucket's smallest class and with two drawn by hash; where that
+    leaves several groups in a bucket, these are compared with each other. So every link between
+    documents that share a bucket counts. Null texts and texts without words are like no other.
+    doc_id is not null and occurs once.
 
     Returns doc_id, group_id (smallest doc_id of the group) and kept (whether that is its own).
     """
@@ -151,7 +202,10 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, ban
 
     both = pairs.join(texts.selectExpr("doc_id a", "text text_a"), "a").join(texts.selectExpr("doc_id b", "text text_b"), "b")
     links = both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
-    groups = connected_components(links)
+    joined = connected_components(links)
+    members = placed.join(joined, F.col("first_id") == F.col("node"), "left").select("band", "value", "first_id", F.coalesce("component", "first_id").alias("group_id"))
+    more = links_across(members, docs, known, min_similarity)
+    groups = connected_components(joined.selectExpr("node a", "component b").unionByName(more))
     groups = classes.join(groups, F.col("first_id") == F.col("node"), "left").select("content", F.coalesce("component", "first_id").alias("group_id"))
     return (
         signed.select("doc_id", "content")
