@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, ban
     links = both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
     joined = connected_components(links)
     members = placed.join(joined, F.col("first_id") == F.col("node"), "left").select("band", "value", "first_id", F.coalesce("component", "first_id").alias("group_id"))
-    more = links_across(members, docs, known, min_similarity)
+    more = links_across(members, texts, known, min_similarity)
     groups = connected_components(joined.selectExpr("node a", "component b").unionByName(more))
     groups = classes.join(groups, F.col("first_id") == F.col("node"), "left").select("content", F.coalesce("component", "first_id").alias("group_id"))
     return (
