@@ -30,7 +30,7 @@ BANDS, ROWS = 12, 4
 RAREST = 1000
 
 #: Shingles that are hashed at once.
-_CHUNK = 4096
+_CHUNK = 1024
 
 #: Documents of a bucket that are compared in one task; larger buckets are split into tiles of
 #: pairs of parts.
@@ -47,8 +47,10 @@ class Draws:
         rng = np.random.default_rng(seed)
         self.turn = rng.integers(1, 2**62, (count, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.rate = rng.gamma(2, 1, 1 << 16).astype(np.float32)
-        self.cost = np.log(rng.gamma(2, 1, 1 << 16)).astype(np.float32)
+        cost = np.log(rng.gamma(2, 1, 1 << 16)).astype(np.float32)
         self.shift = rng.random(1 << 16, np.float32)
+        self.inverse = 1 / self.rate
+        self.base = cost + self.rate * (self.shift - 1)
 
     def __call__(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One fingerprint of (shingle, weight level) per hash function."""
@@ -56,10 +58,15 @@ class Draws:
         logs = np.log(weights).astype(np.float32)
         for at in range(0, len(shingles), _CHUNK):
             own = shingles[at : at + _CHUNK]
-            at_random = ((own * self.turn) >> np.uint64(48)).astype(np.int32)
-            rate, shift = self.rate.take(at_random), self.shift.take(at_random)
-            level = np.floor(logs[at : at + _CHUNK] / rate + shift)
-            value = self.cost.take(at_random) - rate * (level - shift + 1)
+            place = own * self.turn
+            place >>= np.uint64(48)
+            place = place.view(np.int64)
+            level = self.inverse.take(place, mode="clip")  # always in range; clip is the faster mode
+            level *= logs[at : at + _CHUNK]
+            level += self.shift.take(place, mode="clip")
+            np.floor(level, out=level)
+            value = self.base.take(place, mode="clip")
+            value -= self.rate.take(place, mode="clip") * level
             best = value.argmin(1)
             rows = np.arange(len(best))
             lows.append(value[rows, best])
