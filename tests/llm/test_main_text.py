@@ -18,6 +18,26 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE) == "A&B title\nFirst line été.\nSecond line with a link.\none\ntwo\nGo."
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'div class="elementor-widget"', 'form id="aspnetForm"', 'form class="search"><div id="widget"'])
+def test_wrappers_of_the_whole_page_keep_its_text(wrapper):
+    ends = "".join(f"</{w}>" for w in ("div", "form") if w in wrapper)
+    around = f"<body><{wrapper}><nav><a href=/>Home</a></nav>%s<div class=sidebar><p>More stories you may like to read.</p></div>{ends}"
+    text = "<header><h1>Title of it</h1></header>" + "<p>A sentence that belongs to the article.</p>" * 3
+    comments = "<section class=comments><article><p>" + "I liked this article very much. " * 20 + "</p></article></section>"
+    whole = "\n".join(["Title of it"] + ["A sentence that belongs to the article."] * 3)
+    assert main_text(around % f"<article>{text}</article>{comments}") == whole
+    assert main_text(around % f"<main>{text}</main>{comments}") == whole
+    assert main_text(around % text.replace("header>", "div>")) == whole
+
+
+def test_asides_stay_out_though_they_hold_articles_or_most_text():
+    post = "<div><p>A short post, but all that this page is about. It has two sentences.</p></div>"
+    teaser = "<div class=related><article><p>Read this one too.</p></article></div>"
+    comments = "<div class=comments>" + "<p>I liked this post very much.</p>" * 12 + "</div>"
+    assert main_text(f"<article>{post}</article>" + comments * 20) == main_text(post)
+    assert main_text(post + teaser + comments) == "A short post, but all that this page is about. It has two sentences."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):

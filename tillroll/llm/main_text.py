@@ -3,7 +3,8 @@
 A page is a row of text blocks. A classifier gives each block log odds of being content,
 from its elements, their class names and its text. The odds become capacities to two
 terminals, and neighbours, near in the page and in its element tree, are tied by smoothness
-edges. The minimum cut splits content from the rest: a doubtful block goes with its
+edges. A form or a telling class name speaks against the text inside, unless the element
+wraps what the page is about. The minimum cut splits content from the rest: a doubtful block goes with its
 neighbours, a clear one by itself.
 """
 
@@ -35,6 +36,9 @@ NAMES = {
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 
+#: Odds from which a block counts as content by itself when wrappers are judged.
+CLEAR_ODDS = 1
+
 #: What neighbouring blocks pay to be split: for following each other, and for one parent element.
 NEXT_TIE, PARENT_TIE = 0.5, 0.5
 
@@ -59,6 +63,8 @@ class Block:
     text: str
     odds: float
     parent: int
+    aside: int = 0
+    core: int = 0
 
 
 @dataclass
@@ -67,6 +73,26 @@ class _Open:
     odds: float
     silent: bool
     number: int
+    aside: int = 0
+    core: int = 0
+
+
+@dataclass
+class _Aside:
+    """An element whose kind or name speaks against its text; outer is the next one around it."""
+
+    outer: int
+    odds: float
+    depth: int
+
+
+@dataclass
+class _Core:
+    """An article or main element; outer is the next one around it."""
+
+    name: str
+    outer: int
+    aside: int
 
 
 @dataclass
@@ -75,30 +101,86 @@ class _Reader:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     links: int = 0
+    asides: list[_Aside] = field(default_factory=lambda: [_Aside(0, 0.0, 0)])
+    cores: list[_Core] = field(default_factory=lambda: [_Core("", 0, 0)])
 
     def end_block(self, at: _Open) -> None:
         text = " ".join(unescape("".join(self.parts)).split())
         if text:
             share = min(1.0, self.linked / len(text))
             odds = at.odds - 3 * share + min(len(text), 200) / 200 + (0.5 if text[-1] in ".!?…\"'”»" else 0) - 0.5
-            self.blocks.append(Block(text, odds, at.number))
+            self.blocks.append(Block(text, odds, at.number, at.aside, at.core))
         self.parts, self.linked = [], 0
 
 
-def _opened(name: str, attributes: str, outer: _Open, number: int) -> _Open:
-    odds, silent = ELEMENT_ODDS.get(name, 0.0), outer.silent or name in SILENT
-    if name == "header" and outer.odds > 2:
-        odds = 0.0  # the heading of an article
-    if attributes:
-        for key, value in _NAMED.findall(attributes):
-            key, value = key.lower(), value.strip("\"'").lower()
-            if key == "style":
-                silent |= "display:none" in value.replace(" ", "")
-            elif key in ("hidden", "aria-hidden"):
-                silent |= key == "hidden" or value == "true"
-            elif name not in ("body", "html", "article", "main") and not NAMES.isdisjoint(_WORDS.findall(value)):
-                odds += NAME_ODDS
-    return _Open(name, outer.odds + odds, silent, number)
+    def open(self, name: str, attributes: str, outer: _Open, number: int) -> _Open:
+        odds, silent = ELEMENT_ODDS.get(name, 0.0), outer.silent or name in SILENT
+        against = 0.0
+        if name == "form":
+            odds, against = 0.0, odds
+        if name == "header" and outer.odds > 2:
+            odds = 0.0  # the heading of an article
+        if attributes:
+            for key, value in _NAMED.findall(attributes):
+                key, value = key.lower(), value.strip("\"'").lower()
+                if key == "style":
+                    silent |= "display:none" in value.replace(" ", "")
+                elif key in ("hidden", "aria-hidden"):
+                    silent |= key == "hidden" or value == "true"
+                elif name not in ("body", "html", "article", "main") and not NAMES.isdisjoint(_WORDS.findall(value)):
+                    against += NAME_ODDS
+        opened = _Open(name, outer.odds + odds, silent, number, outer.aside, outer.core)
+        if against:
+            self.asides.append(_Aside(outer.aside, against, self.asides[outer.aside].depth + 1))
+            opened.aside = len(self.asides) - 1
+        if name in ("article", "main"):
+            self.cores.append(_Core(name, outer.core, outer.aside))
+            opened.core = len(self.cores) - 1
+        return opened
+
+    def judge_asides(self) -> None:
+        """Let asides count against their blocks, except those that wrap what the page is about: its
+        main element, its article, or nearly all of its text."""
+        if len(self.asides) == 1:
+            return
+        held, clear, sizes = [0] * len(self.asides), [0] * len(self.asides), [0] * len(self.cores)
+        for b in self.blocks:
+            held[b.aside] += len(b.text)
+            clear[b.aside] += len(b.text) * (b.odds >= CLEAR_ODDS)
+            sizes[b.core] += len(b.text)
+        for k in range(len(held) - 1, 0, -1):
+            held[self.asides[k].outer] += held[k]
+        for k in range(len(sizes) - 1, 0, -1):
+            sizes[self.cores[k].outer] += sizes[k]
+
+        def best(cores: list[int]) -> int:
+            # Comments and teasers can be articles too; they lie in more asides or are shorter.
+            return min(cores, key=lambda k: (self.asides[self.cores[k].aside].depth, -sizes[k]), default=0)
+
+        def around(core: int) -> set[int]:
+            found, at = set(), self.cores[core].aside
+            while at:
+                found.add(at)
+                at = self.asides[at].outer
+            return found
+
+        shown = [k for k in range(1, len(sizes)) if sizes[k]]
+        main = best([k for k in shown if self.cores[k].name == "main"])
+        within = {main}
+        for k in shown:
+            if self.cores[k].outer in within or not main:
+                within.add(k)
+        article = best([k for k in shown if k in within and self.cores[k].name == "article"])
+        around_main, around_article, core = around(main), around(article), self.cores[main or article].aside
+
+        against, wraps, outside = [0.0] * len(held), [True] + [False] * (len(held) - 1), clear[0]
+        for k, aside in enumerate(self.asides[1:], 1):
+            most = 2 * held[k] > held[0] and held[k] > 10 * outside and not ((main or article) and wraps[core])
+            wraps[k] = wraps[aside.outer] and (k in around_main or k in around_article and sizes[article] >= outside or most)
+            against[k] = against[aside.outer] + (0.0 if wraps[k] else aside.odds)
+            outside += clear[k] * wraps[k]
+        for b in self.blocks:
+            b.odds += against[b.aside]
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -141,11 +223,12 @@ def text_blocks(html: str) -> list[Block]:
         if name in _VOID or tag[3].endswith("/") and name in ("svg", "path"):
             continue
         number += 1
-        stack.append(_opened(name, tag[3], stack[-1], number))
+        stack.append(reader.open(name, tag[3], stack[-1], number))
         if name in _RAW:
             end = re.compile(f"</{name}", re.I).search(html, at)
             at = end.start() if end else size
     reader.end_block(stack[-1])
+    reader.judge_asides()
     return reader.blocks
 
 
