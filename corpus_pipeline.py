@@ -18,8 +18,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language (null texts and texts without letters); fill in missing languages."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents in no language (null texts and texts without letters); fill in missing languages.
+
+    They stay missing where no document has a label to learn from."""
+    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred").isNull() | (F.col("lang_pred") != UNKNOWN))
     return docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

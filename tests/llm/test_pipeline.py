@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tillroll.llm.tables import written
 
@@ -13,6 +15,18 @@ def test_stages_take_effect(spark, data_root):
     assert docs.where("text is null").count() == 0
 
 
+def test_documents_stay_when_no_language_is_known(spark, data_root):
+    rows = [(1, "Some words.", None, "a", 11), (2, "12 -- 5!", None, "a", 8), (3, None, None, "b", None), (4, "щ", None, "b", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    left = corpus_pipeline.known_language(spark, docs, data_root).collect()
+    assert sorted((r.doc_id, r.lang) for r in left) == [(1, None), (4, None)]
+
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = written(stage(spark, docs, data_root), name)
+        assert docs.count() > 100
+
+
 def test_run_packs_what_is_left(spark, data_root):
     rows = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert rows.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0

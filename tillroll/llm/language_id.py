@@ -143,7 +143,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns doc_id, lang_pred and score: by what share the best language needs fewer phrases
     than the second (1 if there is no second). Null texts, and texts without any letter, are
-    ``und`` with score 0. Ties go to the first language by name.
+    ``und`` with score 0. Ties go to the first language by name. A model without languages leaves
+    lang_pred null, with score 0, where there are letters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -153,7 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for start in range(0, whole.num_rows, _BATCH):
                 batch = whole.slice(start, _BATCH)
                 texts = [t if t and any(map(str.isalpha, t)) else None for t in batch.column(1).to_pylist()]
-                names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+                names, scores = [None if t else UNKNOWN for t in texts], np.zeros(len(texts))
                 some = [i for i, t in enumerate(texts) if t]
                 if some and model.languages:
                     rates = model.phrases([_letters(texts[i]) for i in some])
@@ -171,4 +172,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the labels of the others."""
     docs = read_table(spark, data_dir, "documents")
     found = identify_languages(docs, learn_languages(docs))
-    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.coalesce("lang_pred", F.lit(UNKNOWN)).alias("lang_pred"), "score")
