@@ -38,6 +38,18 @@ def test_probabilities_of_different_texts_add_up_to_one_at_most(spark):
     assert 0.5 < sum(10**r.score for r in scores) <= 1
 
 
+def test_order_of_rare_words_is_learned(spark):
+    # Made-up words with one ending, so that all are in one class.
+    names = [f"{a}{b}xx" for a in "bcdfghklmn" for b in "aeiouwyzpq"]
+    common = " ".join(f"w{i}" for i in range(64))
+    learned = [(i, common) for i in range(100)] + [(100 + i, f"{names[i % 100]} {names[(i + 1) % 100]} {names[(i + 2) % 100]}") for i in range(1000)]
+    docs = spark.createDataFrame([*learned, (2000, " ".join(names[3:6])), (2001, " ".join(names[k] for k in (4, 3, 5))), (2002, f"{names[3]} new {names[5]}"), (2003, f"{names[3]} new {names[9]}")], "doc_id long, text string")
+    for block_chars in (10**6, 5000):
+        score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 2000, block_chars).where("doc_id >= 2000").collect()}
+        assert score[2000] > score[2001] + 0.5
+        assert score[2002] > score[2003] + 0.1
+
+
 def test_nothing_to_learn_or_score(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {r.n_known for r in score_texts(docs, F.lit(False)).collect()} == {0}

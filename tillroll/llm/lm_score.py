@@ -5,6 +5,10 @@ word within its class. Frequent words are classes of their own; the others are c
 their last letters. A softmax over classes has weights for the previous class, the one
 before (a skip feature) and a hash of both. It is trained on the counts of the whole corpus
 by gradient steps that Spark adds up over the contexts, and texts are scored in batches.
+
+What follows single words is learned from hashed pairs of words, neighbours and words with one
+between them. Their number grows with the corpus. The more often a word was seen, the more its
+pairs count against the classes.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import read_table, written
-from tillroll.llm.textarrays import byte_arrays, lowered, word_bounds, word_ranks
+from tillroll.llm.textarrays import byte_arrays, lowered, pair, word_bounds, word_ranks
 
 #: Classes: frequent words, word endings, and the end of a text.
 OWN, ENDINGS = 64, 64
@@ -28,6 +33,9 @@ CLASSES = END_CLASS + 1
 PAIRS = 4096
 STEPS = 12
 
+#: The classes' prediction weighs as much as so many sightings of the word before.
+PRIOR = 100
+
 #: Characters of text that a task holds at once.
 BLOCK_CHARS = 8_000_000
 
@@ -57,6 +65,24 @@ def _classes(words: np.ndarray, endings: np.ndarray, own: np.ndarray) -> np.ndar
     return np.where(own[at] == words, at, endings)
 
 
+def _word_pairs(words: np.ndarray, parts: int) -> np.ndarray:
+    """Of each token, its pair with the word before, then of each its pair with the one before that.
+    The upper half of a number is one of ``parts``, the lower half a slot in it."""
+    before = np.concatenate(([END_WORD + np.uint64(1), END_WORD], words[:-1]))
+    pairs = np.concatenate((pair(before[1:], words), pair(~before[:-1], words)))
+    return (pairs >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | pairs & np.uint64(0xFFFFFFFF)
+
+
+def _add_up(key: tuple, table: pa.Table) -> pa.Table:
+    """For each block's slots of one part, how often all blocks together saw them."""
+    slots = table.column("slots").combine_chunks()
+    _, place = np.unique(pc.list_flatten(slots).to_numpy(zero_copy_only=False), return_inverse=True)
+    seen = np.bincount(place, pc.list_flatten(table.column("seen")).to_numpy())[place].astype(np.int64)
+    ends = np.cumsum(np.append(0, pc.list_value_length(slots).to_numpy(zero_copy_only=False)))
+    totals = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(seen))
+    return pa.table([table.column("block"), table.column("part"), totals], names=["block", "part", "totals"])
+
+
 def _contexts(classes: np.ndarray) -> np.ndarray:
     """Of each token: the previous class and the one before that, as one number."""
     before = np.concatenate(([END_CLASS, END_CLASS], classes[:-1]))
@@ -124,32 +150,60 @@ def score_texts(docs: DataFrame, learn_from: Column, block_chars: int = BLOCK_CH
 
     A-Z are lowered; tokens are the words between ASCII white space and one end per text. Null
     texts have no words. doc_id is not null and occurs once. A word's count comes from all
-    learned texts; blocks of texts look up the counts of their own words, so no task and no
+    learned texts; blocks of texts look up the counts of their own words and pairs of words, so no task and no
     broadcast holds the vocabulary.
 
     Returns doc_id, n_tokens, n_known (tokens that were learned), train_tokens, base_score (words
-    by their count plus one, all unseen words as one) and score (the class model; unseen words
-    of a class count as one).
+    by their count plus one, all unseen words as one) and score (the class model, where unseen words
+    of a class count as one, corrected by pairs of words).
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn_from, F.lit(False)).alias("learn"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(chars // block_chars + 1)).cast("int"))
+    parts = chars // block_chars + 1
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
 
     def count_words(key: tuple, table: pa.Table) -> pa.Table:
-        words, endings, learned = [], [], []
+        words, endings, learned, last, pairs = [], [], [], [], []
         for batch in table.to_batches():
             for text, learn in zip(byte_arrays(batch.column("text")), batch.column("learn").to_pylist(), strict=True):
                 w, e = _tokens(text)
                 words.append(w)
                 endings.append(e.astype(np.int16))
                 learned.append(np.full(len(w), learn))
+                last.append(np.arange(len(w)) == max(len(w) - 2, 0) if learn else np.zeros(len(w), bool))
+                pairs.append(_word_pairs(w, parts))
         word, first, inverse = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
         n = np.bincount(inverse, np.concatenate(learned)).astype(np.int64)
-        return pa.table([np.full(len(word), key[0].as_py(), np.int32), word.view(np.int64), np.concatenate(endings)[first].astype(np.int32), n], names=["block", "word", "ending", "n"])
-
-    found = written(blocks.groupBy("block").applyInArrow(count_words, "block int, word long, ending int, n long"), "block-words")
-    vocabulary = written(found.groupBy("word").agg(F.any_value("ending").alias("ending"), F.sum("n").alias("n")).where("n > 0"), "vocabulary")
+        n_last = np.bincount(inverse, np.concatenate(last)).astype(np.int64)
+        slot, inverse = np.unique(np.concatenate(pairs), return_inverse=True)
+        seen = np.bincount(inverse, np.concatenate([np.tile(k, 2) for k in learned])).astype(np.int32)
+        part, starts = np.unique(slot >> np.uint64(32), return_index=True)
+        ends = pa.array(np.append(starts, len(slot)), pa.int32())
+        slots = pa.ListArray.from_arrays(ends, pa.array(slot.astype(np.uint32).view(np.int32)))
+        seen = pa.ListArray.from_arrays(ends, pa.array(seen))
+
+        def column(of_words: np.ndarray | None, of_parts: pa.Array | None, kind: pa.DataType) -> pa.ChunkedArray:
+            return pa.chunked_array([pa.nulls(len(word), kind) if of_words is None else pa.array(of_words, kind), pa.nulls(len(part), kind) if of_parts is None else of_parts])
+
+        return pa.table(
+            {
+                "block": pa.array(np.full(len(word) + len(part), key[0].as_py(), np.int32)),
+                "word": column(word.view(np.int64), None, pa.int64()),
+                "ending": column(np.concatenate(endings)[first].astype(np.int32), None, pa.int32()),
+                "n": column(n, None, pa.int64()),
+                "n_last": column(n_last, None, pa.int64()),
+                "part": column(None, pa.array(part.astype(np.int32)), pa.int32()),
+                "slots": column(None, slots, slots.type),
+                "seen": column(None, seen, seen.type),
+            }
+        )
+
+    counted = blocks.groupBy("block").applyInArrow(count_words, "block int, word long, ending int, n long, n_last long, part int, slots array<int>, seen array<int>")
+    counted = written(counted, "block-words")
+    found = counted.where("part is null")
+    sums = [F.any_value("ending").alias("ending"), F.sum("n").alias("n"), F.sum("n_last").alias("n_last")]
+    vocabulary = written(found.groupBy("word").agg(*sums).where("n > 0"), "vocabulary")
     frequent = vocabulary.where(F.col("ending") != END_CLASS).orderBy(F.desc("n"), "word").limit(OWN).select("word", "n").collect()
     own = np.sort(np.array([r.word for r in frequent], np.int64).view(np.uint64))
     tokens, types = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -178,26 +232,42 @@ def score_texts(docs: DataFrame, learn_from: Column, block_chars: int = BLOCK_CH
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         model = shared.value
+        totals = known.filter(pc.is_valid(known.column("part"))).sort_by("part").column("totals")
+        totals = pc.list_flatten(totals).to_numpy()
+        known = known.filter(pc.is_null(known.column("part")))
         word = known.column("word").to_numpy().view(np.uint64)
         order = np.argsort(word)
-        word, n = np.append(word[order], np.uint64(2**64 - 1)), np.append(known.column("n").to_numpy()[order], 0)
-        out = []
-        for batch in texts.to_batches():
-            for doc, text in zip(batch.column("doc_id").to_pylist(), byte_arrays(batch.column("text")), strict=True):
-                w, endings = _tokens(text)
-                at = np.searchsorted(word, w)
-                count = np.where(word[at] == w, n[at], 0)
-                classes = _classes(w, endings, model.own)
-                gain = np.log10(count + 1.0)
-                base = float(gain.sum() - len(w) * smallest)
-                within = np.where(classes == END_CLASS, 0.0, gain - model.log_mass[classes])
-                own_score = float((model.log_class[_contexts(classes), classes] + within).sum())
-                out.append((doc, len(w), int((count > 0).sum()), tokens, base, own_score))
+        word = np.append(word[order], np.uint64(2**64 - 1))
+        n, n_last = (np.append(known.column(c).to_numpy()[order], 0) for c in ("n", "n_last"))
+        tokens_of = [(doc, *_tokens(text)) for b in texts.to_batches() for doc, text in zip(b.column("doc_id").to_pylist(), byte_arrays(b.column("text")), strict=True)]
+        pairs = np.concatenate([np.empty(0, np.uint64), *(_word_pairs(w, parts) for _, w, _ in tokens_of)])
+        seen = totals[np.unique(pairs, return_inverse=True)[1]]
+        out, start = [], 0
+        for doc, w, endings in tokens_of:
+            at = np.searchsorted(word, w)
+            there = word[at] == w
+            count = np.where(there, n[at], 0)
+            classes = _classes(w, endings, model.own)
+            gain = np.log10(count + 1.0)
+            base = float(gain.sum() - len(w) * smallest)
+            within = np.where(classes == END_CLASS, 0.0, gain - model.log_mass[classes])
+            likely = 10 ** (model.log_class[_contexts(classes), classes] + within)
+            # How often any token came after the word before, and two after the one before that.
+            followed = count - np.where(there, n_last[at], 0)
+            after = np.append(count[-1], count[:-1])
+            after_next = np.concatenate(([0, followed[-1]], followed[:-2]))[: len(w)]
+            near, far = seen[start : start + 2 * len(w)].reshape(2, -1)
+            start += 2 * len(w)
+            likely[1:] = (far[1:] + PRIOR * likely[1:]) / (after_next[1:] + PRIOR)
+            likely = (near + PRIOR * likely) / (after + PRIOR)
+            out.append((doc, len(w), int((count > 0).sum()), tokens, base, float(np.log10(likely).sum())))
         kinds = [pa.int64()] * 4 + [pa.float64()] * 2
         columns = list(zip(*out, strict=True)) or [()] * 6
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    known = found.select("block", "word").join(vocabulary.select("word", "n"), "word")
+    known = found.select("block", "word").join(vocabulary.select("word", "n", "n_last"), "word")
+    totals = counted.where("part is not null").select("block", "part", "slots", "seen").groupBy("part").applyInArrow(_add_up, "block int, part int, totals array<long>")
+    known = known.unionByName(totals, allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
