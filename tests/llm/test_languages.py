@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillroll.llm.language_id import LanguageModel, document_languages, held_out, identify_languages, suffix_automaton
+from tillroll.llm.language_id import LanguageModel, document_languages, held_out, identify_languages, learn_languages, sample_pieces, suffix_automaton
 
 
 def test_automaton_knows_all_substrings_and_no_others():
@@ -53,3 +53,16 @@ def test_odd_texts(spark):
     assert identify_languages(empty, model).count() == 0
     assert identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), LanguageModel.of({})).where("lang_pred <> 'und'").count() == 0
     assert spark.range(1000).where(held_out(F.col("id"))).count() in range(150, 250)
+
+
+def test_texts_are_learned_beyond_their_beginnings(spark):
+    # Made-up pages that all begin with the same long notice.
+    notice = "0123456789 " * 50
+    rows = [(i, notice + ("the cat sat on the mat and slept. " if i % 2 else "der hund lief schnell in das haus. ") * 20, "en" if i % 2 else "de") for i in range(1, 21)]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(1, "the cat slept"), (2, "der hund lief")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(new, model).collect()} == {1: "en", 2: "de"}
+    text = "".join(map(chr, range(1000, 11000)))
+    pieces = sample_pieces(text, 400)
+    assert sum(map(len, pieces)) == 400 and pieces[0][0] == text[0] and pieces[-1][-1] == text[-1]
+    assert sample_pieces(text, 10000) == [text]

@@ -20,8 +20,11 @@ from tillroll.llm.tables import read_table
 
 UNKNOWN = "und"
 
-#: The labelled sample: documents per language, and characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 100, 400
+#: The labelled sample of a language: documents, and characters of all of them together.
+SAMPLE_DOCS, SAMPLE_CHARS = 100, 40_000
+
+#: Characters of a piece of a text that is too long to be learned whole.
+SAMPLE_PIECE = 100
 
 _PIECE = 512
 _BATCH = 1000
@@ -125,16 +128,36 @@ class LanguageModel:
         return out
 
 
+def sample_pieces(text: str, share: int, piece: int = SAMPLE_PIECE) -> list[str]:
+    """The whole text if it has at most ``share`` characters, else pieces spread evenly over it."""
+    if len(text) <= share:
+        return [text]
+    piece = min(piece, share)
+    count = share // piece
+    room = len(text) - piece
+    starts = [room * k // (count - 1) for k in range(count)] if count > 1 else [room // 2]
+    return [text[at : at + piece] for at in starts]
+
+
 def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Automata of the languages in column lang, from the beginnings of ``sample_docs`` documents
-    each, drawn by a hash of doc_id. Held-out documents and null labels are left out. The
+    """Automata of the languages in column lang, from up to ``sample_docs`` documents each, drawn by
+    a hash of doc_id. They share ``sample_chars`` evenly; of a text longer than its share, pieces
+    from its beginning to its end are taken. Held-out documents and null labels are left out. The
     driver holds the sample, whose size depends on the number of languages alone."""
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= sample_docs).select("doc_id")
+    chosen = labelled.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= sample_docs)
+    chosen = chosen.select("doc_id", F.expr(f"{sample_chars} div count(*) over (partition by lang)").alias("share"))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [sample_pieces(t, max(n, 1)) for t, n in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(parts, pa.list_(pa.string()))], names=["doc_id", "lang", "pieces"])
+
+    sampled = labelled.join(chosen, "doc_id").select(F.col("doc_id").cast("long"), "lang", "text", "share")
     texts: dict[str, list[str]] = {}
-    for r in labelled.join(chosen, "doc_id").select("doc_id", "lang", F.substring("text", 1, sample_chars).alias("text")).orderBy("doc_id").collect():
-        texts.setdefault(r.lang, []).append(r.text)
+    for r in sampled.mapInArrow(pieces, "doc_id long, lang string, pieces array<string>").orderBy("doc_id").collect():
+        texts.setdefault(r.lang, []).extend(r.pieces)
     return LanguageModel.of(texts)
 
 
