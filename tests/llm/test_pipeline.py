@@ -38,3 +38,16 @@ def test_stages_on_an_empty_table(spark, data_root):
     for name, stage in corpus_pipeline.STAGES:
         docs = written(stage(spark, docs, data_root), name)
         assert docs.count() == 0
+
+
+def test_repeated_passages_stay_once(spark, data_root):
+    def words(seed: int, n: int) -> str:  # made-up words
+        return " ".join(f"{(seed * 7919 + k * k * 31) % 100_003:x}" for k in range(n))
+
+    shared = words(1, 60)
+    texts = {3: f"{words(2, 80)} {shared} {words(3, 50)}", 5: f"{shared} {words(4, 90)}", 8: f"{words(5, 70)} {shared}", 9: words(6, 300), 11: shared}
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars int")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_strings(spark, docs, data_root).collect()}
+    assert left[3] == texts[3] and left[9] == texts[9]
+    assert left[5].strip() == words(4, 90) and left[8].strip() == words(5, 70)
+    assert 11 not in left

@@ -5,8 +5,9 @@ in Spark would shuffle many times the corpus, so positions are decided in three
 
 1. *Anchors.* In every ``window`` neighbouring short runs of ``short`` units the one with
    the smallest fingerprint is an anchor. A long run contains an anchor that depends on
-   its own units alone, so equal long runs have equal anchors. Spark counts the anchors.
-2. *Paths.* If an anchor is unique, no long run around it repeats. If its surroundings, wide
+   its own units alone, so equal long runs have equal anchors. If an anchor is unique, no long
+   run around it repeats, and it is dropped.
+2. *Paths.* If an anchor's surroundings, wide
    enough for every long run around it, occur elsewhere as a whole, all of these runs repeat.
    Both are decided without looking at the long runs.
 3. *Branches.* Only where an anchor occurs in differing surroundings, the long runs around it are
@@ -24,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ from tillroll.llm.textarrays import byte_arrays, run_ranks, sliding_all, sliding
 #: Documents whose results are sent to Spark together.
 _BATCH = 500
 
+#: Documents whose anchors form a block, and characters of text for which one part of all anchors is compared.
+_BLOCK = 2_500
+PART_CHARS = 32_000_000
+
 
 @dataclass(frozen=True)
 class RunRule:
@@ -83,13 +89,14 @@ def _anchors(rule: RunRule, units: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return ranks[chosen], run_ranks(padded, rule.left + rule.right)[chosen], np.cumsum(new) - 1
 
 
-def anchors(docs: DataFrame, rule: RunRule) -> DataFrame:
-    """(anchor, around, doc_id): each anchor's fingerprint and that of its surroundings."""
+def _find_anchors(rule: RunRule, parts: int):
+    """Blocks of anchors: their fingerprints, surroundings and documents, in order of part and fingerprint."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for whole in batches:
-            for at in range(0, whole.num_rows, _BATCH):
-                batch = whole.slice(at, _BATCH)
+            for at in range(0, whole.num_rows, _BLOCK):
+                batch = whole.slice(at, _BLOCK)
                 keys, around, ids = [], [], []
                 for doc, text in zip(batch.column(0).to_pylist(), byte_arrays(batch.column(1)), strict=True):
                     units = rule.units(text)
@@ -98,12 +105,59 @@ def anchors(docs: DataFrame, rule: RunRule) -> DataFrame:
                         keys.append(key)
                         around.append(near)
                         ids.append(np.full(len(key), doc, np.int64))
-                yield pa.record_batch(
-                    [pa.array(_signed(_column(keys, np.uint64))), pa.array(_signed(_column(around, np.uint64))), pa.array(_column(ids, np.int64))],
-                    names=["anchor", "around", "doc_id"],
-                )
+                key = _column(keys, np.uint64)
+                order = np.lexsort((key, key % np.uint64(parts)))
+                columns = (_signed(key[order]), _signed(_column(around, np.uint64)[order]), _column(ids, np.int64)[order])
+                yield pa.record_batch([pa.array([block]), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns)], names=["block", "anchors", "arounds", "docs"])
+                block += 1
+
+    return find
+
 
-    return docs.select("doc_id", "text").mapInArrow(find, "anchor long, around long, doc_id long")
+def _distinct(anchors: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a block: its distinct anchors, where each part begins among them, and these parts."""
+    distinct = anchors[np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)]]
+    part, starts = np.unique(distinct.view(np.uint64) % np.uint64(parts), return_index=True)
+    return distinct, np.append(starts, len(distinct)), part.astype(np.int32)
+
+
+def anchors(docs: DataFrame, rule: RunRule, part_chars: int = PART_CHARS) -> DataFrame:
+    """(anchor, around, doc_id): fingerprints of anchors that occur more than once, and of their surroundings.
+
+    Blocks of texts send their distinct anchors, and get back which of them other blocks have too. Most
+    anchors occur once, and nothing else of them is moved.
+    """
+    parts = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // part_chars + 1
+    blocks = written(docs.select("doc_id", "text").mapInArrow(_find_anchors(rule, parts), "block long, anchors array<long>, arounds array<long>, docs array<long>"), "anchor-blocks")
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, values in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                distinct, starts, part = _distinct(values.values.to_numpy(), parts)
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(distinct))
+                yield pa.record_batch([pa.array(np.full(len(part), block)), pa.array(part), lists], names=["block", "part", "anchors"])
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        lists = table.column("anchors").combine_chunks()
+        _, which, n = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = np.split(n[which] > 1, np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        return pa.table([table.column("block"), table.column("part"), pa.array([np.packbits(s).tobytes() for s in shared], pa.binary())], names=["block", "part", "shared"])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                anchor, around, doc = (batch.column(c)[row].values.to_numpy() for c in (0, 1, 2))
+                masks = sorted(batch.column(3)[row].as_py(), key=lambda m: m["part"])
+                distinct, starts, _ = _distinct(anchor, parts)
+                shared = np.concatenate([np.unpackbits(np.frombuffer(m["shared"], np.uint8), count=size) for m, size in zip(masks, np.diff(starts), strict=True)])
+                new = np.append(True, anchor[1:] != anchor[:-1])
+                n = np.diff(np.append(np.flatnonzero(new), len(anchor)))
+                kept = np.repeat((shared > 0) | (n > 1), n)
+                yield pa.record_batch([pa.array(x[kept]) for x in (anchor, around, doc)], names=["anchor", "around", "doc_id"])
+
+    shared = blocks.select("block", "anchors").mapInArrow(send, "block long, part int, anchors array<long>").groupBy("part").applyInArrow(compare, "block long, part int, shared binary")
+    masks = written(shared, "shared-anchors").groupBy("block").agg(F.collect_list(F.struct("part", "shared")).alias("masks"))
+    return blocks.join(masks, "block").select("anchors", "arounds", "docs", "masks").mapInArrow(keep, "anchor long, around long, doc_id long")
 
 
 def repeated_anchors(found: DataFrame, rule: RunRule) -> DataFrame:

@@ -30,25 +30,27 @@ def _byte_units(text: np.ndarray) -> np.ndarray:
     return BYTE_VALUES[text]
 
 
-def repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """(doc_id, starts): where strings of ``min_bytes`` bytes begin that also begin elsewhere."""
-    rule = RunRule(_byte_units, min_bytes, short=min_bytes // 4, window=min_bytes * 3 // 8, earlier=False)
+def repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, keep_first: bool = False) -> DataFrame:
+    """(doc_id, starts): where strings of ``min_bytes`` bytes begin that also begin elsewhere.
+
+    keep_first: only those that a document with a smaller id holds too."""
+    rule = RunRule(_byte_units, min_bytes, short=min_bytes // 4, window=min_bytes * 3 // 8, earlier=keep_first)
     return repeated_runs(docs, rule)
 
 
-def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, carry: Sequence[str] = (), keep_first: bool = False) -> DataFrame:
     """``docs`` (doc_id, text) without the bytes of repeated strings.
 
     A byte goes if a string of ``min_bytes`` bytes that covers it also starts anywhere else, in
-    the same document or another one. All copies go, the first one too. Strings are judged on
-    the input. Null texts count as empty; nothing crosses documents. doc_id is not null and
+    the same document or another one. All copies go, the first one too, unless ``keep_first`` is set:
+    then the document with the smallest id keeps its copies. Strings are judged on the input. Null texts count as empty; nothing crosses documents. doc_id is not null and
     occurs once.
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept (the remaining text, without the rest of
     characters that a cut has split), kept_sha256 (of the remaining bytes) and carried (a struct
     of the columns of ``docs`` named in ``carry``).
     """
-    starts = repeated_strings(docs, min_bytes)
+    starts = repeated_strings(docs, min_bytes, keep_first)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
