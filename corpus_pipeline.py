@@ -14,6 +14,9 @@ from tillroll.llm.packing import pack_documents
 from tillroll.llm.suffix_dedup import remove_repeated_strings
 from tillroll.llm.tables import written
 
+#: Passages from about 50 short words on are removed where an earlier document holds them.
+PASSAGE_BYTES = 200
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -31,8 +34,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long strings that occur more than once; documents of which nothing is left go."""
-    cut = remove_repeated_strings(docs, carry=["lang", "source"])
+    """Cut passages that an earlier document holds too; documents of which nothing is left go.
+
+    The first document keeps a passage, so no text is lost. Null texts have no passages and stay, as empty ones."""
+    cut = remove_repeated_strings(docs, PASSAGE_BYTES, carry=["lang", "source"], keep_first=True)
     left = cut.where((F.col("n_removed") == 0) | (F.trim("kept") != ""))
     return left.select("doc_id", F.col("kept").alias("text"), "carried.lang", "carried.source", F.length("kept").cast(docs.schema["n_chars"].dataType).alias("n_chars"))
 
