@@ -67,8 +67,8 @@ def test_daily_loads_refuse_the_totals_that_a_plain_load_refuses(spark):
 def test_rebuilt_tables_declare_their_columns(spark):
     wh = Warehouse(spark, new_run_dir(spark, "test-declared"))
     wh.rebuild_all()
-    for table, path in (("orders", "orders/gen-000001/*"), ("demand_weekly", "demand_weekly/data-*")):
-        assert spark.read.parquet(f"{wh.root}/{path}").schema.names == wh.schema(table).names
+    for table in ("orders", "order_items", "demand_weekly"):
+        assert spark.read.parquet(f"{wh.root}/{table}/gen-000001/*").schema.names == wh.schema(table).names
         assert wh.read(table).count() == 0
 
 

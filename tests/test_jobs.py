@@ -66,8 +66,8 @@ def test_feature_refresh_is_idempotent(spark, small):
     wh = stored_warehouse(spark, new_run_dir(spark, "test-refresh-wh"), small)
     feats = m.snapshot(jobs.SNAPSHOT, missing_return_rate=None)
     keys = ["customer_id", "snapshot_date"]
-    wh.upsert(feats, "customer_features", keys)
+    wh.upsert(feats, "customer_features")
     first = sorted(wh.read("customer_features").collect())
-    wh.upsert(feats, "customer_features", keys)
+    wh.upsert(feats, "customer_features")
     assert sorted(wh.read("customer_features").collect()) == first
     assert wh.read("customer_features").groupBy(*keys).count().where("count > 1").count() == 0

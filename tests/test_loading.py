@@ -38,7 +38,7 @@ def test_failed_items_write_nothing_and_report(spark):
     assert loads["order_items"].status == "failed"
     assert loads["order_items"].violations == 1
     assert wh.read("order_items").count() == 0
-    report = spark.read.parquet(loads["order_items"].report_path)
+    report = spark.read.parquet(loads["order_items"].path)
     assert report.where(F.col("violation") == "not_null").count() == 1
 
 
@@ -69,9 +69,8 @@ def test_upsert_keeps_one_row_per_key(spark):
     wh = Warehouse(spark, new_run_dir(spark, "test-upsert"))
     rows = spark.createDataFrame([("A", "2024-01-01", 1), ("B", "2024-01-01", 2)], "stock_code string, d string, u int")
     df = rows.select("stock_code", F.to_date("d").alias("week_start"), F.col("u").alias("units_sold"))
-    wh.upsert(df, "demand_weekly", ["stock_code", "week_start"])
-    wh.upsert(df.where("stock_code = 'A'").withColumn("units_sold", F.lit(5)), "demand_weekly",
-              ["stock_code", "week_start"])
+    wh.upsert(df, "demand_weekly")
+    wh.upsert(df.where("stock_code = 'A'").withColumn("units_sold", F.lit(5)), "demand_weekly")
     got = dict((r.stock_code, r.units_sold) for r in wh.read("demand_weekly").collect())
     assert got == {"A": 5, "B": 2}
 
@@ -92,35 +91,50 @@ def test_upsert_rewrites_only_touched_partitions(spark):
     rows = spark.createDataFrame(
         [("A", "2024-01-01", 1), ("B", "2024-01-01", 2), ("A", "2024-01-08", 3)], "stock_code string, d string, u int")
     df = rows.select("stock_code", F.to_date("d").alias("week_start"), F.col("u").alias("units_sold"))
-    keys = ["stock_code", "week_start"]
-    wh.upsert(df, "demand_weekly", keys)
+    wh.upsert(df, "demand_weekly")
+
+    def files():
+        rows = os.path.join(root, "demand_weekly", "gen-000000", "rows")
+        return {week: set(os.listdir(os.path.join(rows, week))) for week in os.listdir(rows) if "=" in week}
+
+    before = files()
     change = df.where("stock_code = 'A' AND week_start = DATE'2024-01-08'").withColumn("units_sold", F.lit(9))
-    wh.upsert(change, "demand_weekly", keys)
+    wh.upsert(change, "demand_weekly")
     got = sorted((r.stock_code, str(r.week_start), r.units_sold) for r in wh.read("demand_weekly").collect())
     assert got == [("A", "2024-01-01", 1), ("A", "2024-01-08", 9), ("B", "2024-01-01", 2)]
-    touched = [n for n in sorted(os.listdir(os.path.join(root, "demand_weekly"))) if n.startswith("data-")]
-    weeks = sorted(sorted(p for p in os.listdir(os.path.join(root, "demand_weekly", n)) if p.startswith("_p=")) for n in touched)
-    assert weeks == [["_p=2024-01-01", "_p=2024-01-08"], ["_p=2024-01-08"]]
+    after = files()
+    assert set(before) == set(after) == {"week_start=2024-01-01", "week_start=2024-01-08"}
+    assert before["week_start=2024-01-01"] == after["week_start=2024-01-01"]
+    assert not before["week_start=2024-01-08"] & after["week_start=2024-01-08"]
+
+
+def test_upsert_keeps_ids_and_columns_that_new_rows_lack(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "test-ids"))
+    features = "customer_id string, snapshot_date string, frequency int"
+    first = spark.createDataFrame([("b", "2024-01-31", 1), ("a", "2024-02-29", 2), (None, "2024-01-31", 3)], features)
+    wh.upsert(first.withColumn("churn_score", F.lit(0.25)), "customer_features")
+    wh.upsert(spark.createDataFrame([("c", "2024-01-31", 4), ("b", "2024-01-31", 5), (None, "2024-01-31", 6)], features), "customer_features")
+    got = sorted((r.feature_id, r.customer_id, r.frequency, None if r.churn_score is None else float(r.churn_score)) for r in wh.read("customer_features").collect())
+    assert got == [(1, None, 3, 0.25), (2, "a", 2, 0.25), (3, "b", 5, 0.25), (4, None, 6, None), (5, "c", 4, None)]
 
 
 def test_refused_or_interrupted_upsert_changes_nothing(spark, monkeypatch):
     wh = Warehouse(spark, new_run_dir(spark, "test-refused"))
     week = ["DATE'2024-01-01' week_start", "1 units_sold"]
     old = spark.range(2).selectExpr("cast(id as string) stock_code", *week)
-    keys = ["stock_code", "week_start"]
-    wh.upsert(old, "demand_weekly", keys, references={"stock_code": old})
+    wh.upsert(old, "demand_weekly", references={"stock_code": old})
     before = sorted(wh.read("demand_weekly").collect())
     with pytest.raises(ValueError, match="share a key"):
-        wh.upsert(old.unionByName(old), "demand_weekly", keys)
+        wh.upsert(old.unionByName(old), "demand_weekly")
     with pytest.raises(ValueError, match="does not exist"):
-        wh.upsert(spark.range(3).selectExpr("cast(id as string) stock_code", *week), "demand_weekly", keys, references={"stock_code": old})
+        wh.upsert(spark.range(3).selectExpr("cast(id as string) stock_code", *week), "demand_weekly", references={"stock_code": old})
 
     def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
-        m.setattr(Warehouse, "_publish_partitions", stop)
-        wh.upsert(old.selectExpr("stock_code", "date_add(week_start, 7 * cast(stock_code as int)) week_start", "7 units_sold"), "demand_weekly", keys)
+        m.setattr(Warehouse, "replace", stop)
+        wh.upsert(old.selectExpr("stock_code", "date_add(week_start, 7 * cast(stock_code as int)) week_start", "7 units_sold"), "demand_weekly")
     assert sorted(wh.read("demand_weekly").collect()) == before
 
 

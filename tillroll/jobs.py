@@ -9,6 +9,8 @@ jobs that write tables do so under a fresh folder in the shared scratch folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,7 +255,7 @@ def pending_loads(spark: SparkSession, data_dir: str, replay_safe: bool = True,
     items = loading.new_order_items(resolved, stored["order_items"], built["products"], stored["products"],
                                     replay_safe, with_ids=with_ids)
     return {"customers": customers, "products": products, "orders": orders, "order_items": items,
-            "_built": built, "_resolved": resolved, "_stored": stored}
+            "_kept": prep.kept, "_built": built, "_resolved": resolved, "_stored": stored}
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,17 +332,10 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared, new and skipped rows per table, independent of the write outcome."""
     p = pending_loads(spark, data_dir, with_ids=False)
-    built = p["_built"]
-    prepared = {
-        "customers": built["customers"],
-        "products": built["products"],
-        "orders": built["orders"],
-        "order_items": p["_resolved"].where(F.col("order_id").isNotNull()),
-    }
-    rows = []
-    for t in LOAD_ORDER:
-        n_prepared, n_new = prepared[t].count(), p[t].count()
-        rows.append((t, n_prepared, n_new, n_prepared - n_new))
+    prepared = ingest_plan.prepared_rows(p["_kept"])
+    new = reduce(DataFrame.unionAll, [p[t].select(F.lit(t).alias("t")) for t in LOAD_ORDER]).groupBy("t").count()
+    n_new = dict(new.collect())
+    rows = [(t, prepared[t], n_new.get(t, 0), prepared[t] - n_new.get(t, 0)) for t in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, prepared bigint, new_rows bigint, skipped bigint")
 
 
@@ -468,7 +463,7 @@ class MartInputs:
         if materialize:
             history.write.parquet(f"{self.run_dir}/history")
             history = spark.read.parquet(f"{self.run_dir}/history")
-        self.history = history
+        self.built, self.history = built, history
         self.orders = customer_orders(history)
 
     def snapshot(self, snapshot: str, missing_return_rate: float | None = 0.0) -> DataFrame:
@@ -583,7 +578,7 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics["auc"] = churn.auc(scored, target)
     wh = stored_warehouse(spark, f"{m.run_dir}/warehouse", data_dir)
     features = m.snapshot(SNAPSHOT).join(scored.drop("snapshot_date", "_p"), "customer_id")
-    wh.upsert(features, "customer_features", ["customer_id", "snapshot_date"])
+    wh.upsert(features, "customer_features")
     wh.append(churn.run_row(spark, metrics, _parameters(), MODEL_NAME), "model_runs")
     return wh.read("model_runs")
 
@@ -595,8 +590,8 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = m.snapshot(SNAPSHOT, missing_return_rate=None).join(scored.drop("snapshot_date", "_p"), "customer_id",
                                                                    "left")
     wh = stored_warehouse(spark, f"{m.run_dir}/warehouse", data_dir)
-    wh.upsert(features, "customer_features", ["customer_id", "snapshot_date"])
-    return wh.read("customer_features")
+    wh.upsert(features, "customer_features")
+    return wh.read("customer_features").drop("feature_id")
 
 
 def apply_churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -604,7 +599,7 @@ def apply_churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the stored predictions; the faulty rows of refused batches are written beside them.
     """
-    from tillroll.operators.predictions import KEY, check_predictions, stored_predictions
+    from tillroll.operators.predictions import check_predictions, stored_predictions
 
     pin_utc(spark)
     out = new_run_dir(spark, "predictions")
@@ -615,7 +610,7 @@ def apply_churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     checked.where("violation is not null").write.parquet(f"{out}/violations")
     stored_predictions(checked).write.parquet(f"{out}/stored")
     stored = spark.read.parquet(f"{out}/stored")
-    wh.upsert(stored, "customer_features", KEY, references={"customer_id": customers})
+    wh.upsert(stored, "customer_features", references={"customer_id": customers})
     return stored
 
 
@@ -649,8 +644,8 @@ def refresh_demand_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     m = MartInputs(spark, data_dir, materialize=True, label="demand")
     wh = stored_warehouse(spark, f"{m.run_dir}/warehouse", data_dir)
-    wh.upsert(forecast(weekly(m.history)), "demand_weekly", ["stock_code", "week_start"])
-    return wh.read("demand_weekly")
+    wh.upsert(forecast(weekly(m.history)), "demand_weekly")
+    return wh.read("demand_weekly").drop("demand_id")
 
 
 def backfill_late_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -662,9 +657,7 @@ def backfill_late_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.write.parquet(f"{m.run_dir}/backfill")
     rows = spark.read.parquet(f"{m.run_dir}/backfill")
     wh = stored_warehouse(spark, f"{m.run_dir}/warehouse", data_dir)
-    keys = ["stock_code", "week_start"]
-    forecasts = wh.read("demand_weekly").select(*keys, "forecast_units", "forecast_lower", "forecast_upper")
-    wh.upsert(rows.join(forecasts, keys, "left"), "demand_weekly", keys)
+    wh.upsert(rows, "demand_weekly")  # stored forecasts stay
     return rows
 
 
@@ -769,3 +762,13 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pin_utc(spark)
     return workbook_lines(spark.read.parquet(_path(data_dir, "workbook_files")))
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a delivery of workbooks in one run; workbooks that would break the load are refused whole."""
+    from tillroll.plans.workbooks import ingest_delivery
+
+    pin_utc(spark)
+    run_dir = new_run_dir(spark, "workbooks")
+    files = spark.read.parquet(_path(data_dir, "workbook_files"))
+    return ingest_delivery(files, stored_warehouse(spark, f"{run_dir}/warehouse", data_dir), f"{run_dir}/delivery", LOAD_TS)

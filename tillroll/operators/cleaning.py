@@ -134,10 +134,12 @@ def tidy_text(df: DataFrame, where: Column | None = None) -> DataFrame:
     return df.withColumns(cols)
 
 
-def kept_lines(raw: DataFrame) -> DataFrame:
-    """Lines that pass every rule, text tidied; all input columns kept."""
+def kept_lines(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Lines that pass every rule, text tidied; all input columns kept.
+
+    Lines that differ in a column of ``within`` do not repeat each other."""
     survivors = raw.where(passes_row_rules())
-    return tidy_text(first_of_repeats(survivors))
+    return tidy_text(first_of_repeats(survivors, [*within, *DUPLICATE_KEY]))
 
 
 def tag_lines(raw: DataFrame) -> DataFrame:

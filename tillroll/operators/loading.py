@@ -4,16 +4,23 @@ Stored rows are never updated: a candidate is new only when its key is not store
 (anti joins). New orders and lines get dense ids after the stored maximum. Every
 new row carries the first violation that would make the database reject it; a
 load writes nothing when any row has one.
+
+``within`` names columns that split the rows into loads judged independently, each
+against the stored tables alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numeric import cents, line_total, try_decimal
 from tillroll.functions.time import as_utc
 from tillroll.operators.keys import assign_dense_ids, max_or_zero
+from tillroll.operators.normalize import normalize
 from tillroll.schemas import TEXT_LIMITS
 
 
@@ -53,11 +60,12 @@ def new_customers(built: DataFrame, stored: DataFrame) -> DataFrame:
 
 # -- products --------------------------------------------------------------------
 
-def new_products(built: DataFrame, stored: DataFrame) -> DataFrame:
+def new_products(built: DataFrame, stored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Built products whose code is not stored; price rounded to cents, active."""
     new = built.join(stored_keys_in(stored.select("stock_code"), built, ["stock_code"]), "stock_code", "left_anti")
     fits = try_decimal("unit_price", 10, 2)
     return new.select(
+        *within,
         "stock_code",
         "description",
         fits.alias("unit_price"),
@@ -73,7 +81,7 @@ def new_products(built: DataFrame, stored: DataFrame) -> DataFrame:
 # -- orders ----------------------------------------------------------------------
 
 def new_orders(built_orders: DataFrame, stored_orders: DataFrame, built_customers: DataFrame,
-               stored_customers: DataFrame, with_ids: bool = True) -> DataFrame:
+               stored_customers: DataFrame, with_ids: bool = True, within: Sequence[str] = ()) -> DataFrame:
     """Built orders whose invoice is not stored, with dense ids in invoice order.
 
     Ids continue after the largest stored order id, ranked by invoice number in
@@ -92,6 +100,7 @@ def new_orders(built_orders: DataFrame, stored_orders: DataFrame, built_customer
         provisional = F.lit(-1) - F.xxhash64("invoice_no").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
         numbered = flagged.withColumn("order_id", provisional)
     return numbered.select(
+        *within,
         "order_id",
         "invoice_no",
         "customer_id",
@@ -131,7 +140,7 @@ def orphan_items(resolved: DataFrame) -> DataFrame:
 ITEM_GROUP = ["order_id", "stock_code", "quantity", "unit_price"]
 
 
-def skip_replays(cand: DataFrame, stored_items: DataFrame) -> DataFrame:
+def skip_replays(cand: DataFrame, stored_items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Drop candidates that replay stored lines.
 
     Candidates equal in (order, code, quantity, rounded price), nulls equal, are
@@ -145,7 +154,7 @@ def skip_replays(cand: DataFrame, stored_items: DataFrame) -> DataFrame:
     keyed = cand.withColumn("_g", key)
     matched = keyed.join(stored_n, "_g", "inner")
     fresh = keyed.join(stored_n, "_g", "left_anti")
-    w = Window.partitionBy("_g").orderBy("sheet_no", "row_no")
+    w = Window.partitionBy(*within, "_g").orderBy("sheet_no", "row_no")
     survivors = matched.withColumn("_k", F.row_number().over(w)).where(F.col("_k") > F.col("_stored"))
     return fresh.drop("_g").unionByName(survivors.drop("_g", "_k", "_stored"))
 
@@ -156,13 +165,14 @@ def stored_total() -> Column:
 
 
 def new_order_items(resolved: DataFrame, stored_items: DataFrame, built_products: DataFrame,
-                    stored_products: DataFrame, replay_safe: bool = True, with_ids: bool = True) -> DataFrame:
+                    stored_products: DataFrame, replay_safe: bool = True, with_ids: bool = True,
+                    within: Sequence[str] = ()) -> DataFrame:
     """Lines to insert: ids after the stored maximum, cents, totals and violations."""
     cand = resolved.where(F.col("order_id").isNotNull()).withColumn("source_price", F.col("unit_price")).withColumn(
         "unit_price", try_decimal("source_price", 10, 2)
     )
     if replay_safe:
-        cand = skip_replays(cand, stored_items)
+        cand = skip_replays(cand, stored_items, within)
     known = stored_products.select("stock_code").unionByName(built_products.select("stock_code")).distinct()
     flagged = cand.join(known.withColumn("_known", F.lit(True)), "stock_code", "left")
     if with_ids:
@@ -171,6 +181,7 @@ def new_order_items(resolved: DataFrame, stored_items: DataFrame, built_products
         numbered = flagged.withColumn("item_id", F.lit(None).cast("bigint"))
     total = stored_total()
     return numbered.select(
+        *within,
         "item_id",
         "order_id",
         "stock_code",
@@ -189,6 +200,25 @@ def new_order_items(resolved: DataFrame, stored_items: DataFrame, built_products
     )
 
 
+def independent_violations(kept: DataFrame, stored: dict[str, DataFrame], within: Sequence[str]) -> DataFrame:
+    """The new rows that would stop a load, where each value of ``within`` is loaded alone.
+
+    All loads are judged in the same joins and aggregates. Returns ``within``, table_name, row_key and violation.
+    """
+    built = normalize(kept, within)
+    customers = new_customers(built["customers"], stored["customers"])
+    products = new_products(built["products"], stored["products"], within)
+    orders = new_orders(built["orders"], stored["orders"], built["customers"], stored["customers"], with_ids=False, within=within)
+    resolved = resolve_order_ids(built["order_items"], invoice_map(stored["orders"], orders, built["order_items"]))
+    items = new_order_items(resolved, stored["order_items"], built["products"], stored["products"], with_ids=False, within=within)
+    position = F.concat_ws("/", "sheet_no", "row_no")
+    tables = [("customers", customers, F.col("customer_id")), ("products", products, F.col("stock_code")),
+              ("orders", orders, F.col("invoice_no")), ("order_items", items, position)]
+    rows = [t.where("violation is not null").select(*within, F.lit(name).alias("table_name"), key.alias("row_key"), "violation")
+            for name, t, key in tables]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def item_line_totals(items: DataFrame) -> DataFrame:
     """Per built line: unit price rounded to cents and quantity times it."""
     return items.select(

@@ -6,21 +6,26 @@ choices (first country, first customer of an invoice, latest description) are
 under any partitioning and still combine map-side before the shuffle, which
 keeps a wholesale account holding a large share of lines from landing whole in
 one task. Null grouping keys are dropped, as a grouped table has no null key.
+
+``within`` names columns (such as a file's id) that split the lines into independent
+loads; each then has tables of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ordering import first_non_null, latest_non_null
 
 
-def build_customers(kept: DataFrame) -> DataFrame:
+def build_customers(kept: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per stripped customer id: first non-null country and first purchase date."""
     return (
         kept.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy(*within, "customer_id")
         .agg(
             first_non_null("country").alias("country"),
             F.to_date(F.min("invoice_date")).alias("first_purchase"),
@@ -28,7 +33,7 @@ def build_customers(kept: DataFrame) -> DataFrame:
     )
 
 
-def build_products(kept: DataFrame) -> DataFrame:
+def build_products(kept: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per stripped stock code: latest description and exact median line price.
 
     The median is per line, not weighted by quantity, and averages the two middle
@@ -37,7 +42,7 @@ def build_products(kept: DataFrame) -> DataFrame:
     """
     return (
         kept.where(F.col("stock_code").isNotNull())
-        .groupBy("stock_code")
+        .groupBy(*within, "stock_code")
         .agg(
             latest_non_null("description", "invoice_date").alias("description"),
             F.median("unit_price").alias("unit_price"),
@@ -45,11 +50,11 @@ def build_products(kept: DataFrame) -> DataFrame:
     )
 
 
-def build_orders(kept: DataFrame) -> DataFrame:
+def build_orders(kept: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per invoice number as stored: first non-null customer, time and country."""
     return (
         kept.where(F.col("invoice_no").isNotNull())
-        .groupBy("invoice_no")
+        .groupBy(*within, "invoice_no")
         .agg(
             first_non_null("customer_id").alias("customer_id"),
             first_non_null("invoice_date").alias("invoice_date"),
@@ -58,16 +63,16 @@ def build_orders(kept: DataFrame) -> DataFrame:
     )
 
 
-def build_order_items(kept: DataFrame) -> DataFrame:
+def build_order_items(kept: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per kept line; lines of the same invoice and code stay separate."""
-    return kept.select("row_no", "sheet_no", "invoice_no", "stock_code", "quantity", "unit_price")
+    return kept.select(*within, "row_no", "sheet_no", "invoice_no", "stock_code", "quantity", "unit_price")
 
 
-def normalize(kept: DataFrame) -> dict[str, DataFrame]:
+def normalize(kept: DataFrame, within: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The four tables, all planned over the same cleaned input."""
     return {
-        "customers": build_customers(kept),
-        "products": build_products(kept),
-        "orders": build_orders(kept),
-        "order_items": build_order_items(kept),
+        "customers": build_customers(kept, within),
+        "products": build_products(kept, within),
+        "orders": build_orders(kept, within),
+        "order_items": build_order_items(kept, within),
     }

@@ -39,7 +39,7 @@ class TableLoad:
     skipped: int | None = None
     violations: int | None = None
     status: str = "not_run"
-    report_path: str | None = None
+    path: str | None = None  # of the new rows, or of the rows that failed
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -84,19 +84,30 @@ def prepare(raw: DataFrame, work_dir: str) -> Prepared:
 
 
 def load_table(wh: Warehouse, table: str, new_rows: DataFrame, offered: int, load_ts: str) -> tuple[TableLoad, DataFrame]:
+    """Stage new rows and publish them unless one has a violation.
+
+    Both are counted in the staged files, of which one column is read. An Observation would count them during the write, but
+    Spark can't score with an ML model any more in a session that has used one.
+    """
     rows = loading.apply_defaults(new_rows, load_ts, table)
     staged = wh.stage(rows, table)
-    staged_df = wh.read_staged(staged)
-    stats = staged_df.agg(F.count(F.lit(1)).alias("n"), F.count("violation").alias("bad")).first()
-    n, bad = int(stats["n"]), int(stats["bad"])
+    n, bad = wh.read_staged(staged, rows.schema).agg(F.count(F.lit(1)), F.count("violation")).first()
     res = TableLoad(table, offered=offered, skipped=offered - n, violations=bad)
     if bad:
-        res.status = "failed"
-        res.report_path = staged
+        res.status, res.path = "failed", staged
     else:
-        staged_df = wh.read_staged(wh.publish_append(staged, table))
-        res.status, res.inserted = "loaded", n
-    return res, staged_df
+        res.status, res.inserted, res.path = "loaded", n, wh.publish_append(staged, table)
+    return res, wh.read_staged(res.path, rows.schema)
+
+
+def prepared_rows(kept: DataFrame) -> dict[str, int]:
+    """Rows of each normalized table, in one pass over the kept lines; lines without an invoice are left out."""
+    keys = {"customers": "customer_id", "products": "stock_code", "orders": "invoice_no"}
+    counts = [F.count_distinct(c).alias(t) for t, c in keys.items()]
+    found = kept.agg(*counts, F.count("invoice_no").alias("order_items"), F.count_if(F.col("invoice_no").isNull()).alias("orphans")).first()
+    if found["orphans"]:
+        log.warning("%d cleaned lines have no order and are not loaded", found["orphans"])
+    return {t: found[t] for t in LOAD_ORDER}
 
 
 def load_tables(wh: Warehouse, prep: Prepared, load_ts: str = DEFAULT_LOAD_TS, stop_after: str | None = None,
@@ -106,42 +117,27 @@ def load_tables(wh: Warehouse, prep: Prepared, load_ts: str = DEFAULT_LOAD_TS, s
     ``stop_after`` ends the run after the named table is written, as an
     interrupted job would.
     """
-    built = prep.built
-    offered = {t: built[t].count() for t in ["customers", "products", "orders"]}
-    offered["order_items"] = built["order_items"].where(F.col("invoice_no").isNotNull()).count()
+    built, stored, offered = prep.built, {t: wh.read(t) for t in LOAD_ORDER}, prepared_rows(prep.kept)
     results: dict[str, TableLoad] = {t: TableLoad(t, offered[t]) for t in LOAD_ORDER}
-    stored_customers = wh.read("customers")
-    stored_products = wh.read("products")
-    stored_orders = wh.read("orders")
-    stored_items = wh.read("order_items")
-
-    def done(t: str) -> bool:
-        return results[t].status != "loaded" or stop_after == t
-
-    new = loading.new_customers(built["customers"], stored_customers)
-    results["customers"], _ = load_table(wh, "customers", new, offered["customers"], load_ts)
-    if done("customers"):
-        return list(results.values())
-
-    new = loading.new_products(built["products"], stored_products)
-    results["products"], _ = load_table(wh, "products", new, offered["products"], load_ts)
-    if done("products"):
-        return list(results.values())
-
-    new = loading.new_orders(built["orders"], stored_orders, built["customers"], stored_customers)
-    results["orders"], staged_orders = load_table(wh, "orders", new, offered["orders"], load_ts)
-    if done("orders"):
-        return list(results.values())
-
-    imap = loading.invoice_map(stored_orders, staged_orders, built["order_items"])
-    resolved = loading.resolve_order_ids(built["order_items"], imap)
-    counts = resolved.agg(F.count("order_id").alias("matched"), F.count_if(F.col("order_id").isNull()).alias("orphans"))
-    counts = counts.first()
-    matched, orphans = int(counts["matched"]), int(counts["orphans"])
-    if orphans:
-        log.warning("%d cleaned lines have no order and are not loaded", orphans)
-    new = loading.new_order_items(resolved, stored_items, built["products"], stored_products, replay_safe)
-    results["order_items"], _ = load_table(wh, "order_items", new, matched, load_ts)
+    staged_orders = None
+
+    def new_rows(table: str) -> DataFrame:
+        if table == "customers":
+            return loading.new_customers(built["customers"], stored["customers"])
+        if table == "products":
+            return loading.new_products(built["products"], stored["products"])
+        if table == "orders":
+            return loading.new_orders(built["orders"], stored["orders"], built["customers"], stored["customers"])
+        imap = loading.invoice_map(stored["orders"], staged_orders, built["order_items"])
+        resolved = loading.resolve_order_ids(built["order_items"], imap)
+        return loading.new_order_items(resolved, stored["order_items"], built["products"], stored["products"], replay_safe)
+
+    for table in LOAD_ORDER:
+        results[table], staged = load_table(wh, table, new_rows(table), offered[table], load_ts)
+        if table == "orders":
+            staged_orders = staged
+        if results[table].status != "loaded" or stop_after == table:
+            break
     return list(results.values())
 
 

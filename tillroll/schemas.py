@@ -86,9 +86,11 @@ WAREHOUSE_SCHEMAS = {
         _f("order_id", T.LongType()),
         _f("stock_code", T.StringType()),
         _f("quantity", T.IntegerType(), False),
-        _f("unit_price", PRICE_TYPE, False, "Price per unit rounded to cents; line_total derives from it"),
+        _f("unit_price", PRICE_TYPE, False, "Price per unit rounded to cents"),
+        _f("line_total", LINE_TOTAL_TYPE, True, "Quantity times unit price"),
     ]),
     "customer_features": T.StructType([
+        _f("feature_id", T.LongType(), False, "Surrogate key, kept when a row is replaced"),
         _f("customer_id", T.StringType()),
         _f("snapshot_date", T.DateType(), False),
         _f("recency_days", T.IntegerType()),
@@ -101,6 +103,7 @@ WAREHOUSE_SCHEMAS = {
         _f("churn_label", T.BooleanType()),
     ]),
     "demand_weekly": T.StructType([
+        _f("demand_id", T.LongType(), False, "Surrogate key, kept when a row is replaced"),
         _f("stock_code", T.StringType()),
         _f("week_start", T.DateType(), False),
         _f("units_sold", T.IntegerType()),
@@ -139,6 +142,9 @@ TABLE_COMMENTS = {
     "drift_reports": "Population stability reports per model and date",
 }
 
+# Columns that follow from others of their row, for stored rows written without them.
+DERIVED_COLUMNS = {"order_items": {"line_total": "cast(quantity * unit_price as decimal(12, 2))"}}
+
 # Load order of the four tables the ingest job fills.
 LOAD_ORDER = ["customers", "products", "orders", "order_items"]
 ALL_TABLES = LOAD_ORDER + ["customer_features", "demand_weekly", "model_runs", "drift_reports"]
@@ -150,6 +156,9 @@ PARTITION_COLUMNS = {
     "demand_weekly": "week_start",
 }
 
+# Ids that an upsert gives to new rows.
+ID_COLUMNS = {"customer_features": "feature_id", "demand_weekly": "demand_id"}
+
 # Natural or surrogate keys of the warehouse tables.
 TABLE_KEYS = {
     "customers": ["customer_id"],

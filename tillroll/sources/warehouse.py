@@ -4,23 +4,24 @@ A table is a folder of generations; the newest generation is the table. A
 generation is a folder of published segments. A load writes its rows to a hidden
 staging folder (readers skip names starting with ``_``), checks them there, and
 publishes them with one rename, so a table is either fully loaded or untouched.
-Replacing rows (upsert, reset) writes a whole new generation the same way.
+Emptying a table begins a new generation the same way.
 An existing stored table can serve as a table's first generation (its seed);
-seeds are only read, never changed. A table with a partition column is a list of
-folders, one per partition value: an upsert writes new folders for the partitions
-it touches, then publishes a new list with one rename. One writer per warehouse is
-assumed.
+seeds are only read, never changed. A table with a partition column changes by upsert:
+new rows are checked first, then Spark's partitioned writer replaces the partitions that
+they touch. One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import ALL_TABLES, PARTITION_COLUMNS, TABLE_COMMENTS, WAREHOUSE_SCHEMAS
+from tillroll.operators.keys import assign_dense_ids, max_or_zero
+from tillroll.schemas import (
+    ALL_TABLES, DERIVED_COLUMNS, ID_COLUMNS, PARTITION_COLUMNS, TABLE_COMMENTS, TABLE_KEYS, WAREHOUSE_SCHEMAS,
+)
 
 
 class Warehouse:
@@ -56,44 +57,20 @@ class Warehouse:
 
     def _conform(self, df: DataFrame, table: str) -> DataFrame:
         schema = self.schema(table)
-        have = set(df.columns)
+        have, derived = set(df.columns), DERIVED_COLUMNS.get(table, {})
         return df.select(*[
-            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name, metadata=f.metadata)
+            (F.col(f.name) if f.name in have else F.expr(derived.get(f.name, "null"))).cast(f.dataType).alias(f.name, metadata=f.metadata)
             for f in schema.fields
         ])
 
-    def _versions(self, table: str) -> list[str]:
-        return [n for n in self._list(self._path(table)) if n.startswith("version-")]
-
-    def _partition_dirs(self, table: str) -> dict[str, str]:
-        """Partition value to the folder of its rows, below the table's, as last published."""
-        versions = self._versions(table)
-        if not versions:
-            return {}
-        stream = self._fs.open(self._Path(self._path(table, versions[-1])))
-        try:
-            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
-
-    def _publish_partitions(self, table: str, dirs: dict[str, str]) -> None:
-        """Make these folders the table, with one rename."""
-        versions = self._versions(table)
-        version = int(versions[-1].removeprefix("version-")) + 1 if versions else 1
-        draft = self._Path(self._path(table, f"_version-{uuid.uuid4().hex}"))
-        stream = self._fs.create(draft)
-        try:
-            stream.write(json.dumps(dirs).encode())
-        finally:
-            stream.close()
-        if not self._fs.rename(draft, self._Path(self._path(table, f"version-{version:09d}"))):
-            raise OSError(f"could not publish version {version} of {table}")
+    def _partitions(self, table: str) -> str:
+        """The folder of a partitioned table's rows, one folder below it per partition value."""
+        return f"{self._gen_dir(table, self._generation(table))}/rows"
 
     def _read_partitioned(self, table: str) -> DataFrame:
-        paths = [self._path(table, d) for d in self._partition_dirs(table).values()]
-        if not paths:
+        if not self._list(self._partitions(table)):
             return self.spark.createDataFrame([], self.schema(table))
-        return self._conform(self.spark.read.schema(self.schema(table)).parquet(*paths), table)
+        return self._conform(self.spark.read.schema(self.schema(table)).parquet(self._partitions(table)), table)
 
     def read(self, table: str) -> DataFrame:
         """The table as currently published."""
@@ -168,47 +145,54 @@ class Warehouse:
         The new generation holds a file without rows that declares the table's columns,
         types and column comments.
         """
-        declared = self.stage(self.spark.createDataFrame([], self.schema(table)).coalesce(1), table)
-        if table in PARTITION_COLUMNS:
-            folder = f"data-{uuid.uuid4().hex}"
-            if not self._fs.rename(self._Path(declared), self._Path(self._path(table, folder))):
-                raise OSError(f"could not declare {table}")
-            self._publish_partitions(table, {"declared": folder})
-            return
-        self.publish_generation(declared, table)
-
-    def _upsert_partitions(self, new: DataFrame, table: str, keys: list[str]) -> None:
-        """Rewrite only the partitions holding new rows; all of them change at once."""
-        pcol = PARTITION_COLUMNS[table]
-        touched = new.select(pcol).distinct()
-        old = self.read(table).join(touched, pcol, "left_semi").join(new.select(*keys), keys, "left_anti")
-        folder = f"data-{uuid.uuid4().hex}"
-        rows = old.unionByName(new).withColumn("_p", F.col(pcol).cast("string"))
+        self.publish_generation(self.stage(self.spark.createDataFrame([], self.schema(table)).coalesce(1), table), table)
+
+    def merge(self, df: DataFrame, table: str) -> DataFrame:
+        """The rows of ``df`` as an upsert into a partitioned table would store them.
+
+        A row whose key is stored keeps its id, and its values in the columns that ``df`` lacks. Other rows get the
+        ids after the largest stored one, in the order of their keys. The rows are written to a staging folder once.
+        """
+        keys, row_id, partition = TABLE_KEYS[table], ID_COLUMNS[table], PARTITION_COLUMNS[table]
+        given = [c for c in self.schema(table).names if c in df.columns and c != row_id]
+        new = self.read_staged(self.stage(self._conform(df, table).select(*given), table))
+        table_now = self.read(table)
+        stored = table_now.join(new.select(partition).distinct(), partition, "left_semi")
+        absent = [c for c in self.schema(table).names if c not in given]
+        both = new.join(stored.dropna(subset=keys).select(*keys, *absent), keys, "left")
+        fresh = assign_dense_ids(both.where(F.col(row_id).isNull()).drop(row_id), keys, row_id, max_or_zero(table_now, row_id))
+        rows = self._conform(both.where(F.col(row_id).isNotNull()).unionByName(fresh), table)
+        return self.read_staged(self.stage(rows, table), self.schema(table))
+
+    def replace(self, new: DataFrame, table: str) -> None:
+        """Spark's writer replaces the partitions that hold new rows, and no others.
+
+        What they will hold is written first, since a partition can't be read while it is replaced.
+        """
+        keys, partition = TABLE_KEYS[table], PARTITION_COLUMNS[table]
+        old = self.read(table).join(new.select(partition).distinct(), partition, "left_semi").join(new.select(*keys), keys, "left_anti")
+        rows = self.read_staged(self.stage(old.unionByName(new), table), self.schema(table))
         # Rebalancing splits a large partition over as many tasks as its size asks for.
-        rows.hint("rebalance", "_p").write.partitionBy("_p").parquet(self._path(table, folder))
-        written = {n.removeprefix("_p="): f"{folder}/{n}" for n in self._list(self._path(table, folder)) if n.startswith("_p=")}
-        self._publish_partitions(table, self._partition_dirs(table) | written)
+        writer = rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition).parquet(self._partitions(table))
 
-    def upsert(self, df: DataFrame, table: str, keys: list[str], references: dict[str, DataFrame] | None = None) -> int:
+    def upsert(self, df: DataFrame, table: str, references: dict[str, DataFrame] | None = None) -> int:
         """Replace rows with the same key and add the rest; one row per key afterwards.
 
         Rows with a null in their key never conflict. ``references`` gives, by column, a table
         with a column of that name that must hold every value which is not null. New rows that
-        share a key or refer to nothing raise ValueError, and the table stays as it was.
+        share a key or refer to nothing raise ValueError, and the table stays as it was. Returns the number of rows
+        written. A run that is stopped while partitions are replaced is made good by running it again.
         """
-        new = self.read_staged(self.stage(self._conform(df, table), table), self.schema(table))
-        if not new.dropna(subset=keys).groupBy(*keys).count().where("count > 1").isEmpty():
+        keys = TABLE_KEYS[table]
+        if not df.dropna(subset=keys).groupBy(*keys).count().where("count > 1").isEmpty():
             raise ValueError(f"new rows of {table} share a key ({', '.join(keys)})")
         for column, known in (references or {}).items():
-            if not new.select(column).dropna().distinct().join(known.select(column), column, "left_anti").isEmpty():
+            if not df.select(column).dropna().distinct().join(known.select(column), column, "left_anti").isEmpty():
                 raise ValueError(f"new rows of {table} have a {column} that does not exist")
-        if table in PARTITION_COLUMNS:
-            self._upsert_partitions(new, table, keys)
-            return self.read(table).count()
-        kept = self.read(table).join(new.select(*keys), keys, "left_anti")
-        staged = self.stage(kept.unionByName(new), table)
-        self.publish_generation(staged, table)
-        return self.read(table).count()
+        new = self.merge(df, table)
+        self.replace(new, table)
+        return new.count()
 
     def rebuild_all(self) -> None:
         """Empty all eight tables; declared column comments live in the schemas."""

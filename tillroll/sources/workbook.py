@@ -6,7 +6,8 @@ task decodes its files with ``zipfile`` and ``xml.etree``, yielding rows in
 bounded chunks. Every sheet's first row is its header. Identifier columns stay
 text (whole numbers without a trailing ``.0``), the invoice time may be a date
 serial or text, and the usual missing-value markers read as null. Sheets are
-numbered across files in path order, then by position in the workbook.
+numbered across files in path order, then by position in the workbook. Rows have their
+number in the sheet, the header being 1.
 """
 
 from __future__ import annotations
@@ -97,16 +98,19 @@ def _cell_value(c, shared: list[str]) -> tuple[str | None, bool]:
     return v.text, True
 
 
-def _rows(z: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[list]:
+def _rows(z: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list]]:
+    """Each row's number in its sheet and its cells; rows without a number follow the one before."""
+    number = 0
     for _, row in ET.iterparse(z.open(part)):
         if row.tag != f"{{{_NS['m']}}}row":
             continue
+        number = int(row.get("r") or number + 1)
         values: dict[int, tuple[str | None, bool]] = {}
         for c in row.findall("m:c", _NS):
             values[_col_index(c.get("r"))] = _cell_value(c, shared)
         row.clear()
         width = max(values) + 1 if values else 0
-        yield [values.get(i, (None, False)) for i in range(width)]
+        yield number, [values.get(i, (None, False)) for i in range(width)]
 
 
 def _number_text(s: str | None) -> str | None:
@@ -135,7 +139,7 @@ def sheet_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if "xl/sharedStrings.xml" in z.namelist():
                 shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
             for part in _sheets(z):
-                for values in _rows(z, part, shared):
+                for _, values in _rows(z, part, shared):
                     out.extend({"path": path, "name": v} for v, _ in values if v)
                     break
         yield pd.DataFrame(out, columns=["path", "name"])
@@ -156,14 +160,13 @@ def decode_files(batches: Iterator[pd.DataFrame], chunk: int = 50_000) -> Iterat
                 shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
             out = []
             for sheet_index, part in enumerate(_sheets(z)):
-                header, row_no = None, 0
-                for values in _rows(z, part, shared):
+                header = None
+                for row_no, values in _rows(z, part, shared):
                     if header is None:
                         header = [h if h is not None else "" for h, _ in values]
                         continue
                     if all(v is None or v == "" for v, _ in values):
                         continue
-                    row_no += 1
                     rec = {"path": path, "sheet_index": sheet_index, "row_no": row_no, "received_at": _naive(mtime)}
                     for i, name in enumerate(header):
                         target = SOURCE_COLUMNS.get(name)
@@ -184,9 +187,9 @@ def decode_files(batches: Iterator[pd.DataFrame], chunk: int = 50_000) -> Iterat
 
 
 def _timestamp(c):
-    """A date serial (days since 1899-12-30) or an ISO-like text as a zone-less time."""
+    """A date serial (days since 1899-12-30, to the millisecond) or an ISO-like text as a zone-less time."""
     serial = c.try_cast("double")
-    from_serial = F.timestamp_seconds(F.round((serial - 25569) * 86400)).cast("timestamp_ntz")
+    from_serial = F.timestamp_millis(F.round((serial - 25569) * 86_400_000).cast("bigint")).cast("timestamp_ntz")
     return F.when(serial.isNotNull(), from_serial).otherwise(F.to_timestamp_ntz(c))
 
 
@@ -229,4 +232,17 @@ def workbook_lines(files: DataFrame) -> DataFrame:
                             F.lit(None).cast("timestamp").alias("modificationTime"))
     decoded = one_each.repartition("path").mapInPandas(decode_files, DECODED_SCHEMA)
     return decoded.select(F.col("path").cast("bigint").alias("file_id"), (F.col("sheet_index") + 1).alias("sheet_no"),
-                          (F.col("row_no") + 1).alias("row_no"), *_typed_values())
+                          "row_no", *_typed_values())
+
+
+def missing_columns(files: DataFrame) -> DataFrame:
+    """(file_id, missing_columns): the required headers that no sheet of a workbook has, in alphabetical order.
+
+    Workbooks with all columns have null. Only the first row of each sheet is parsed.
+    """
+    contents = files.select(F.col("file_id").cast("string").alias("path"), "content")
+    headers = contents.repartition("path").mapInPandas(sheet_headers, "path string, name string").groupBy("path").agg(F.collect_set("name").alias("names"))
+    required = F.array(*[F.lit(c) for c in sorted(SOURCE_COLUMNS)])
+    absent = F.array_except(required, F.coalesce("names", F.array().cast("array<string>")))
+    return files.select("file_id", F.col("file_id").cast("string").alias("path")).join(headers, "path", "left").select(
+        "file_id", F.when(F.size(absent) > 0, F.array_join(absent, ", ")).alias("missing_columns"))
