@@ -59,7 +59,8 @@ def test_texts_are_learned_beyond_their_beginnings(spark):
     # Made-up pages that all begin with the same long notice.
     notice = "0123456789 " * 50
     rows = [(i, notice + ("the cat sat on the mat and slept. " if i % 2 else "der hund lief schnell in das haus. ") * 20, "en" if i % 2 else "de") for i in range(1, 21)]
-    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(docs.withColumns({"share": F.lit(1), "n": F.lit("x"), "pieces": F.lit(None)}))
     new = spark.createDataFrame([(1, "the cat slept"), (2, "der hund lief")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in identify_languages(new, model).collect()} == {1: "en", 2: "de"}
     text = "".join(map(chr, range(1000, 11000)))

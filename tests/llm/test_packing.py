@@ -52,3 +52,14 @@ def test_ids_are_those_of_the_tokenizer(spark):
         assert r.doc_tokens == len(ids[r.doc_id])
         assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes())
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
+
+
+def test_short_texts_fill_their_sequences(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(i, "a b c") for i in range(2000)], "doc_id long, text string").coalesce(1)
+    rows = pack_documents(docs, path).collect()
+    assert sum(r.length for r in rows) / (2048 * len({r.sequence_id for r in rows})) > 0.95
+    few = defaultdict(int)
+    for r in pack_documents(docs, path, max_segments=10).collect():
+        few[r.sequence_id] += 1
+    assert max(few.values()) == 10

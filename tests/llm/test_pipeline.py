@@ -51,3 +51,12 @@ def test_repeated_passages_stay_once(spark, data_root):
     assert left[3] == texts[3] and left[9] == texts[9]
     assert left[5].strip() == words(4, 90) and left[8].strip() == words(5, 70)
     assert 11 not in left
+
+
+def test_stages_leave_other_columns_out(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    columns = docs.columns
+    clashing = ["lang_pred", "score", "share", "group_id", "kept", "carried", "copies", "copy", "size"]
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = written(stage(spark, docs.withColumns({c: F.lit(0) for c in clashing}), data_root), name)
+        assert docs.columns == columns and docs.count() > 100

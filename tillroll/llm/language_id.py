@@ -144,7 +144,7 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_char
     a hash of doc_id. They share ``sample_chars`` evenly; of a text longer than its share, pieces
     from its beginning to its end are taken. Held-out documents and null labels are left out. The
     driver holds the sample, whose size depends on the number of languages alone."""
-    labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").isNotNull())
+    labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= sample_docs)
     chosen = chosen.select("doc_id", F.expr(f"{sample_chars} div count(*) over (partition by lang)").alias("share"))
@@ -154,7 +154,7 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_char
             parts = [sample_pieces(t, max(n, 1)) for t, n in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(parts, pa.list_(pa.string()))], names=["doc_id", "lang", "pieces"])
 
-    sampled = labelled.join(chosen, "doc_id").select(F.col("doc_id").cast("long"), "lang", "text", "share")
+    sampled = labelled.join(F.broadcast(chosen.select("doc_id", "share")), "doc_id").select(F.col("doc_id").cast("long"), "lang", "text", "share")
     texts: dict[str, list[str]] = {}
     for r in sampled.mapInArrow(pieces, "doc_id long, lang string, pieces array<string>").orderBy("doc_id").collect():
         texts.setdefault(r.lang, []).extend(r.pieces)

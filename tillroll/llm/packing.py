@@ -23,7 +23,6 @@ from tokenizers import Tokenizer
 from tillroll.llm.tables import read_table
 
 SEQUENCE_TOKENS = 2048
-MAX_SEGMENTS = 64
 END_ID = 1
 #: Room of at most so many tokens may stay as padding.
 MAX_PADDING = 16
@@ -124,18 +123,19 @@ def _encoder(path: str) -> CachedEncoder:
     return CachedEncoder(path)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS, max_segments: int = MAX_SEGMENTS, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS, max_segments: int | None = None, end_id: int = END_ID) -> DataFrame:
     """Pack all of ``docs`` (doc_id, text) into sequences of at most ``sequence_tokens`` tokens.
 
     tokenizer: path of a byte-level BPE file that each executor can read. A text's ids end with
-    ``end_id``; null and empty texts are that id alone. All tokens bear loss. Each task packs
-    its own rows, batch by batch, without a shuffle; sequences don't span batches.
+    ``end_id``; null and empty texts are that id alone. All tokens bear loss. Without
+    ``max_segments``, a sequence takes as many pieces as fit. Each task packs its own rows, batch by
+    batch, without a shuffle; sequences don't span batches.
 
     Returns one row per piece: doc_id, start (ids of the document before it), length,
     ids_crc32 (of its ids as little-endian 32-bit numbers), doc_tokens, sequence_id and offset
     in the sequence.
     """
-    limits = (sequence_tokens, max_segments, sequence_tokens)
+    limits = (sequence_tokens, max_segments or sequence_tokens, sequence_tokens)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = _encoder(tokenizer), np.array([end_id], "<u4")
