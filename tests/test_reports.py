@@ -15,8 +15,8 @@ def test_retention_counts_each_customer_once_a_month(spark):
     rows = [("a", T(2023, 1, 5)), ("a", T(2023, 1, 9)), ("a", T(2023, 3, 31)), ("b", T(2023, 1, 31)), ("c", T(2023, 2, 1)), (None, T(2023, 4, 2)), ("d", None)]
     got = cohort_retention(spark.createDataFrame(rows, "customer_id string, invoice_date timestamp_ntz")).collect()
     assert {(r.cohort_month.month, r.months_since): (r.cohort_size, r.active_customers, r.retention) for r in got} == {
-        (1, 0): (2, 2, Decimal(1)), (1, 1): (2, 0, Decimal(0)), (1, 2): (2, 1, Decimal("0.5")), (1, 3): (2, 0, Decimal(0)),
-        (2, 0): (1, 1, Decimal(1)), (2, 1): (1, 0, Decimal(0)), (2, 2): (1, 0, Decimal(0))}
+        (1, 0): (2, 2, Decimal(1)), (1, 1): (2, 0, Decimal(0)), (1, 2): (2, 1, Decimal("0.5")),
+        (2, 0): (1, 1, Decimal(1)), (2, 1): (1, 0, Decimal(0))}
 
 
 def test_pairs_and_lift(spark):

@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 import time
+from collections import Counter
 
 import pytest
 
+from tillroll.functions.numeric import nan_to_null
+from tillroll.operators.cleaning import clean
 from tillroll.schemas import RAW_SCHEMA
 from tillroll.streaming import clean_lines, weekly_units
 
@@ -39,10 +43,10 @@ def test_clean_stream_retracts_a_later_kept_copy(spark):
               _line(6, "101", "B2", 1, t, 2.0, "9", dt.datetime(2023, 1, 4))]
     out, ck = os.path.join(d, "out"), os.path.join(d, "ck")
     _deliver(spark, landing, "day1", first, 1)
-    clean_lines.run(spark, landing, out, ck, partitions=2)
+    clean_lines.run(spark, landing, out, ck)
     assert sorted(r.row_no for r in clean_lines.kept_lines(spark, out).collect()) == [10]
     _deliver(spark, landing, "day2", second, 2)
-    clean_lines.run(spark, landing, out, ck, partitions=2)
+    clean_lines.run(spark, landing, out, ck)
     kept = {r.row_no: r.customer_id for r in clean_lines.kept_lines(spark, out).collect()}
     assert kept == {5: "8", 6: "9"}
     rejected = {r.row_no: r.reject_reason for r in clean_lines.rejected_lines(spark, out).collect()}
@@ -50,10 +54,37 @@ def test_clean_stream_retracts_a_later_kept_copy(spark):
     audit = {(str(r.arrival_date), r.outcome): r.lines for r in clean_lines.arrival_audit(spark, out).collect()}
     assert audit == {("2023-01-03", "duplicate"): 1, ("2023-01-03", "cancellation"): 1, ("2023-01-04", "kept"): 2}
     # A third start with nothing new changes nothing.
-    clean_lines.run(spark, landing, out, ck, partitions=2)
+    clean_lines.run(spark, landing, out, ck)
     assert clean_lines.kept_lines(spark, out).count() == 2
 
 
+def test_clean_stream_equals_cleaning_everything_at_once(spark):
+    """Many copies of made-up lines in any order, one file a batch, with a stop halfway."""
+    d = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(d, "landing")
+    os.makedirs(landing)
+    rng = random.Random(4)
+    rows = []
+    for n in rng.sample(range(400), 400):
+        when = rng.choice([None, dt.datetime(2023, 1, 31, 23), dt.datetime(2023, 2, 1)])
+        rows.append(_line(n, rng.choice(["1", "2", "C3", None]), rng.choice(["A", " A", "POST", None]), rng.choice([1, 2, 0, None]), when,
+                          rng.choice([1.5, float("nan"), None]), rng.choice(["7", "8", None]), dt.datetime(2023, 2, 2 + len(rows) // 80), sheet=n % 3))
+    out, ck = os.path.join(d, "out"), os.path.join(d, "ck")
+    for k in range(5):
+        _deliver(spark, landing, f"day{k}", rows[k * 80 : k * 80 + 80], k)
+        if k in (2, 4):
+            clean_lines.run(spark, landing, out, ck, files_per_trigger=1)
+    everything = spark.createDataFrame(rows, RAW_SCHEMA).withColumn("unit_price", nan_to_null("unit_price"))
+    kept, rejected = clean(everything)
+    columns = everything.columns
+    assert sorted(clean_lines.kept_lines(spark, out).select(columns).collect(), key=repr) == sorted(kept.select(columns).collect(), key=repr)
+    columns = [*columns, "reject_reason"]
+    expected = rejected.select(columns).collect()
+    assert sorted(clean_lines.rejected_lines(spark, out).select(columns).collect(), key=repr) == sorted(expected, key=repr)
+    counts = Counter((r.received_at.date(), r.reject_reason) for r in expected) + Counter((r.received_at.date(), "kept") for r in kept.collect())
+    assert {(r.arrival_date, r.outcome): r.lines for r in clean_lines.arrival_audit(spark, out).collect()} == counts
+
+
 @pytest.mark.parametrize("files_per_trigger", [1, 64])
 def test_weekly_stream_drops_late_lines(spark, files_per_trigger):
     d = tempfile.mkdtemp(prefix="stream-")

@@ -103,7 +103,7 @@ def passes_row_rules() -> Column:
 def mark_repeats(df: DataFrame, among: DataFrame, key: Sequence[str] = DUPLICATE_KEY) -> DataFrame:
     """Add ``_repeat``: an earlier line of ``among``, in (sheet_no, row_no) order, has the same key; nulls equal.
 
-    Only the keys of lines that do have repeats, and the position of the first one, meet the lines again.
+    ``among`` holds the lines of ``df`` that can repeat others, and maybe more. Only the keys of lines that do have repeats, and the position of the first one, meet the lines again.
     """
     position = F.struct("sheet_no", "row_no")
     firsts = (

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def cohort_retention(history: DataFrame) -> DataFrame:
     """Per month of first purchase and month since: how many of its customers order.
 
-    Every month up to the latest one of the history has a row, also without orders.
+    Lines without a customer or a date don't count. Every month up to the latest one of the
+    others has a row, also without orders.
     """
     dated = history.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
     months = dated.select("customer_id", F.to_date(F.trunc("invoice_date", "month")).alias("month")).distinct()
@@ -19,7 +20,7 @@ def cohort_retention(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_customers"))
     # One row per cohort from here on.
     sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    last = history.agg(F.to_date(F.trunc(F.max("invoice_date"), "month")).alias("last_month"))
+    last = months.agg(F.max("month").alias("last_month"))
     age = F.round(F.months_between("last_month", "cohort_month")).cast("int")
     grid = sizes.join(F.broadcast(last), F.col("cohort_month") <= F.col("last_month")).select(
         "cohort_month", "cohort_size", F.explode(F.sequence(F.lit(0), age)).alias("months_since"))
