@@ -622,6 +622,15 @@ def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_history(m.history, m.orders, HISTORY_FIRST_MONTH_END, HISTORY_LAST_MONTH_END)
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of recency, frequency and spend per customer at every month end, and the segment before."""
+    from tillroll.operators.segments import customer_segments as segments
+
+    path = f"{new_run_dir(spark, 'segments')}/features"
+    customer_feature_history(spark, data_dir).write.parquet(path)
+    return segments(spark.read.parquet(path))
+
+
 def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per product and Monday week."""
     from tillroll.operators.demand import weekly_demand as weekly
@@ -719,6 +728,14 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history(kept_lines(spark, data_dir), stored_tables(spark, data_dir)["products"])
 
 
+def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, customers, units and revenue per month and country, with subtotals."""
+    from tillroll.operators.sales import sales_report as report
+
+    m = MartInputs(spark, data_dir)
+    return report(m.history, m.stored["orders"], m.built["orders"])
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers of each first-purchase month who still order in later months."""
     from tillroll.operators.retention import cohort_retention

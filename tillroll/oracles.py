@@ -91,6 +91,8 @@ def oracle_queries() -> dict[str, str]:
         "weekly_demand": statement("weekly_demand"),
         "demand_forecast": statement("demand_forecast"),
         "customer_feature_history": statement("customer_feature_history"),
+        "customer_segments": statement("customer_segments"),
+        "sales_report": statement("sales_report"),
         "line_total": statement("item_line_totals"),
         "load_customers": statement("new_customers"),
         "load_products": statement("new_products"),
