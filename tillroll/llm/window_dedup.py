@@ -1,10 +1,8 @@
-"""Remove word windows that an earlier document holds too, on a compacted de Bruijn graph.
+"""Remove word windows that an earlier document holds too.
 
-Word k-mers are the edges of a de Bruijn graph; a text is a path through it. Where all
-texts through an edge go on alike, the path has no branch, and its windows share their set of
-documents. Such paths are compacted: one sampled k-mer, joined with the source
-coordinates (the first document) of its copies, decides the whole stretch. Only windows at
-branches are compared one by one, again by their first document.
+Runs of five words are sampled by their fingerprints and grouped with what surrounds them. Where
+all copies of a run go on alike, the first document that holds it decides the whole stretch at
+once. Only windows where copies part are compared one by one, again by their first document.
 """
 
 from __future__ import annotations
