@@ -38,6 +38,23 @@ def test_asides_stay_out_though_they_hold_articles_or_most_text():
     assert main_text(post + teaser + comments) == "A short post, but all that this page is about. It has two sentences."
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<body><div><h2>Opening hours</h2></div><div>Nine to five</div><div><a href=/>Home</a></div></body>", "Opening hours\nNine to five"),
+        ("<article><section class='search-algorithms'><p>Binary search.</p></section><section id=notice-board><p>On the board.</p></section></article>", "Binary search.\nOn the board."),
+        ("<article><p>Some words.</p><div class=cookieBanner><p>We use cookies.</p></div><div id=userComments><p>So true.</p></div></article>", "Some words."),
+        ("<article><p>Some words.</p><div class='comment-list'><p>So true.</p></div><div class='x related-posts'><p>More.</p></div></article>", "Some words."),
+        ("<article><p>Some <span class=ad>cheap shoes</span> words.</p></article>", "Some words."),
+        ("<article><p>Some <span style='display: none'>a <span>b</span> c</span>words.</p></article>", "Some words."),
+        ("<article><p>Some <span hidden>a <b>b</b> <span>c</span> d</span>words, <a class=x href=y>linked</a> too.</p></article>", "Some words, linked too."),
+        ("<article><pre><code>x = 1 <span class=comment># one</span></code></pre></article>", "x = 1 # one"),
+    ],
+)
+def test_short_pages_names_and_elements_within_lines(html, text):
+    assert main_text(html) == text
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):

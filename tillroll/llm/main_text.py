@@ -24,7 +24,7 @@ from tillroll.llm.tables import read_table
 #: Log odds that the text of an element is content, by element name.
 ELEMENT_ODDS = {
     "nav": -9, "footer": -9, "aside": -9, "form": -9, "menu": -9, "button": -9, "select": -9, "dialog": -9, "header": -6,
-    "article": 4, "main": 3, "h1": 1, "p": 1, "blockquote": 1, "pre": 1, "table": 0.5, "figure": 0.5,
+    "article": 4, "main": 3, "h1": 1, "h2": 1, "h3": 1, "p": 1, "blockquote": 1, "pre": 1, "table": 0.5, "figure": 0.5,
 }
 
 #: The same by words in class, id and role.
@@ -36,6 +36,17 @@ NAMES = {
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 
+#: Words that say how something is laid out, not what it is about. In an article, a name tells only
+#: if it has no other words: "comment-list" does, "search-algorithms" does not.
+LAYOUT = {
+    "area", "article", "articles", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "container", "content", "entry", "field", "form",
+    "group", "header", "inner", "item", "items", "left", "link", "links", "list", "main", "outer", "page", "panel", "post", "posts", "right", "section",
+    "site", "slot", "stories", "thread", "title", "top", "unit", "user", "wrap", "wrapper",
+}
+
+#: Names of advertising within a line. Other names may mark up the text itself, as in program code.
+INLINE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "promo", "sponsor", "sponsored"}
+
 #: Odds from which a block counts as content by itself when wrappers are judged.
 CLEAR_ODDS = 1
 
@@ -55,7 +66,16 @@ _SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "
 
 _TAG = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _NAMED = re.compile(r"""(?:^|[\s"'])(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def _telling(names: str, known: set[str], strict: bool) -> bool:
+    """Whether one of the names, split at capitals and signs, has a known word; if strict, beside words of layout only."""
+    for name in names.split():
+        words = {w.lower() for w in _WORDS.findall(name)}
+        if not known.isdisjoint(words) and not (strict and words - NAMES - LAYOUT):
+            return True
+    return False
 
 
 @dataclass
@@ -112,7 +132,6 @@ class _Reader:
             self.blocks.append(Block(text, odds, at.number, at.aside, at.core))
         self.parts, self.linked = [], 0
 
-
     def open(self, name: str, attributes: str, outer: _Open, number: int) -> _Open:
         odds, silent = ELEMENT_ODDS.get(name, 0.0), outer.silent or name in SILENT
         against = 0.0
@@ -122,12 +141,14 @@ class _Reader:
             odds = 0.0  # the heading of an article
         if attributes:
             for key, value in _NAMED.findall(attributes):
-                key, value = key.lower(), value.strip("\"'").lower()
+                key, value = key.lower(), value.strip("\"'")
                 if key == "style":
-                    silent |= "display:none" in value.replace(" ", "")
+                    silent |= "display:none" in value.replace(" ", "").lower()
                 elif key in ("hidden", "aria-hidden"):
-                    silent |= key == "hidden" or value == "true"
-                elif name not in ("body", "html", "article", "main") and not NAMES.isdisjoint(_WORDS.findall(value)):
+                    silent |= key == "hidden" or value.lower() == "true"
+                elif name in _INLINE:
+                    silent |= _telling(value, INLINE_NAMES, strict=True)
+                elif name not in ("body", "html", "article", "main") and _telling(value, NAMES, strict=outer.core > 0):
                     against += NAME_ODDS
         opened = _Open(name, outer.odds + odds, silent, number, outer.aside, outer.core)
         if against:
@@ -138,6 +159,12 @@ class _Reader:
             opened.core = len(self.cores) - 1
         return opened
 
+    def judge_short(self) -> None:
+        """Where no block is clear, the page is about its short ones."""
+        if all(b.odds < CLEAR_ODDS for b in self.blocks):
+            for b in self.blocks:
+                b.odds += CLEAR_ODDS
+
     def judge_asides(self) -> None:
         """Let asides count against their blocks, except those that wrap what the page is about: its
         main element, its article, or nearly all of its text."""
@@ -203,16 +230,23 @@ def text_blocks(html: str) -> list[Block]:
             reader.parts.append(" ")
         if name == "a":
             reader.links = 0 if tag[1] else 1
-        if name in _INLINE and not (tag[3] and not tag[1] and name not in _VOID and "=" in tag[3] and name != "a"):
-            if not tag[1] or all(o.name != name for o in stack[-3:]):
+        if name in _INLINE:
+            # Elements within a line only matter if they have attributes, or lie in such a one of the same name.
+            around = len(stack) - 1
+            while stack[around].name in _INLINE and stack[around].name != name:
+                around -= 1
+            if stack[around].name == name:
+                if tag[1]:
+                    del stack[around:]
+                    continue
+            elif tag[1] or not tag[3].strip(" /"):
                 continue
-        if name not in _INLINE:
+        else:
             reader.end_block(stack[-1])
         if tag[1]:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k].name == name:
-                    if name not in _INLINE or k == len(stack) - 1:
-                        del stack[k:]
+                    del stack[k:]
                     break
             continue
         if name == "body":
@@ -228,6 +262,7 @@ def text_blocks(html: str) -> list[Block]:
             end = re.compile(f"</{name}", re.I).search(html, at)
             at = end.start() if end else size
     reader.end_block(stack[-1])
+    reader.judge_short()
     reader.judge_asides()
     return reader.blocks
 
