@@ -1,10 +1,11 @@
 import random
+from collections import Counter
 
 import numpy as np
 
 from tillroll.llm import embedding_dedup, near_dedup
 from tillroll.llm.embedding_dedup import near_vectors
-from tillroll.llm.near_dedup import Draws, near_duplicates, similarity, weighted_shingles, word_frequencies
+from tillroll.llm.near_dedup import Draws, near_duplicates, similarity, weighted_shingles, word_levels
 
 
 def groups(pairs, nodes):
@@ -82,7 +83,24 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
             copy[rng.randrange(len(copy))] = rng.choice(vocab)
         texts.append(copy)
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    known = word_frequencies(docs)
-    own = [weighted_shingles(np.frombuffer(" ".join(t).encode(), np.uint8), known) for t in texts]
+    assert {r.doc_id: r.group_id for r in near_duplicates(docs).collect()} == expected_groups(texts)
+
+
+def expected_groups(texts):
+    """Groups of lists of words, from comparing all pairs."""
+    n = Counter(w for t in texts for w in set(t))
+    own = [weighted_shingles(np.frombuffer(" ".join(t).encode(), np.uint8), word_levels(np.array([n[w] for w in t]), len(texts))) for t in texts]
     pairs = [(i, j) for i in range(len(own)) for j in range(i) if similarity(own[i], own[j]) >= 0.8]
-    assert {r.doc_id: r.group_id for r in near_duplicates(docs).collect()} == groups(pairs, range(len(texts)))
+    return groups(pairs, range(len(texts)))
+
+
+def test_pairs_near_the_limit_that_differ_in_rare_names(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_CHARS", 50_000)
+    rng = random.Random(6)
+    form = [rng.choice(["the", "form", "of", "a", "person", "named", "is", "to", "be", "sent"]) + str(rng.randrange(9)) for _ in range(200)]
+    texts = []
+    for k in range(150):  # forms filled in with names that few others share; the more names, the less alike
+        texts.append([f"name{rng.randrange(4000)}" if i < k % 5 * 40 and i % 40 == 7 else w for i, w in enumerate(form)])
+        texts.append([f"word{rng.randrange(300)}" for _ in range(100)])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in near_duplicates(docs).collect()} == expected_groups(texts)

@@ -1,7 +1,7 @@
 """Near-duplicate documents by consistent weighted sampling of TF-IDF shingles.
 
 A shingle is five consecutive words; it weighs its count in the document times the mean
-inverse document frequency of its words. Improved consistent weighted sampling draws one
+inverse document frequency of its words, which counts all documents. Improved consistent weighted sampling draws one
 shingle per hash function so that two documents draw the same one with a probability equal
 to their weighted Jaccard similarity. Bands of draws give candidate pairs, which are
 verified on the whole texts.
@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +24,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
 
-#: Words in fewer than one in so many documents all weigh like those in one in so many. So the
-#: table of other words has at most this times the mean number of distinct words of a document.
-RAREST = 1000
+#: Characters of text that a task holds at once.
+BLOCK_CHARS = 8_000_000
 
 #: Shingles that are hashed at once.
 _CHUNK = 1024
@@ -75,38 +73,67 @@ class Draws:
         return np.array(picks)[best, np.arange(len(best))]
 
 
-def word_frequencies(docs: DataFrame, rarest: int = RAREST) -> tuple[np.ndarray, np.ndarray, float]:
-    """Fingerprints of the commoner words, sorted, their inverse document frequencies, and that of
-    all other words."""
+def word_levels(n: np.ndarray, total: int) -> np.ndarray:
+    """Inverse document frequencies of words in ``n`` of ``total`` documents, in tenths: one byte each."""
+    return np.minimum(np.rint(10 * (1 + np.log(total / n))), 255).astype(np.uint8)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [np.unique(word_ranks(t, *word_bounds(t))) for t in byte_arrays(batch.column(0))]
-            word, n = np.unique(np.concatenate([np.empty(0, np.uint64), *words]), return_counts=True)
-            yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
-
-    total = docs.count()
-    counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    common = counted.where(F.col("n") * rarest > total).toPandas()
-    words = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    return words[order], 1 + np.log(total / common["n"].to_numpy(float)[order]), 1 + float(np.log(rarest))
 
-
-def weighted_shingles(text: np.ndarray, known: tuple[np.ndarray, np.ndarray, float], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted fingerprints of a text's shingles, and their weights. A shorter text is one shingle."""
-    common, values, rare = known
+def weighted_shingles(text: np.ndarray, levels: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted fingerprints of a text's shingles, and their weights. A shorter text is one shingle.
+    levels: the inverse document frequency of each of its words, in tenths."""
     words = word_ranks(text, *word_bounds(text))
     size = min(size, len(words))
     if not size:
         return words, np.empty(0)
-    weight = np.full(len(words), rare)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, words), len(common) - 1)
-        weight = np.where(common[at] == words, values[at], rare)
     shingles, first, n = np.unique(run_ranks(words, size), return_index=True, return_counts=True)
-    mean = sum(weight[k : len(weight) - size + 1 + k] for k in range(size)) / size
-    return shingles, n * mean[first]
+    sums = np.cumsum(np.append(0, levels.astype(np.int64)))
+    return shingles, n * (sums[first + size] - sums[first]) / (10 * size)
+
+
+def _shingles_of(texts: pa.Array, levels: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for text, level in zip(byte_arrays(texts), levels, strict=True):
+        yield weighted_shingles(text, np.frombuffer(level.as_py() or b"", np.uint8))
+
+
+def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Of each document (doc_id, text): levels of its words, a fingerprint of all its shingles, and its bands of draws.
+
+    Document frequencies count all documents. Blocks of texts look up those of their own words, so no
+    task and no broadcast holds the vocabulary. Texts without words have null fingerprints.
+    """
+    total, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(chars // BLOCK_CHARS + 1)).cast("int"))
+
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        words = [np.unique(word_ranks(t, *word_bounds(t))) for b in table.to_batches() for t in byte_arrays(b.column("text"))]
+        word, n = np.unique(np.concatenate([np.empty(0, np.uint64), *words]), return_counts=True)
+        return pa.table([pa.array(np.full(len(word), key[0].as_py(), np.int32)), pa.array(word.view(np.int64)), pa.array(n)], names=["block", "word", "n"])
+
+    found = written(blocks.groupBy("block").applyInArrow(count, "block int, word long, n long"), "block-words")
+    frequencies = written(found.groupBy("word").agg(F.sum("n").alias("n")), "document-frequencies")
+    known = found.select("block", "word").join(frequencies, "word")
+
+    def sign(texts: pa.Table, known: pa.Table) -> pa.Table:
+        draws = Draws(bands * rows)
+        word = known.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(word)
+        word, level = word[order], word_levels(known.column("n").to_numpy()[order], total)
+        levels, content, signed = [], [], []
+        for batch in texts.to_batches():
+            for text in byte_arrays(batch.column("text")):
+                own = level[np.searchsorted(word, word_ranks(text, *word_bounds(text)))]
+                shingles, weights = weighted_shingles(text, own)
+                levels.append(own.tobytes())
+                if not len(shingles):
+                    content.append(None)
+                    signed.append(None)
+                    continue
+                content.append(int(mixed(shingles * np.uint64(3) + weights.astype(np.float32).view(np.uint32)).sum().view(np.int64)))
+                signed.append(run_ranks(draws(shingles, weights), rows)[::rows].view(np.int64))
+        columns = [texts.column("doc_id"), pa.array(levels, pa.binary()), pa.array(content, pa.int64()), pa.array(signed, pa.list_(pa.int64()))]
+        return pa.table(columns, names=["doc_id", "levels", "content", "bands"])
+
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(sign, "doc_id long, levels binary, content long, bands array<long>")
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -116,7 +143,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
-def links_across(members: DataFrame, docs: DataFrame, known: Broadcast, min_similarity: float) -> DataFrame:
+def links_across(members: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
     """Links (a, b) between groups that share a bucket.
 
     members: band, value, first_id and group_id of each class in each bucket. Buckets of one group
@@ -136,7 +163,7 @@ def links_across(members: DataFrame, docs: DataFrame, known: Broadcast, min_simi
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         ids, part = table.column("first_id").to_numpy(), table.column("part").to_numpy()
         group = table.column("group_id").to_numpy().copy()
-        own = [weighted_shingles(t, known.value) for b in table.to_batches() for t in byte_arrays(b.column("text"))]
+        own = [s for b in table.to_batches() for s in _shingles_of(b.column("text"), b.column("levels"))]
         total = np.array([weights.sum() for _, weights in own])
         folded = np.array([np.bincount((s % np.uint64(_FOLDS)).astype(np.int64), w, _FOLDS) for s, w in own], np.float32)
         across = key[2] != key[3]
@@ -169,25 +196,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, ban
 
     Returns doc_id, group_id (smallest doc_id of the group) and kept (whether that is its own).
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    known = spark.sparkContext.broadcast(word_frequencies(docs))
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draws = Draws(bands * rows)
-        for batch in batches:
-            content, signed = [], []
-            for text in byte_arrays(batch.column(1)):
-                shingles, weights = weighted_shingles(text, known.value)
-                if not len(shingles):
-                    content.append(None)
-                    signed.append(None)
-                    continue
-                content.append(int(mixed(shingles * np.uint64(3) + weights.astype(np.float32).view(np.uint32)).sum().view(np.int64)))
-                signed.append(run_ranks(draws(shingles, weights), rows)[::rows].view(np.int64))
-            yield pa.record_batch([batch.column(0), pa.array(content, pa.int64()), pa.array(signed, pa.list_(pa.int64()))], names=["doc_id", "content", "bands"])
-
-    signed = written(docs.mapInArrow(sign, "doc_id long, content long, bands array<long>"), "signatures")
+    signed = written(signatures(docs, bands, rows), "signatures")
     classes = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands"))
     classes = written(classes, "text-classes")
     placed = classes.select("first_id", F.posexplode("bands").alias("band", "value"))
@@ -196,22 +206,22 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, ban
     met = placed.join(written(buckets, "buckets"), ["band", "value"]).select("first_id", F.explode(F.array("drawn0", "drawn1", "drawn2")).alias("other"))
     pairs = written(met.where("first_id <> other").selectExpr("least(first_id, other) a", "greatest(first_id, other) b").distinct(), "candidate-pairs")
 
-    members = pairs.selectExpr("a doc_id").unionByName(pairs.selectExpr("b doc_id")).distinct()
-    texts = written(docs.join(members, "doc_id"), "candidate-texts")
+    # Written, so that Spark knows how small it is before it moves any text.
+    members = written(pairs.selectExpr("a doc_id").unionByName(pairs.selectExpr("b doc_id")).distinct(), "candidates")
+    levels = signed.select("doc_id", "levels").join(members, "doc_id")
+    texts = written(docs.join(members, "doc_id").join(levels, "doc_id"), "candidate-texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [
-                similarity(weighted_shingles(a, known.value), weighted_shingles(b, known.value)) >= min_similarity
-                for a, b in zip(byte_arrays(batch.column(2)), byte_arrays(batch.column(3)), strict=True)
-            ]
-            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
-
-    both = pairs.join(texts.selectExpr("doc_id a", "text text_a"), "a").join(texts.selectExpr("doc_id b", "text text_b"), "b")
-    links = both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+            first, second = (_shingles_of(batch.column(f"text_{x}"), batch.column(f"levels_{x}")) for x in "ab")
+            near = [similarity(a, b) >= min_similarity for a, b in zip(first, second, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    both = pairs.join(texts.selectExpr("doc_id a", "text text_a", "levels levels_a"), "a").join(texts.selectExpr("doc_id b", "text text_b", "levels levels_b"), "b")
+    links = both.mapInArrow(verify, "a long, b long")
     joined = connected_components(links)
     members = placed.join(joined, F.col("first_id") == F.col("node"), "left").select("band", "value", "first_id", F.coalesce("component", "first_id").alias("group_id"))
-    more = links_across(members, texts, known, min_similarity)
+    more = links_across(members, texts, min_similarity)
     groups = connected_components(joined.selectExpr("node a", "component b").unionByName(more))
     groups = classes.join(groups, F.col("first_id") == F.col("node"), "left").select("content", F.coalesce("component", "first_id").alias("group_id"))
     return (
