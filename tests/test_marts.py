@@ -3,6 +3,8 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
@@ -10,6 +12,20 @@ from tillroll.operators import drift, features
 from tillroll.operators.demand import demand_forecast
 
 
+def test_exact_percentiles_of_many_and_of_repeated_values(spark):
+    rng = np.random.default_rng(8)
+    columns = {
+        "spread": rng.lognormal(5, 3, 20_000),
+        "ties": rng.integers(0, 4, 20_000) + np.where(rng.random(20_000) < 0.02, rng.random(20_000), 0),
+        "two": np.repeat([1.0, 2.0], 10_000),
+        "one": np.full(20_000, 7.0),
+    }
+    df = spark.createDataFrame(pd.DataFrame(columns)).repartition(5)
+    for name, values in columns.items():
+        assert drift.exact_percentiles(df, name, few=20) == pytest.approx(np.percentile(values, range(10, 100, 10)).tolist(), rel=1e-12), name
+    assert drift.exact_percentiles(df.limit(0), "one") == [None] * 9
+
+
 def test_exact_percentiles_match_numpy(spark):
     values = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0, 5.0, 3.5, 8.25]
     df = spark.createDataFrame([(v,) for v in values], "v double")
