@@ -5,7 +5,7 @@ import numpy as np
 
 from tillroll.llm import embedding_dedup, near_dedup
 from tillroll.llm.embedding_dedup import near_vectors
-from tillroll.llm.near_dedup import Draws, near_duplicates, similarity, weighted_shingles, word_levels
+from tillroll.llm.near_dedup import Draws, near_duplicates, similarity, weighted_shingles, word_levels, words_of
 
 
 def groups(pairs, nodes):
@@ -89,7 +89,7 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
 def expected_groups(texts):
     """Groups of lists of words, from comparing all pairs."""
     n = Counter(w for t in texts for w in set(t))
-    own = [weighted_shingles(np.frombuffer(" ".join(t).encode(), np.uint8), word_levels(np.array([n[w] for w in t]), len(texts))) for t in texts]
+    own = [weighted_shingles(words_of(np.frombuffer(" ".join(t).encode(), np.uint8)), word_levels(np.array([n[w] for w in t]), len(texts))) for t in texts]
     pairs = [(i, j) for i in range(len(own)) for j in range(i) if similarity(own[i], own[j]) >= 0.8]
     return groups(pairs, range(len(texts)))
 

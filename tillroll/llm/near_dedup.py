@@ -78,10 +78,14 @@ def word_levels(n: np.ndarray, total: int) -> np.ndarray:
     return np.minimum(np.rint(10 * (1 + np.log(total / n))), 255).astype(np.uint8)
 
 
-def weighted_shingles(text: np.ndarray, levels: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted fingerprints of a text's shingles, and their weights. A shorter text is one shingle.
-    levels: the inverse document frequency of each of its words, in tenths."""
-    words = word_ranks(text, *word_bounds(text))
+def words_of(text: np.ndarray) -> np.ndarray:
+    """Fingerprints of a text's words."""
+    return word_ranks(text, *word_bounds(text))
+
+
+def weighted_shingles(words: np.ndarray, levels: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted fingerprints of the shingles of a text's ``words``, and their weights. A shorter text is one shingle.
+    levels: the inverse document frequency of each word, in tenths."""
     size = min(size, len(words))
     if not size:
         return words, np.empty(0)
@@ -92,7 +96,7 @@ def weighted_shingles(text: np.ndarray, levels: np.ndarray, size: int = SHINGLE_
 
 def _shingles_of(texts: pa.Array, levels: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for text, level in zip(byte_arrays(texts), levels, strict=True):
-        yield weighted_shingles(text, np.frombuffer(level.as_py() or b"", np.uint8))
+        yield weighted_shingles(words_of(text), np.frombuffer(level.as_py() or b"", np.uint8))
 
 
 def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -105,7 +109,7 @@ def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(chars // BLOCK_CHARS + 1)).cast("int"))
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        words = [np.unique(word_ranks(t, *word_bounds(t))) for b in table.to_batches() for t in byte_arrays(b.column("text"))]
+        words = [np.unique(words_of(t)) for b in table.to_batches() for t in byte_arrays(b.column("text"))]
         word, n = np.unique(np.concatenate([np.empty(0, np.uint64), *words]), return_counts=True)
         return pa.table([pa.array(np.full(len(word), key[0].as_py(), np.int32)), pa.array(word.view(np.int64)), pa.array(n)], names=["block", "word", "n"])
 
@@ -121,8 +125,9 @@ def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         levels, content, signed = [], [], []
         for batch in texts.to_batches():
             for text in byte_arrays(batch.column("text")):
-                own = level[np.searchsorted(word, word_ranks(text, *word_bounds(text)))]
-                shingles, weights = weighted_shingles(text, own)
+                words = words_of(text)
+                own = level[np.searchsorted(word, words)]
+                shingles, weights = weighted_shingles(words, own)
                 levels.append(own.tobytes())
                 if not len(shingles):
                     content.append(None)
