@@ -77,9 +77,9 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
     """For each block's slots of one part, how often all blocks together saw them."""
     slots = table.column("slots").combine_chunks()
     _, place = np.unique(pc.list_flatten(slots).to_numpy(zero_copy_only=False), return_inverse=True)
-    seen = np.bincount(place, pc.list_flatten(table.column("seen")).to_numpy())[place].astype(np.int64)
+    seen = np.bincount(place, pc.list_flatten(table.column("seen")).to_numpy())[place].astype(np.float32)
     ends = np.cumsum(np.append(0, pc.list_value_length(slots).to_numpy(zero_copy_only=False)))
-    totals = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(seen))
+    totals = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(seen, pa.float32()))
     return pa.table([table.column("block"), table.column("part"), totals], names=["block", "part", "totals"])
 
 
@@ -266,8 +266,8 @@ def score_texts(docs: DataFrame, learn_from: Column, block_chars: int = BLOCK_CH
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     known = found.select("block", "word").join(vocabulary.select("word", "n", "n_last"), "word")
-    totals = counted.where("part is not null").select("block", "part", "slots", "seen").groupBy("part").applyInArrow(_add_up, "block int, part int, totals array<long>")
-    known = known.unionByName(totals, allowMissingColumns=True)
+    totals = counted.where("part is not null").select("block", "part", "slots", "seen").groupBy("part").applyInArrow(_add_up, "block int, part int, totals array<float>")
+    known = known.unionByName(written(totals, "pair-totals"), allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
