@@ -24,6 +24,13 @@ def test_base_scores_equal_counting(spark):
             assert r.score < 0
 
 
+def test_words_that_differ_in_a_late_letter_are_counted_apart(spark):
+    docs = spark.createDataFrame([(1, "station1 station2 station2"), (2, "station2 station3")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") == 1).collect()}
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in (rows[1], rows[2])] == [(4, 4, 4), (3, 2, 4)]
+    assert rows[2].base_score == pytest.approx(math.log10(3 / 8) + math.log10(1 / 8) + math.log10(2 / 8))
+
+
 def test_context_helps_on_held_out_documents(spark, data_root):
     rows = document_scores(spark, f"{data_root}/sf0.01").where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
     assert (rows[0] - rows[1]) / rows[2] > 0.1
