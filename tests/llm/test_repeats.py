@@ -85,6 +85,16 @@ def test_repeated_windows_match_a_look_at_every_window(spark, seed, size, vocabu
     assert sum(r.n_removed for r in rows) > 100
 
 
+def test_words_that_differ_in_a_late_letter_are_different(spark):
+    # Made-up texts.
+    words = [f"sentence{c}" for c in "abcdefghijklmnopqrst"]
+    texts = {1: " ".join(words), 2: " ".join(reversed(words)), 3: " ".join(["new", *words[:14]]), 4: " ".join(words[:6] + ["sentencez"] + words[7:13])}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    rows = remove_repeated_windows(docs).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == windows_left(texts, 13)
+    assert {r.doc_id: r.n_removed for r in rows} == {1: 0, 2: 0, 3: 14, 4: 0}
+
+
 def test_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_strings(docs).count() == 0
