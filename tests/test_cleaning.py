@@ -91,3 +91,11 @@ def test_nan_price_is_null_after_scan(spark):
     assert typed.where(F.col("unit_price").isNull()).count() == 1
     kept = cleaning.kept_lines(typed)
     assert kept.where(F.col("row_no") == 1).count() == 1
+
+
+def test_tagging_moves_lines_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = cleaning.tag_lines(edge_rows(spark))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange ") == 1
