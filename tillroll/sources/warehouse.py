@@ -22,6 +22,7 @@ from tillroll.operators.keys import assign_dense_ids, max_or_zero
 from tillroll.schemas import (
     ALL_TABLES, DERIVED_COLUMNS, ID_COLUMNS, PARTITION_COLUMNS, TABLE_COMMENTS, TABLE_KEYS, WAREHOUSE_SCHEMAS,
 )
+from tillroll.session import dropping_shuffles
 
 
 class Warehouse:
@@ -99,7 +100,8 @@ class Warehouse:
     def stage(self, df: DataFrame, table: str) -> str:
         """Write rows to a hidden staging folder of the table; returns its path."""
         path = self._path(table, f"_staging-{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(path)
+        with dropping_shuffles(self.spark):
+            df.write.mode("errorifexists").parquet(path)
         return path
 
     def read_staged(self, path: str, schema=None) -> DataFrame:
