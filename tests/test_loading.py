@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge_rows, one_per_rule
+from tillroll import jobs
 from tillroll.operators.keys import assign_dense_ids
 from tillroll.plans import ingest as ingest_plan
+from tillroll.schemas import LOAD_ORDER
 from tillroll.session import new_run_dir
 from tillroll.sources.warehouse import Warehouse
 
@@ -147,3 +149,24 @@ def test_too_long_customer_fails_its_load_and_stops_the_run(spark):
     assert loads["customers"].inserted == 0 and wh.read("customers").count() == 0
     assert [loads[t].status for t in ["products", "orders", "order_items"]] == ["not_run"] * 3
     assert all(loads[t].skipped is None and loads[t].violations is None for t in ["products", "orders", "order_items"])
+
+
+@pytest.fixture
+def large_tables(spark, tmp_path):
+    """A folder with edge rows and stored tables of a row each, in a session that treats all tables as large."""
+    edge_rows(spark).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    wh = Warehouse(spark, f"{tmp_path}/stored")
+    ingest_plan.ingest(one_per_rule(spark), wh)
+    for t in LOAD_ORDER:
+        wh.read(t).write.parquet(f"{tmp_path}/loaded_{t}.parquet")
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in large}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    yield str(tmp_path)
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_references_of_large_tables_are_checked(spark, large_tables):
+    assert jobs.check_foreign_keys(spark, large_tables).collect() == []
