@@ -170,3 +170,8 @@ def large_tables(spark, tmp_path):
 
 def test_references_of_large_tables_are_checked(spark, large_tables):
     assert jobs.check_foreign_keys(spark, large_tables).collect() == []
+
+
+def test_required_values_of_large_tables_are_checked(spark, large_tables):
+    missing = {tuple(r) for r in jobs.check_not_null(spark, large_tables).collect()}
+    assert missing == {("order_items", "10", "quantity"), ("order_items", "10", "unit_price")}
