@@ -175,3 +175,8 @@ def test_references_of_large_tables_are_checked(spark, large_tables):
 def test_required_values_of_large_tables_are_checked(spark, large_tables):
     missing = {tuple(r) for r in jobs.check_not_null(spark, large_tables).collect()}
     assert missing == {("order_items", "10", "quantity"), ("order_items", "10", "unit_price")}
+
+
+def test_rows_of_large_tables_are_summed_up(spark, large_tables):
+    summary = {r.table_name: tuple(r)[1:] for r in jobs.load_summary(spark, large_tables).collect()}
+    assert summary == {"customers": (3, 3, 0), "products": (3, 3, 0), "orders": (4, 4, 0), "order_items": (6, 6, 0)}
