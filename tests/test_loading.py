@@ -180,3 +180,8 @@ def test_required_values_of_large_tables_are_checked(spark, large_tables):
 def test_rows_of_large_tables_are_summed_up(spark, large_tables):
     summary = {r.table_name: tuple(r)[1:] for r in jobs.load_summary(spark, large_tables).collect()}
     assert summary == {"customers": (3, 3, 0), "products": (3, 3, 0), "orders": (4, 4, 0), "order_items": (6, 6, 0)}
+
+
+def test_lines_without_an_order_are_found_without_numbering(spark, large_tables, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.loading.assign_dense_ids", None)
+    assert [r.row_no for r in jobs.orphan_items(spark, large_tables).collect()] == [9]
