@@ -1,10 +1,12 @@
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge_rows, one_per_rule
 from tillroll import jobs
+from tillroll.operators import loading
 from tillroll.operators.keys import assign_dense_ids
 from tillroll.plans import ingest as ingest_plan
 from tillroll.schemas import LOAD_ORDER
@@ -185,3 +187,21 @@ def test_rows_of_large_tables_are_summed_up(spark, large_tables):
 def test_lines_without_an_order_are_found_without_numbering(spark, large_tables, monkeypatch):
     monkeypatch.setattr("tillroll.operators.loading.assign_dense_ids", None)
     assert [r.row_no for r in jobs.orphan_items(spark, large_tables).collect()] == [9]
+
+
+def test_only_lines_beyond_the_stored_ones_are_new(spark):
+    line = "order_id bigint, stock_code string, quantity int, unit_price decimal(10,2), sheet_no int, row_no int"
+    orders = [(5, "A"), (5, "A"), (7, "A"), (9, None), (10, "A"), (-3, "A"), (10, "A")]
+    rows = [(order, code, 1, Decimal("1.50"), 1, n) for n, (order, code) in enumerate(orders)]
+    stored = spark.createDataFrame([rows[0], rows[3]], line).drop("sheet_no", "row_no")
+    lines = spark.createDataFrame(rows, line)
+    assert sorted(r.row_no for r in loading.skip_replays(lines, stored).collect()) == [1, 2, 4, 5, 6]
+    assert loading.skip_replays(lines, stored.limit(0)).count() == 7
+
+
+def test_lines_of_new_orders_stay_in_their_tasks(spark, large_tables):
+    stored = spark.createDataFrame([(5, "A", 1, Decimal("1.50"))], "order_id bigint, stock_code string, quantity int, unit_price decimal(10,2)")
+    lines = spark.range(6, 86, 1, 4).selectExpr("id order_id", "'A' stock_code", "1 quantity", "cast(1.5 as decimal(10,2)) unit_price",
+                                                "1 sheet_no", "id row_no", "spark_partition_id() task")
+    new = loading.skip_replays(lines, stored).withColumn("task_now", F.spark_partition_id()).collect()
+    assert len(new) == 80 and all(r.task == r.task_now for r in new)
