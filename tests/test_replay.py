@@ -83,3 +83,15 @@ def test_failing_day_delays_inserts_like_day_by_day(spark):
         assert a == b, table
     countries = dict(together.read("customers").select("customer_id", "country").collect())
     assert countries == {"1": "UK", "2": "Spain", "3": "Italy"}
+
+
+def test_only_keys_with_a_faulty_row_are_read_repeatedly(spark, tmp_path):
+    import datetime as dt
+
+    days = [dt.date(2024, 1, n) for n in range(1, 5)]
+    rows = [("fine", days[0], False), ("fine", days[2], False), ("late", days[0], False), ("late", days[1], True),
+            ("faulty", days[1], True), ("faulty", days[2], True), ("faulty", days[3], False)]
+    found = replay_plan._failing_days(spark.createDataFrame(rows, f"k string, {replay_plan.DAY} date, _bad boolean"),
+                                      ["k"], f"{tmp_path}/suspects")
+    assert found == {days[1], days[2]}
+    assert {r.k for r in spark.read.parquet(f"{tmp_path}/suspects").collect()} == {"late", "faulty"}

@@ -12,8 +12,9 @@ overhead, so the days are evaluated together with the same outcome:
 * a day's load fails when a row new on that day has a violation. Failures only
   delay insertions, which can only add failures later, so the failing days are
   found by a short fixpoint over a small set of dates;
-* replayed order lines are skipped by comparing each line's rank among equal
-  lines of its day with a running maximum of earlier successful days;
+* replayed order lines are skipped by numbering equal lines of each day: the k-th
+  is inserted on the first successful day that has a k-th one, and the store counts
+  as a day before all others;
 * surrogate ids follow (insertion day, invoice) and (day, source position).
 
 A day whose customers fail loads nothing else; likewise products for orders and
@@ -22,6 +23,7 @@ orders for lines, as in the one-day-at-a-time job.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -31,14 +33,18 @@ from pyspark.sql import functions as F
 from tillroll.functions.numeric import line_total, try_decimal
 from tillroll.functions.ordering import first_non_null, latest_non_null
 from tillroll.functions.time import as_utc
-from tillroll.operators.cleaning import DUPLICATE_KEY, passes_row_rules, tidy_text
+from tillroll.operators.cleaning import DUPLICATE_KEY, deal_by_invoice, passes_row_rules, tidy_text
 from tillroll.operators.keys import assign_dense_ids, max_or_zero
 from tillroll.operators.loading import ITEM_GROUP, stored_total
 from tillroll.schemas import TEXT_LIMITS
+from tillroll.session import saved
 from tillroll.sources.warehouse import Warehouse
 
 DAY = "batch_day"
 
+# Stored order lines take part as those of a day before all others.
+STORED_DAY = dt.date(1600, 1, 1)
+
 
 def _too_long(table: str, *cols: str) -> Column:
     cond = F.lit(False)
@@ -49,9 +55,9 @@ def _too_long(table: str, *cols: str) -> Column:
 
 def daily_kept_lines(lines: DataFrame) -> DataFrame:
     """Kept lines of each day's batch: row rules, repeats within the day, tidied text."""
-    survivors = lines.where(passes_row_rules())
-    w = Window.partitionBy(DAY, *DUPLICATE_KEY).orderBy("sheet_no", "row_no")
-    firsts = survivors.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    survivors = deal_by_invoice(lines.where(passes_row_rules()))
+    w = Window.partitionBy("_dealt", DAY, *DUPLICATE_KEY).orderBy("sheet_no", "row_no")
+    firsts = survivors.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_dealt")
     return tidy_text(firsts)
 
 
@@ -59,25 +65,32 @@ def _days_not_in(days: set) -> Column:
     return ~F.col(DAY).isin(sorted(days)) if days else F.lit(True)
 
 
-def _fixpoint(rows: DataFrame, key: list[str], blocked: set) -> tuple[set, DataFrame]:
-    """Failing days and insertion day per key for rows with a ``_bad`` flag.
+def _failing_days(rows: DataFrame, key: list[str], path: str) -> set:
+    """Days on which a row with a ``_bad`` flag is new.
 
     ``rows`` hold the candidates not stored before the run, one per (key, day),
-    restricted to days on which this table is attempted.
+    restricted to days on which this table is attempted. Only keys with a flagged row
+    can make a day fail, so only their rows, written to ``path``, are read again and again.
     """
+    suspects = saved(rows.join(rows.where("_bad").select(*key).distinct(), key, "left_semi").select(*key, DAY, "_bad"), path)
     failing: set = set()
     while True:
-        ok = rows.where(_days_not_in(failing | blocked))
-        ins = ok.groupBy(*key).agg(F.min(DAY).alias("_ins"))
-        new_fail = rows.join(ins, key, "left").where(
+        ins = suspects.where(_days_not_in(failing)).groupBy(*key).agg(F.min(DAY).alias("_ins"))
+        new_fail = suspects.join(ins, key, "left").where(
             F.col("_bad") & (F.col("_ins").isNull() | (F.col(DAY) <= F.col("_ins")))
         ).select(DAY).distinct().collect()
         grown = failing | {r[0] for r in new_fail}
         if grown == failing:
-            return failing, ins
+            return failing
         failing = grown
 
 
+def _inserted(rows: DataFrame, key: list[str], failing: set) -> DataFrame:
+    """The row of each key on the first of its days that did not fail."""
+    first = F.min(F.when(_days_not_in(failing), F.col(DAY))).over(Window.partitionBy(*key))
+    return rows.withColumn("_ins", first).where(F.col(DAY) == F.col("_ins")).drop("_ins")
+
+
 @dataclass
 class ReplayResult:
     customers: DataFrame
@@ -87,12 +100,6 @@ class ReplayResult:
     failed_days: dict
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write an intermediate once and read it back, cutting its lineage."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def replay(lines: DataFrame, wh: Warehouse, load_ts: str) -> ReplayResult:
     """New rows of every table after loading each ``batch_day`` in order.
 
@@ -100,18 +107,18 @@ def replay(lines: DataFrame, wh: Warehouse, load_ts: str) -> ReplayResult:
     warehouse's work folder.
     """
     work = f"{wh.root}/_work/replay-{uuid.uuid4().hex[:12]}"
-    kept = _written(daily_kept_lines(lines), f"{work}/kept")
+    kept = saved(daily_kept_lines(lines), f"{work}/kept")
     stored = {t: wh.read(t) for t in ["customers", "products", "orders", "order_items"]}
     ts = F.lit(load_ts).cast("timestamp")
 
     # customers
     c_rows = kept.groupBy("customer_id", DAY).agg(
         first_non_null("country").alias("country"), F.to_date(F.min("invoice_date")).alias("first_purchase"))
-    c_rows = _written(c_rows, f"{work}/customer_rows")
+    c_rows = saved(c_rows, f"{work}/customer_rows")
     c_new = c_rows.join(stored["customers"].select("customer_id"), "customer_id", "left_anti").withColumn(
         "_bad", _too_long("customers", "customer_id", "country"))
-    c_fail, c_ins = _fixpoint(c_new, ["customer_id"], set())
-    customers = c_new.join(c_ins, "customer_id").where(F.col(DAY) == F.col("_ins")).select(
+    c_fail = _failing_days(c_new, ["customer_id"], f"{work}/customer_suspects")
+    customers = _inserted(c_new, ["customer_id"], c_fail).select(
         "customer_id", "country", "first_purchase", ts.alias("created_at"), F.col(DAY).alias("first_batch_date"))
 
     # products, on days whose customers loaded
@@ -122,8 +129,9 @@ def replay(lines: DataFrame, wh: Warehouse, load_ts: str) -> ReplayResult:
         _days_not_in(c_fail)).withColumn("unit_price", try_decimal("_median", 10, 2)).withColumn(
         "_bad", F.col("description").isNull() | _too_long("products", "stock_code")
         | (F.col("_median").isNotNull() & F.col("unit_price").isNull()))
-    p_fail, p_ins = _fixpoint(p_new, ["stock_code"], set())
-    products = p_new.join(p_ins, "stock_code").where(F.col(DAY) == F.col("_ins")).select(
+    p_new = saved(p_new, f"{work}/product_rows")
+    p_fail = _failing_days(p_new, ["stock_code"], f"{work}/product_suspects")
+    products = _inserted(p_new, ["stock_code"], p_fail).select(
         "stock_code", "description", "unit_price", F.lit(True).alias("is_active"), ts.alias("created_at"),
         F.col(DAY).alias("first_batch_date"))
 
@@ -136,13 +144,13 @@ def replay(lines: DataFrame, wh: Warehouse, load_ts: str) -> ReplayResult:
     o_new = o_rows.join(stored["orders"].select("invoice_no"), "invoice_no", "left_anti").where(
         _days_not_in(blocked_o)).join(known, ["customer_id", DAY], "left").join(
         stored["customers"].select("customer_id").withColumn("_known_stored", F.lit(True)), "customer_id", "left")
-    o_new = o_new.withColumn(
+    o_new = saved(o_new.withColumn(
         "_bad", F.col("invoice_date").isNull() | _too_long("orders", "invoice_no", "country")
-        | (F.col("customer_id").isNotNull() & F.col("_known_today").isNull() & F.col("_known_stored").isNull()))
-    o_fail, o_ins = _fixpoint(o_new, ["invoice_no"], set())
+        | (F.col("customer_id").isNotNull() & F.col("_known_today").isNull() & F.col("_known_stored").isNull())),
+        f"{work}/order_rows")
+    o_fail = _failing_days(o_new, ["invoice_no"], f"{work}/order_suspects")
     o_base = max_or_zero(stored["orders"], "order_id")
-    o_chosen = o_new.join(o_ins, "invoice_no").where(F.col(DAY) == F.col("_ins"))
-    orders = assign_dense_ids(o_chosen, [DAY, "invoice_no"], "order_id", o_base).select(
+    orders = assign_dense_ids(_inserted(o_new, ["invoice_no"], o_fail), [DAY, "invoice_no"], "order_id", o_base).select(
         "order_id", "invoice_no", "customer_id", as_utc("invoice_date").alias("invoice_date"), "country",
         ts.alias("created_at"), F.col(DAY).alias("first_batch_date"))
 
@@ -151,39 +159,23 @@ def replay(lines: DataFrame, wh: Warehouse, load_ts: str) -> ReplayResult:
     imap = stored["orders"].select("invoice_no", "order_id").unionByName(orders.select("invoice_no", "order_id")) \
         .groupBy("invoice_no").agg(F.min("order_id").alias("order_id"))
     cand = kept.where(F.col("invoice_no").isNotNull() & _days_not_in(blocked_i)).join(imap, "invoice_no", "inner") \
-        .select(DAY, "sheet_no", "row_no", "order_id", "stock_code", "quantity",
-                F.col("unit_price").alias("source_price"), try_decimal("unit_price", 10, 2).alias("unit_price"))
-    g = F.struct(*[F.col(c) for c in ITEM_GROUP])
-    cand = cand.withColumn("_g", g).withColumn(
-        "_k", F.row_number().over(Window.partitionBy("_g", DAY).orderBy("sheet_no", "row_no")))
-    per_day = cand.groupBy("_g", DAY).agg(F.count(F.lit(1)).alias("_n"))
-    stored_n = stored["order_items"].groupBy(g.alias("_g")).agg(F.count(F.lit(1)).alias("_stored"))
-    known_codes = stored["products"].select("stock_code").unionByName(p_rows.select("stock_code")).distinct() \
-        .withColumn("_known", F.lit(True))
-    cand = _written(cand.join(known_codes, "stock_code", "left").withColumn(
-        "_bad", F.col("quantity").isNull() | F.col("source_price").isNull() | _too_long("order_items", "stock_code")
-        | (F.col("stock_code").isNotNull() & F.col("_known").isNull()) | F.col("unit_price").isNull()
-        | stored_total().isNull()),
-        f"{work}/line_candidates")
-    per_day = _written(per_day, f"{work}/line_counts")
-    stored_n = _written(stored_n, f"{work}/stored_line_counts")
-
-    def new_lines(failing: set) -> DataFrame:
-        before = Window.partitionBy("_g").orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
-        ran = per_day.withColumn("_n_ok", F.when(_days_not_in(failing), F.col("_n")).otherwise(0)).withColumn(
-            "_prior", F.coalesce(F.max("_n_ok").over(before), F.lit(0)))
-        marked = cand.join(ran.select("_g", DAY, "_prior"), ["_g", DAY]).join(stored_n, "_g", "left")
-        limit = F.greatest(F.col("_prior"), F.coalesce(F.col("_stored"), F.lit(0)))
-        return marked.where(F.col("_k") > limit)
-
-    i_fail: set = set()
-    while True:
-        fails = new_lines(i_fail).where(F.col("_bad") & _days_not_in(i_fail)).select(DAY).distinct().collect()
-        grown = i_fail | {r[0] for r in fails}
-        if grown == i_fail:
-            break
-        i_fail = grown
-    chosen = new_lines(i_fail).where(_days_not_in(i_fail))
+        .select(DAY, "sheet_no", "row_no", "order_id", "stock_code", "quantity", try_decimal("unit_price", 10, 2).alias("unit_price"))
+    before = stored["order_items"].select(
+        F.lit(STORED_DAY).alias(DAY), F.lit(None).cast("int").alias("sheet_no"), F.lit(None).cast("bigint").alias("row_no"), *ITEM_GROUP)
+    known_codes = stored["products"].select("stock_code").unionByName(p_rows.select("stock_code"))
+    unknown = saved(kept.select("stock_code").dropna().distinct().join(known_codes, "stock_code", "left_anti"), f"{work}/unknown_codes")
+    # Whether a line is faulty follows from the columns in which replayed lines are equal: all of them are, or none.
+    faulty = (F.col("quantity").isNull() | _too_long("order_items", "stock_code") | F.col("_unknown").isNotNull()
+              | F.col("unit_price").isNull() | stored_total().isNull())
+    cand = saved(cand.unionByName(before).join(unknown.withColumn("_unknown", F.lit(True)), "stock_code", "left")
+                 .withColumn("_faulty", faulty).drop("_unknown"), f"{work}/line_candidates")
+    # The k-th of a day's equal lines is new unless an earlier day that loaded, or the store, has a k-th one too.
+    nth = F.row_number().over(Window.partitionBy(*ITEM_GROUP, DAY).orderBy("sheet_no", "row_no"))
+    suspects = cand.where("_faulty").withColumn("_k", nth).select(
+        F.struct(*ITEM_GROUP, "_k").alias("_line"), DAY, (F.col(DAY) > F.lit(STORED_DAY)).alias("_bad"))
+    i_fail = _failing_days(suspects, ["_line"], f"{work}/line_suspects")
+    chosen = _inserted(cand.repartition("order_id").withColumn("_k", nth), [*ITEM_GROUP, "_k"], i_fail).where(
+        F.col(DAY) > F.lit(STORED_DAY))
     i_base = max_or_zero(stored["order_items"], "item_id")
     items = assign_dense_ids(chosen, [DAY, "sheet_no", "row_no"], "item_id", i_base).select(
         "item_id", "order_id", "stock_code", "quantity", "unit_price",
