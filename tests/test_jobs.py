@@ -71,3 +71,8 @@ def test_feature_refresh_is_idempotent(spark, small):
     wh.upsert(feats, "customer_features")
     assert sorted(wh.read("customer_features").collect()) == first
     assert wh.read("customer_features").groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def test_training_set_cleans_lines_once(spark, small):
+    rows = jobs.churn_training_set(spark, small)
+    assert not [f for f in rows.inputFiles() if "invoice_lines" in f]
